@@ -40,6 +40,6 @@ def epoch_millis(instant: Column) -> Column:
 
 def format_epoch_millis(millis: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC, with a zero fraction ``.000`` left out."""
-    local = F.timestampadd("MILLISECOND", millis, F.expr(_EPOCH_NTZ))
+    local = F.timestamp_add("MILLISECOND", millis, F.expr(_EPOCH_NTZ))
     text = F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSS")
     return F.concat(F.regexp_replace(text, r"\.000$", ""), F.lit("Z"))
