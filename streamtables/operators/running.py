@@ -44,7 +44,7 @@ def _merge_aggregate(kind: str, partial: Column) -> Column:
 
 def _combine(kind: str, before: Column, running: Column) -> Column:
     if kind in ("count", "sum"):
-        return F.coalesce(before, F.lit(0)) + running
+        return F.coalesce(before, F.lit(0)) + F.coalesce(running, F.lit(0))
     if kind == "max":
         return F.greatest(before, running)
     return F.least(before, running)
@@ -56,9 +56,13 @@ def running_aggregates(
     order: Sequence[str],
     chunk: Sequence[Column],
     aggregates: Sequence[tuple[str, str, Column]],
+    include_current: bool = True,
 ) -> DataFrame:
     """Add one column per ``(name, kind, value)``: the aggregate of ``value``
-    over the key's rows up to and including the current row in ``order``.
+    over the key's rows up to and including the current row in ``order``
+    (up to the row before it with ``include_current=False``; NULL for counts
+    and sums then means none). ``max`` of a struct whose leading fields are the
+    order gives the previous row's values.
 
     ``chunk`` columns must never decrease along ``order`` within a key, e.g.
     ``[partition, offset div 2^20]`` for order ``[partition, offset]``. Keys
@@ -93,7 +97,7 @@ def running_aggregates(
     in_chunk = (
         Window.partitionBy(*keys, *chunk_names)
         .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
     )
     return joined.select(
         *df.columns,
