@@ -13,6 +13,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def _names(document):
@@ -30,7 +31,7 @@ def _names(document):
     return "".join(parts)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _element_names(documents: pd.Series) -> pd.Series:
     return documents.map(_names, na_action="ignore").astype(object).where(documents.notna(), None)
 
