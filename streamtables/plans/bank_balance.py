@@ -268,3 +268,51 @@ FROM s
 TRANSACTION_REJECTS_SQL = _TYPED_TRANSACTIONS + r"""
 SELECT key, "partition", "offset", value, reason FROM typed WHERE key IS NOT NULL AND reason IS NOT NULL
 """
+
+
+# Balances as a caller-defined fold ------------------------------------------
+
+FOLD_STATE = T.StructType(
+    [
+        T.StructField("count", T.LongType()),
+        T.StructField("amount", T.LongType()),
+        T.StructField("latest_ms", T.LongType()),
+    ]
+)
+
+
+def balance_initial() -> tuple:
+    return (0, 0, 0)
+
+
+def balance_step(state: tuple, row) -> tuple:
+    count, amount, latest = state
+    return (count + 1, amount + int(row.amount), max(latest, int(row.time_ms)))
+
+
+def balance_merge(earlier: tuple, later: tuple) -> tuple:
+    return (earlier[0] + later[0], earlier[1] + later[1], max(earlier[2], later[2]))
+
+
+def fold_balances(decoded: DataFrame, chunk_offsets: int = CHUNK_OFFSETS) -> DataFrame:
+    """Balances computed by folding each account's counted transactions in
+    (partition, offset) order with the balance step; chunk-parallel because
+    the step has a merge."""
+    from streamtables.operators.fold import fold_by_key
+
+    valid = decoded.where(F.col("valid")).select("key", "partition", "offset", "amount", "time_ms")
+    folded = fold_by_key(
+        valid,
+        keys=["key"],
+        order=["partition", "offset"],
+        initial=balance_initial,
+        step=balance_step,
+        state_schema=FOLD_STATE,
+        merge=balance_merge,
+        chunk=[F.col("partition"), F.floor(F.col("offset") / F.lit(chunk_offsets))],
+    )
+    return folded.select("key", "count", "amount", balance_time(F.col("latest_ms")).alias("time"))
+
+
+def fold_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fold_balances(decode_transactions(read_transactions(spark, tables_dir)))
