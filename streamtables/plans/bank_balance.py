@@ -163,15 +163,27 @@ def envelope_wrap(balances: DataFrame) -> DataFrame:
 
 
 def read_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_records(read_topic_table(spark, tables_dir, TXN_TABLE))
+    """The landed transaction log, copies included."""
+    return read_topic_table(spark, tables_dir, TXN_TABLE)
 
 
-def stage_decoded(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
-    """Parse the log once into a typed table (raw value kept only for
-    rejects); every output of the run reads this table instead of re-parsing."""
-    decoded = decode_transactions(read_transactions(spark, tables_dir))
+def typed_transactions(records: DataFrame) -> DataFrame:
+    """Decoded transactions, one row per record.
+
+    Parsing happens where the data is read; only the narrow typed columns
+    (and the raw value of rejected records) travel through the
+    de-duplication shuffle. Copies are equal rows, so decoding before or
+    after de-duplication gives the same rows.
+    """
+    decoded = decode_transactions(records)
     narrow = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-    write_table(narrow, f"{run}/decoded")
+    return distinct_records(narrow)
+
+
+def stage_decoded(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
+    """Parse the log once into a typed table; every output of the run reads
+    this table instead of re-parsing the log."""
+    write_table(typed_transactions(read_transactions(spark, tables_dir)), f"{run}/decoded")
     return read_table(spark, f"{run}/decoded")
 
 
@@ -194,15 +206,18 @@ def bank_balance_changelog_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def decode_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decoded_view(decode_transactions(read_transactions(spark, tables_dir)))
+    return decoded_view(typed_transactions(read_transactions(spark, tables_dir)))
 
 
 def transaction_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transaction_rejects(decode_transactions(read_transactions(spark, tables_dir)))
+    """Only rejected records are shuffled for de-duplication."""
+    decoded = decode_transactions(read_transactions(spark, tables_dir))
+    rejected = decoded.where(F.col("key").isNotNull() & F.col("reason").isNotNull())
+    return transaction_rejects(distinct_records(rejected.select("key", "topic", "partition", "offset", "value", "reason")))
 
 
 def envelope_wrap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return envelope_wrap(bank_balance(decode_transactions(read_transactions(spark, tables_dir))))
+    return envelope_wrap(bank_balance(typed_transactions(read_transactions(spark, tables_dir))))
 
 
 # Reference SQL (DuckDB) over the landed tables, used by the tests ----------
@@ -315,4 +330,4 @@ def fold_balances(decoded: DataFrame, chunk_offsets: int = CHUNK_OFFSETS) -> Dat
 
 
 def fold_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fold_balances(decode_transactions(read_transactions(spark, tables_dir)))
+    return fold_balances(typed_transactions(read_transactions(spark, tables_dir)))

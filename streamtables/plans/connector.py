@@ -160,21 +160,28 @@ def connector_records(
 
 
 def read_envelopes(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
-    records = read_topic_table(spark, tables_dir, ENVELOPES_TABLE).where(F.col("topic") == topic)
-    return distinct_records(records)
+    """Messages of one connector topic, copies included (the topic predicate
+    reaches the Parquet scan)."""
+    return read_topic_table(spark, tables_dir, ENVELOPES_TABLE).where(F.col("topic") == topic)
+
+
+def _once(df: DataFrame, topic: str) -> DataFrame:
+    """One row per record of an unwrapped topic: the narrow unwrapped rows,
+    not the envelopes, travel through the de-duplication shuffle."""
+    return df.withColumn("topic", F.lit(topic)).dropDuplicates(["topic", "partition", "offset"]).drop("topic")
 
 
 def envelope_unwrap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unwrap status envelopes; invalid messages go to a reject table."""
     run = new_run_dir(spark, "envelope_unwrap")
     records = read_envelopes(spark, tables_dir, STATUS_TOPIC)
-    write_table(envelope_rejects(records), f"{run}/rejects")
-    write_table(unwrap_statuses(records), f"{run}/statuses")
+    write_table(distinct_records(envelope_rejects(records)), f"{run}/rejects")
+    write_table(_once(unwrap_statuses(records), STATUS_TOPIC), f"{run}/statuses")
     return spark.read.parquet(f"{run}/statuses")
 
 
 def connector_deletes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return unwrap_deletes(read_envelopes(spark, tables_dir, DELETE_TOPIC))
+    return _once(unwrap_deletes(read_envelopes(spark, tables_dir, DELETE_TOPIC)), DELETE_TOPIC)
 
 
 def connector_ingest_job(
@@ -189,6 +196,7 @@ def connector_ingest_job(
     run = new_run_dir(spark, "connector_ingest")
     fields = status_fields(read_tweets(spark, tables_dir))
     out = connector_records(fields, read_terms(spark, tables_dir), status_topic, delete_topic, process_deletes)
+    out = distinct_records(out)
     out.write.partitionBy("topic", "partition").parquet(f"{run}/topics")
     back = spark.read.schema(
         "key string, value string, offset bigint, timestamp timestamp, topic string, partition int"

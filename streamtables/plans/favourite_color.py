@@ -60,15 +60,23 @@ def parse_votes(records: DataFrame) -> DataFrame:
     return records.select("*", user.alias("user"), colour.alias("color"), outcome.alias("outcome"))
 
 
-def valid_votes(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("outcome") == "valid").select("user", "color", *VOTE_ORDER)
-
-
-def vote_rejects(parsed: DataFrame) -> DataFrame:
+def valid_votes(parsed: DataFrame, dedupe: bool = True) -> DataFrame:
+    """``user, color, timestamp, partition, offset`` of valid votes. Only
+    these narrow columns of valid votes travel through the de-duplication
+    shuffle (copies are equal rows, so filtering first changes nothing).
+    Streams pass ``dedupe=False``: their per-user state ignores copies."""
+    valid = parsed.where(F.col("outcome") == "valid").select("user", "color", "topic", *VOTE_ORDER)
+    if dedupe:
+        valid = distinct_records(valid)
+    return valid.drop("topic")
+
+
+def vote_rejects(parsed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Null and colourless votes, with the reason."""
-    return parsed.where(F.col("outcome").startswith("rejected")).select(
+    rejected = parsed.where(F.col("outcome").startswith("rejected")).select(
         "key", "value", "topic", "partition", "offset", "timestamp", F.col("outcome").alias("reason")
     )
+    return distinct_records(rejected) if dedupe else rejected
 
 
 def current_votes(votes: DataFrame) -> DataFrame:
@@ -146,7 +154,9 @@ def votes_from_stage(staged: DataFrame) -> DataFrame:
 
 
 def read_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_votes(distinct_records(read_topic_table(spark, tables_dir, VOTES_TABLE)))
+    """Parsed votes, copies included (``valid_votes`` and ``vote_rejects``
+    remove them)."""
+    return parse_votes(read_topic_table(spark, tables_dir, VOTES_TABLE))
 
 
 def favourite_color_job(

@@ -147,7 +147,9 @@ def route_statuses(
 
 
 def read_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_records(read_topic_table(spark, tables_dir, TWEETS_TABLE))
+    """The landed feed, copies included: each job parses and filters where
+    the data is read and de-duplicates only what it keeps."""
+    return read_topic_table(spark, tables_dir, TWEETS_TABLE)
 
 
 def read_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +159,8 @@ def read_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return status_fields(read_tweets(spark, tables_dir)).select("partition", "offset", "id", "followers", "is_delete")
+    fields = status_fields(read_tweets(spark, tables_dir)).select("topic", "partition", "offset", "id", "followers", "is_delete")
+    return distinct_records(fields).drop("topic")
 
 
 def popular_tweets_job(
@@ -165,13 +168,14 @@ def popular_tweets_job(
 ) -> DataFrame:
     """Append kept tweets to the filtered topic; return its records."""
     run = new_run_dir(spark, "popular_tweets")
-    publish_records(popular_tweets(read_tweets(spark, tables_dir), threshold), f"{run}/topic", topic)
+    kept = distinct_records(popular_tweets(read_tweets(spark, tables_dir), threshold))
+    publish_records(kept, f"{run}/topic", topic)
     return _record_view(read_topic(spark, f"{run}/topic"))
 
 
 def filter_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     matched = keyword_matches(status_fields(read_tweets(spark, tables_dir)), read_terms(spark, tables_dir))
-    return _record_view(matched)
+    return _record_view(distinct_records(matched.select("key", "value", "topic", "partition", "offset")))
 
 
 def index_tweets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +184,7 @@ def index_tweets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "index_tweets")
     matched = keyword_matches(status_fields(read_tweets(spark, tables_dir)), read_terms(spark, tables_dir))
     staged = f"{run}/matched"
-    write_table(matched.drop("_v"), staged)
+    write_table(distinct_records(matched.select("key", "value", "topic", "partition", "offset", "timestamp", "id")), staged)
     matched = read_table(spark, staged)
     write_table(matched.where(F.col("id").isNull()).select("key", "value", "topic", "partition", "offset", "timestamp"), f"{run}/quarantine")
     upsert_batch(matched.where(F.col("id").isNotNull()), f"{run}/index", batch_id=0)
@@ -190,11 +194,13 @@ def index_tweets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every tweet under its id; records without an id are rejected."""
     run = new_run_dir(spark, "upsert_documents")
-    fields = status_fields(read_tweets(spark, tables_dir)).drop("_v")
-    staged = f"{run}/fields"
-    write_table(fields, staged)
-    fields = read_table(spark, staged)
-    write_table(fields.where(F.col("id").isNull()).select("key", "value", "topic", "partition", "offset", "timestamp"), f"{run}/rejects")
+    fields = status_fields(read_tweets(spark, tables_dir)).select(
+        "key", "value", "topic", "partition", "offset", "timestamp", "id"
+    )
+    rejected = distinct_records(fields.where(F.col("id").isNull()).drop("id"))
+    write_table(rejected, f"{run}/rejects")
+    # copies share an id and a position, so the latest-per-id upsert needs no
+    # separate de-duplication
     upsert_batch(fields.where(F.col("id").isNotNull()), f"{run}/documents", batch_id=0)
     return read_documents(spark, f"{run}/documents")
 
@@ -209,6 +215,7 @@ def route_statuses_job(
     """Write each target topic to its own folder; return the routed records."""
     run = new_run_dir(spark, "route_statuses")
     routed = route_statuses(status_fields(read_tweets(spark, tables_dir)), status_topic, delete_topic, process_deletes)
+    routed = distinct_records(routed)
     routed.write.partitionBy("topic", "partition").parquet(f"{run}/topics")
     back = spark.read.schema("key string, value string, offset bigint, timestamp timestamp, topic string, partition int").parquet(f"{run}/topics")
     return back.select("topic", "partition", "offset", "key", "value")

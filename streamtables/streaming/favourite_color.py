@@ -65,7 +65,7 @@ def _vote_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
 
 
 def colour_count_changes(records: DataFrame) -> DataFrame:
-    votes = valid_votes(parse_votes(records)).select(
+    votes = valid_votes(parse_votes(records), dedupe=False).select(
         "user", "color", F.unix_micros("timestamp").alias("ts_us"), "partition", "offset"
     )
     deltas = votes.groupBy("user").applyInPandasWithState(
@@ -90,7 +90,9 @@ def favourite_color_stream(
         counts.writeStream.outputMode("update").foreachBatch(batch_folder_sink(f"{work}/changelog")),
         f"{work}/checkpoints/{name}",
     )
-    rejects = vote_rejects(parse_votes(stream_topic(spark, source, table, max_files_per_trigger).dropDuplicates(RECORD_ID)))
+    rejects = vote_rejects(
+        parse_votes(stream_topic(spark, source, table, max_files_per_trigger).dropDuplicates(RECORD_ID)), dedupe=False
+    )
     run_available(
         rejects.writeStream.format("parquet").option("path", f"{work}/rejects"),
         f"{work}/checkpoints/{name}-rejects",
@@ -116,7 +118,7 @@ def stage_through(
     ``<work>/stage2``. Returns stage two's records.
     """
     records = stream_topic(spark, source, table, max_files_per_trigger).dropDuplicates(RECORD_ID)
-    staged = staged_votes(valid_votes(parse_votes(records)), partitions, topic)
+    staged = staged_votes(valid_votes(parse_votes(records), dedupe=False), partitions, topic)
     run_available(
         staged.writeStream.format("parquet").partitionBy("partition").option("path", f"{work}/topic"),
         f"{work}/checkpoints/stage1",

@@ -85,16 +85,16 @@ def test_changelog_matches_reference(spark, mid_dir):
 
 def test_changelog_small_chunks_equal_one_chunk(spark, mid_dir):
     def changelog(chunk):
-        decoded = bb.decode_transactions(bb.read_transactions(spark, mid_dir))
+        decoded = bb.typed_transactions(bb.read_transactions(spark, mid_dir))
         return {tuple(r) for r in bb.bank_balance_changelog(decoded, chunk_offsets=chunk).collect()}
 
     assert changelog(7) == changelog(1 << 40)
 
 
 def test_changelog_last_rows_equal_balances(spark, mid_dir):
-    log = bb.bank_balance_changelog(bb.decode_transactions(bb.read_transactions(spark, mid_dir)))
+    log = bb.bank_balance_changelog(bb.typed_transactions(bb.read_transactions(spark, mid_dir)))
     last = log.groupBy("key").agg(F.max_by(F.struct("count", "amount", "time"), F.struct("partition", "offset")).alias("b")).select("key", "b.*")
-    balances = bb.bank_balance(bb.decode_transactions(bb.read_transactions(spark, mid_dir)))
+    balances = bb.bank_balance(bb.typed_transactions(bb.read_transactions(spark, mid_dir)))
     assert {tuple(r) for r in last.collect()} == {tuple(r) for r in balances.collect()}
 
 

@@ -12,9 +12,9 @@ def test_fold_equals_balance(spark, mid_dir):
 
 
 def test_fold_chunked_equals_sequential(spark, mid_dir):
-    decoded = bb.decode_transactions(bb.read_transactions(spark, mid_dir))
+    decoded = bb.typed_transactions(bb.read_transactions(spark, mid_dir))
     fine = {tuple(r) for r in bb.fold_balances(decoded, chunk_offsets=5).collect()}
-    coarse = {tuple(r) for r in bb.fold_balances(bb.decode_transactions(bb.read_transactions(spark, mid_dir)), chunk_offsets=1 << 50).collect()}
+    coarse = {tuple(r) for r in bb.fold_balances(bb.typed_transactions(bb.read_transactions(spark, mid_dir)), chunk_offsets=1 << 50).collect()}
     assert fine == coarse
 
 
