@@ -9,7 +9,7 @@ from a string that looks like one, which a text extractor such as
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON white space that may precede a document.
@@ -30,6 +30,19 @@ def parse_json(raw: Column) -> Column:
     return F.try_parse_json(raw)
 
 
+def with_parsed(df: DataFrame, raw: str = "value", alias: str = "_v") -> DataFrame:
+    """``df`` plus ``alias``, the parsed ``VARIANT`` of column ``raw``.
+
+    The parse is produced by a one-row ``inline`` (a Generate node). Catalyst
+    pushes filters through projections by inlining their expressions, so a
+    later filter on a parsed field would otherwise parse every document a
+    second time inside the pushed-down filter; it never pushes a predicate on
+    a generated column below its Generate, so each document is parsed once.
+    """
+    parsed = F.inline(F.array(F.struct(parse_json(F.col(raw)).alias(alias))))
+    return df.select("*", parsed)
+
+
 def json_type(variant: Column) -> Column:
     """Type name of a variant value: OBJECT<...>, ARRAY<...>, STRING, BIGINT,
     DECIMAL(p,s), DOUBLE, BOOLEAN or VOID (JSON null); NULL when absent."""

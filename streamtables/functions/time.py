@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 ISO_INSTANT_PATTERN = r"\A(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?Z\z"
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_DAY_MILLIS = 86_400_000
 
 
 def millis_text(text: Column) -> Column:
@@ -39,7 +39,26 @@ def epoch_millis(instant: Column) -> Column:
 
 
 def format_epoch_millis(millis: Column) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC, with a zero fraction ``.000`` left out."""
-    local = F.timestamp_add("MILLISECOND", millis, F.expr(_EPOCH_NTZ))
-    text = F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSS")
-    return F.concat(F.regexp_replace(text, r"\.000$", ""), F.lit("Z"))
+    """``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC, with a zero fraction ``.000`` left out.
+
+    Built from the calendar date and the millisecond of the day with integer
+    arithmetic, so no session time zone (and no daylight-saving gap) is
+    involved."""
+    of_day = F.pmod(millis, F.lit(_DAY_MILLIS))
+    days = ((millis - of_day) / F.lit(_DAY_MILLIS)).cast("int")
+    date = F.date_add(F.lit("1970-01-01").cast("date"), days)
+    seconds = (of_day / F.lit(1000)).cast("int")
+    text = F.format_string(
+        "%04d-%02d-%02dT%02d:%02d:%02d",
+        F.year(date),
+        F.month(date),
+        F.dayofmonth(date),
+        (seconds / F.lit(3600)).cast("int"),
+        F.pmod((seconds / F.lit(60)).cast("int"), F.lit(60)),
+        F.pmod(seconds, F.lit(60)),
+    )
+    fraction = F.pmod(of_day, F.lit(1000))
+    return F.concat(
+        text,
+        F.when(fraction == 0, F.lit("Z")).otherwise(F.format_string(".%03dZ", fraction.cast("int"))),
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtables.functions.envelope import connect_schema, wrap
-from streamtables.functions.json import amount_value, field, is_json_object, json_type, parse_json, string_field
+from streamtables.functions.json import amount_value, field, is_json_object, json_type, string_field, with_parsed
 from streamtables.functions.time import epoch_millis, format_epoch_millis, instant_millis
 from streamtables.operators.running import running_aggregates
 from streamtables.session import new_run_dir
@@ -48,7 +48,7 @@ def decode_transactions(records: DataFrame) -> DataFrame:
     timestamp cut to milliseconds), time_ms (epoch milliseconds), reason (why
     it is rejected, NULL when accepted) and valid (counted by the balance).
     """
-    parsed = records.select("*", parse_json(F.col("value")).alias("_v"))
+    parsed = with_parsed(records)
     shaped = parsed.select(
         "*",
         is_json_object(F.col("value"), F.col("_v")).alias("_object"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtables.functions.envelope import connect_schema, payload, wrap
-from streamtables.functions.json import field, json_type, string_field
+from streamtables.functions.json import field, json_type, with_parsed
 from streamtables.plans.tweets import keyword_matches, read_terms, read_tweets, status_fields
 from streamtables.session import new_run_dir
 from streamtables.sinks.tables import write_table
@@ -58,7 +58,9 @@ CREATED_AT_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 
 
 def with_payload(records: DataFrame) -> DataFrame:
-    return records.select("*", payload(F.col("value")).alias("_p"))
+    """Records plus ``_p``, the payload of a valid envelope (parsed once)."""
+    parsed = with_parsed(records, "value", "_env")
+    return parsed.select("*", payload(F.col("value"), F.col("_env")).alias("_p")).drop("_env")
 
 
 def envelope_rejects(records: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from streamtables.functions.json import (
     followers_count,
     is_delete_notice,
     is_json_object,
-    parse_json,
     string_field,
+    with_parsed,
 )
 from streamtables.functions.keywords import (
     anchor,
@@ -49,7 +49,7 @@ DOCUMENT_ORDER = ["timestamp", "partition", "offset"]
 def status_fields(records: DataFrame) -> DataFrame:
     """Records with ``_v`` (parsed value), ``id``, ``followers``,
     ``is_delete`` and ``is_object``."""
-    parsed = records.select("*", parse_json(F.col("value")).alias("_v"))
+    parsed = with_parsed(records)
     return parsed.select(
         "*",
         string_field(F.col("_v"), "$.id_str").alias("id"),

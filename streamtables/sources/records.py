@@ -14,6 +14,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamtables.schemas import RECORD_COLUMNS, RECORD_ID, RECORD_SCHEMA
 
@@ -39,13 +40,30 @@ def stream_records(
     return reader.parquet(path).select(*RECORD_COLUMNS)
 
 
+def _groupable(data_type: T.DataType) -> bool:
+    if isinstance(data_type, (T.MapType, T.VariantType)):
+        return False
+    if isinstance(data_type, T.ArrayType):
+        return _groupable(data_type.elementType)
+    if isinstance(data_type, T.StructType):
+        return all(_groupable(f.dataType) for f in data_type.fields)
+    return True
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per ``(topic, partition, offset)``.
 
-    Copies are equal rows, so any one may stay. The shuffle is hashed on the
-    record id, which is unique per record, so no key can skew it. Select the
-    columns a job needs before calling this: only they travel through it.
+    Landed copies of a record are entire equal rows, and so are any columns
+    derived from them, so a whole-row ``distinct`` keeps exactly one row per
+    record. It plans as a hash aggregate with a map-side combine (copies that
+    share an input split never reach the shuffle), where ``dropDuplicates``
+    on the id would sort on a ``first()`` aggregate. Rows with columns that
+    cannot be grouped (maps, variants) fall back to ``dropDuplicates``. The
+    exchange hashes unique record contents, so no key can skew it. Select
+    the columns a job needs before calling this: only they travel through it.
     """
+    if all(_groupable(f.dataType) for f in df.schema.fields):
+        return df.distinct()
     return df.dropDuplicates(RECORD_ID)
 
 

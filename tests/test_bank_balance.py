@@ -107,3 +107,31 @@ def test_envelope_wrap_round_trip(spark, mid_dir):
         assert message["schema"]["optional"] is False
         b = balances[key]
         assert message["payload"] == {"count": b["count"], "amount": b["amount"], "time": b["time"]}
+
+
+def test_time_text_in_daylight_saving_gap(spark):
+    # 02:30 on 2024-03-10 does not exist in New York local time
+    rows = [("a", '{"amount":1,"time":"2024-03-10T02:30:00.007Z"}'), ("b", '{"amount":1,"time":"1969-07-20T20:17:40Z"}')]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = {r["key"]: r["time"] for r in bb.bank_balance(bb.decode_transactions(_txns(spark, rows))).collect()}
+        steps = {r["key"]: r["time"] for r in bb.bank_balance_changelog(bb.decode_transactions(_txns(spark, rows))).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == {"a": "2024-03-10T02:30:00.007Z", "b": "1970-01-01T00:00:00Z"}
+    assert steps == got
+
+
+def test_format_epoch_millis_matches_python(spark):
+    import datetime as dt
+
+    from streamtables.functions.time import format_epoch_millis
+
+    samples = [0, 1, 999, 1000, 86_399_999, 86_400_000, 1_709_251_199_999, 4_102_444_800_123, 951_782_400_000]
+    df = spark.createDataFrame([(m,) for m in samples], "ms bigint")
+    got = {r["ms"]: r["t"] for r in df.select("ms", format_epoch_millis(F.col("ms")).alias("t")).collect()}
+    for m in samples:
+        d = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=m)
+        text = d.strftime("%Y-%m-%dT%H:%M:%S") + (f".{m % 1000:03d}" if m % 1000 else "") + "Z"
+        assert got[m] == text
