@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.functions.xml import xml_element_names
+from streamtables.sources.records import spread
 
 STAFF_TABLE = "staff_xml"
 
@@ -23,4 +24,4 @@ def xml_element_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = spark.read.schema("doc_id bigint, xml string, received_at timestamp").parquet(
         f"{tables_dir.rstrip('/')}/{STAFF_TABLE}.parquet"
     )
-    return element_names(documents)
+    return element_names(spread(documents))

@@ -24,9 +24,23 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer input splits than the
+    cluster's default parallelism (a small table stored as one Parquet row
+    group is one split, and parsing it would run on one core). A large input
+    already has many more splits than cores and is returned unchanged, so no
+    shuffle is added where the scan is already parallel."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """Batch read of the landed topic ``<tables_dir>/<table>.parquet``."""
-    return read_records(spark, f"{tables_dir.rstrip('/')}/{table}.parquet")
+    """Batch read of the landed topic ``<tables_dir>/<table>.parquet``,
+    spread over the cores when the file has fewer splits than cores."""
+    return spread(read_records(spark, f"{tables_dir.rstrip('/')}/{table}.parquet"))
 
 
 def stream_records(
