@@ -76,7 +76,14 @@ def _is_number(kind: Column) -> Column:
 
 def followers_count(variant: Column) -> Column:
     """``user.followers_count`` as a 64-bit integer, 0 when missing or unusable."""
-    value = field(variant, "$.user.followers_count")
+    return long_or_default(variant, "$.user.followers_count")
+
+
+def long_or_default(variant: Column, path: str, default: int = 0) -> Column:
+    """A 64-bit integer read leniently at ``path``: JSON integers as they are,
+    fractions cut toward zero, text of signed decimal digits parsed, true as 1;
+    ``default`` for anything else (absent, null, other text, objects)."""
+    value = field(variant, path)
     kind = json_type(value)
     text = F.try_variant_get(value, "$", "string")
     number = (
@@ -84,7 +91,7 @@ def followers_count(variant: Column) -> Column:
         .when(kind == "STRING", F.when(text.rlike(SIGNED_DIGITS_PATTERN), text.try_cast("bigint")))
         .when(kind == "BOOLEAN", F.when(F.try_variant_get(value, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)))
     )
-    return F.coalesce(number, F.lit(0)).cast("bigint")
+    return F.coalesce(number, F.lit(default)).cast("bigint")
 
 
 def is_delete_notice(raw: Column, variant: Column) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from streamtables.functions.text import lowercase
 from streamtables.operators.aggregates import count_current_values, last_by_key
+from streamtables.operators.transforms import delimited_field
 from streamtables.operators.running import running_aggregates
 from streamtables.session import new_run_dir
 from streamtables.sinks.tables import read_table, write_table
@@ -48,8 +49,8 @@ def parse_votes(records: DataFrame) -> DataFrame:
     ``outcome``: rejected, dropped, invalid or valid."""
     value = F.col("value")
     has_comma = F.instr(value, ",") > 0
-    user = lowercase(F.split_part(value, F.lit(","), F.lit(1)))
-    colour = lowercase(F.split_part(value, F.lit(","), F.lit(2)))
+    user = lowercase(delimited_field(value, 0))
+    colour = lowercase(delimited_field(value, 1))
     outcome = (
         F.when(value.isNull(), F.lit("rejected_null"))
         .when(~has_comma, F.lit("dropped_no_comma"))
