@@ -29,7 +29,14 @@ from streamtables.plans.favourite_color import (
 )
 from streamtables.schemas import RECORD_ID, RECORD_SCHEMA
 from streamtables.session import new_run_dir
-from streamtables.streaming.runner import batch_folder_sink, last_per_key, read_batches, run_available, stream_topic
+from streamtables.streaming.runner import (
+    append_to_topic,
+    last_per_key,
+    read_batches,
+    run_available,
+    stream_topic,
+    write_changelog,
+)
 
 VOTE_STATE = T.StructType(
     [
@@ -86,10 +93,7 @@ def favourite_color_stream(
     ``<work>/changelog``, null and colourless votes to ``<work>/rejects``.
     Returns the last count per colour."""
     counts = colour_count_changes(stream_topic(spark, source, table, max_files_per_trigger))
-    run_available(
-        counts.writeStream.outputMode("update").foreachBatch(batch_folder_sink(f"{work}/changelog")),
-        f"{work}/checkpoints/{name}",
-    )
+    write_changelog(counts, f"{work}/changelog", f"{work}/checkpoints/{name}")
     rejects = vote_rejects(
         parse_votes(stream_topic(spark, source, table, max_files_per_trigger).dropDuplicates(RECORD_ID)), dedupe=False
     )
@@ -119,10 +123,7 @@ def stage_through(
     """
     records = stream_topic(spark, source, table, max_files_per_trigger).dropDuplicates(RECORD_ID)
     staged = staged_votes(valid_votes(parse_votes(records), dedupe=False), partitions, topic)
-    run_available(
-        staged.writeStream.format("parquet").partitionBy("partition").option("path", f"{work}/topic"),
-        f"{work}/checkpoints/stage1",
-    )
+    append_to_topic(staged, f"{work}/topic", f"{work}/checkpoints/stage1")
     schema = T.StructType([*RECORD_SCHEMA.fields, T.StructField("source_partition", T.IntegerType()), T.StructField("source_offset", T.LongType())])
     second = spark.readStream.schema(schema).parquet(f"{work}/topic")
     seen = votes_from_stage(second).select(

@@ -49,6 +49,27 @@ def batch_folder_sink(
     return write
 
 
+def append_to_topic(records: DataFrame, topic_dir: str, checkpoint: str) -> None:
+    """Continuously append a stream of records to a topic folder, partitioned
+    by ``partition``, through Spark's exactly-once file sink; runs over what
+    is available now and stops."""
+    writer = records.writeStream.format("parquet").outputMode("append").partitionBy("partition")
+    run_available(writer.option("path", topic_dir), checkpoint)
+
+
+def write_changelog(
+    table: DataFrame,
+    path: str,
+    checkpoint: str,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
+    after_write: Callable[[int], None] | None = None,
+) -> None:
+    """Emit the changed rows of a streaming aggregate (update mode) to
+    ``path``, one idempotent folder per micro-batch."""
+    sink = batch_folder_sink(path, transform=transform, after_write=after_write)
+    run_available(table.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Run a query over everything available now, then stop; raises the
     query's error if it fails."""

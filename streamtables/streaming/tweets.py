@@ -18,7 +18,7 @@ from streamtables.session import new_run_dir
 from streamtables.sinks.documents import read_documents, upsert_batch
 from streamtables.sinks.tables import read_table, write_table
 from streamtables.sinks.topics import read_topic
-from streamtables.streaming.runner import run_available, stream_topic
+from streamtables.streaming.runner import append_to_topic, run_available, stream_topic
 
 
 def popular_tweets_stream(
@@ -36,10 +36,7 @@ def popular_tweets_stream(
     repeated in the log is kept once. Returns the topic's records."""
     records = stream_topic(spark, source, table, max_files_per_trigger).dropDuplicates(RECORD_ID)
     kept = popular_tweets(records, threshold).withColumn("topic", F.lit(topic)).select(*RECORD_COLUMNS)
-    run_available(
-        kept.writeStream.format("parquet").partitionBy("partition").option("path", f"{work}/topic"),
-        f"{work}/checkpoints/{name}",
-    )
+    append_to_topic(kept, f"{work}/topic", f"{work}/checkpoints/{name}")
     return read_topic(spark, f"{work}/topic").select("key", "value", "partition", "offset")
 
 

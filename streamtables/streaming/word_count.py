@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from streamtables.functions.text import words
 from streamtables.schemas import RECORD_ID
 from streamtables.session import new_run_dir
-from streamtables.streaming.runner import batch_folder_sink, last_per_key, read_batches, run_available, stream_topic
+from streamtables.streaming.runner import last_per_key, read_batches, run_available, stream_topic, write_changelog
 
 CHANGE_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
@@ -35,10 +35,7 @@ def word_count_stream(
     ``<work>/changelog`` once per micro-batch, null lines to
     ``<work>/rejects``. Returns the last total per word."""
     counts = word_count_changes(stream_topic(spark, source, table, max_files_per_trigger))
-    run_available(
-        counts.writeStream.outputMode("update").foreachBatch(batch_folder_sink(f"{work}/changelog")),
-        f"{work}/checkpoints/{name}",
-    )
+    write_changelog(counts, f"{work}/changelog", f"{work}/checkpoints/{name}")
     nulls = stream_topic(spark, source, table, max_files_per_trigger).where(F.col("value").isNull())
     run_available(
         nulls.dropDuplicates(RECORD_ID).writeStream.format("parquet").option("path", f"{work}/rejects"),
