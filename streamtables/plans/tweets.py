@@ -43,9 +43,6 @@ FOLLOWER_THRESHOLD = 1000
 # join of word runs against term anchors instead.
 MAX_INLINE_TERMS = 2000
 
-DOCUMENT_ORDER = ["timestamp", "partition", "offset"]
-
-
 def status_fields(records: DataFrame) -> DataFrame:
     """Records with ``_v`` (parsed value), ``id``, ``followers``,
     ``is_delete`` and ``is_object``."""
@@ -121,15 +118,6 @@ def _record_view(df: DataFrame) -> DataFrame:
     return df.select("key", "value", "partition", "offset")
 
 
-def latest_documents(matched: DataFrame) -> DataFrame:
-    """Per id, the value of its last record in (timestamp, partition,
-    offset) order, with that position."""
-    latest = F.max_by(F.struct("value", *DOCUMENT_ORDER), F.struct(*DOCUMENT_ORDER))
-    return matched.groupBy("id").agg(latest.alias("_d")).select(
-        "id", F.col("_d.value").alias("doc"), *[F.col(f"_d.{c}").alias(c) for c in DOCUMENT_ORDER]
-    )
-
-
 def route_statuses(
     fields: DataFrame, status_topic: str, delete_topic: str, process_deletes: bool = False
 ) -> DataFrame:

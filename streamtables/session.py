@@ -32,7 +32,10 @@ def work_root(spark: SparkSession) -> str:
     root = _configured_checkpoint_dir(spark)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    try:
+        master = spark.sparkContext.master
+    except Exception:
+        master = spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -40,7 +43,10 @@ def work_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="streamtables-")
     spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    try:
+        spark.sparkContext.setCheckpointDir(root)
+    except Exception:
+        pass
     return root
 
 

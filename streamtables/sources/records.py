@@ -30,9 +30,12 @@ def spread(df: DataFrame) -> DataFrame:
     group is one split, and parsing it would run on one core). A large input
     already has many more splits than cores and is returned unchanged, so no
     shuffle is added where the scan is already parallel."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 

@@ -12,6 +12,11 @@ from pyspark.sql.utils import AnalysisException
 
 from streamtables.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 
+# Files per micro-batch when a job is not told otherwise. A backlog is taken
+# in bounded micro-batches, which bounds what a per-key state function holds
+# for one hot key in one batch.
+DEFAULT_FILES_PER_TRIGGER = 8
+
 
 def stream_topic(
     spark: SparkSession, folder: str, table: str | None = None, max_files_per_trigger: int | None = None
@@ -20,13 +25,13 @@ def stream_topic(
 
     ``folder`` is a topic folder (or a glob of landed chunk folders); with
     ``table`` only the file ``<folder>/<table>.parquet`` is read. At most
-    ``max_files_per_trigger`` new files enter one micro-batch.
+    ``max_files_per_trigger`` new files (default ``DEFAULT_FILES_PER_TRIGGER``)
+    enter one micro-batch.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if table:
         reader = reader.option("pathGlobFilter", f"{table}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER))
     return reader.parquet(folder).select(*RECORD_COLUMNS)
 
 
