@@ -220,7 +220,7 @@ def envelope_wrap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return envelope_wrap(bank_balance(typed_transactions(read_transactions(spark, tables_dir))))
 
 
-# Reference SQL (DuckDB) over the landed tables, used by the tests ----------
+# The same results as SQL (DuckDB dialect) over the landed tables, for the tests ----------
 
 # Typed transactions: amounts by JSON type, times of the accepted form only,
 # and the first reason a keyed record cannot be counted.

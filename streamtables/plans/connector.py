@@ -206,7 +206,7 @@ def connector_ingest_job(
     return back.select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
-# Reference SQL (DuckDB) over the landed tables, used by the tests ----------
+# The same results as SQL (DuckDB dialect) over the landed tables, for the tests ----------
 
 _ENVELOPE_PAYLOADS = r"""
 WITH rec AS (SELECT DISTINCT * FROM status_envelopes WHERE topic = '{topic}'),

@@ -187,7 +187,7 @@ def color_deltas_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return color_deltas(valid_votes(read_votes(spark, tables_dir)))
 
 
-# Reference SQL (DuckDB) over the landed tables, used by the tests ----------
+# The same results as SQL (DuckDB dialect) over the landed tables, for the tests ----------
 # DuckDB lower-cases İ (U+0130) to a bare i; full Unicode lower-casing gives i
 # followed by U+0307 COMBINING DOT ABOVE, so the SQL spells that mapping out.
 

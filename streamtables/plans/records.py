@@ -121,7 +121,7 @@ def publish_by_key_job(
     return key_order_report(published)
 
 
-# Reference SQL (DuckDB) over the landed tables, used by the tests ----------
+# The same results as SQL (DuckDB dialect) over the landed tables, for the tests ----------
 
 _ALL_TOPICS = " UNION ALL ".join(f"SELECT * FROM {t}" for t in TOPIC_TABLES)
 

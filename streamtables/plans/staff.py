@@ -12,9 +12,10 @@ STAFF_TABLE = "staff_xml"
 
 
 def element_names(documents: DataFrame, shuffle_partitions: int | None = None) -> DataFrame:
-    """``doc_id, names`` per distinct document. The de-duplication shuffle
-    also spreads the parsing over tasks even when the input is one split."""
-    distinct = documents.select("doc_id", "xml").dropDuplicates(["doc_id"])
+    """``doc_id, names`` per distinct document. Copies of a document are
+    equal rows, so a whole-row ``distinct`` (a hash aggregate combining
+    map-side) keeps one of each."""
+    distinct = documents.select("doc_id", "xml").distinct()
     if shuffle_partitions:
         distinct = distinct.repartition(shuffle_partitions, "doc_id")
     return distinct.select("doc_id", xml_element_names(F.col("xml")).alias("names"))

@@ -209,7 +209,7 @@ def route_statuses_job(
     return back.select("topic", "partition", "offset", "key", "value")
 
 
-# Reference SQL (DuckDB) over the landed tables, used by the tests ----------
+# The same results as SQL (DuckDB dialect) over the landed tables, for the tests ----------
 
 _TWEET_FIELDS = r"""
 WITH rec AS (SELECT DISTINCT * FROM tweet_log),

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL over the same tables."""
+"""Compare a Spark result with a DuckDB SQL statement over the same tables."""
 
 from __future__ import annotations
 
@@ -46,6 +46,6 @@ def assert_same(spark_df, tables_dir: str, sql: str) -> None:
     columns = spark_df.columns
     got = rows(spark_df.toPandas(), columns)
     want = rows(duckdb_frame(tables_dir, sql), columns)
-    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{len(got)} rows, the SQL gives {len(want)}"
     diff = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diff, f"first differences: {diff[:5]}"

@@ -63,7 +63,7 @@ def test_time_zone_does_not_matter(spark):
     assert got["time"] == "2024-06-01T23:30:00.250Z"
 
 
-def test_balance_matches_reference(spark, mid_dir):
+def test_balance_matches_sql(spark, mid_dir):
     assert_same(bb.bank_balance_job(spark, mid_dir), mid_dir, bb.BANK_BALANCE_SQL)
 
 
@@ -71,15 +71,15 @@ def test_balance_on_odd_rows(spark, odd_dir):
     assert_same(bb.bank_balance_job(spark, odd_dir), odd_dir, bb.BANK_BALANCE_SQL)
 
 
-def test_decode_matches_reference(spark, mid_dir):
+def test_decode_matches_sql(spark, mid_dir):
     assert_same(bb.decode_transactions_job(spark, mid_dir), mid_dir, bb.DECODE_TRANSACTIONS_SQL)
 
 
-def test_rejects_match_reference(spark, mid_dir):
+def test_rejects_match_sql(spark, mid_dir):
     assert_same(bb.transaction_rejects_job(spark, mid_dir), mid_dir, bb.TRANSACTION_REJECTS_SQL)
 
 
-def test_changelog_matches_reference(spark, mid_dir):
+def test_changelog_matches_sql(spark, mid_dir):
     assert_same(bb.bank_balance_changelog_job(spark, mid_dir), mid_dir, bb.BANK_BALANCE_CHANGELOG_SQL)
 
 

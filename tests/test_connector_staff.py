@@ -10,7 +10,7 @@ from streamtables.plans import staff
 from tests.oracle import assert_same
 
 
-def test_envelope_unwrap_matches_reference(spark, mid_dir):
+def test_envelope_unwrap_matches_sql(spark, mid_dir):
     assert_same(cn.envelope_unwrap_job(spark, mid_dir), mid_dir, cn.ENVELOPE_UNWRAP_SQL)
 
 
@@ -18,7 +18,7 @@ def test_envelope_unwrap_odd(spark, odd_dir):
     assert_same(cn.envelope_unwrap_job(spark, odd_dir), odd_dir, cn.ENVELOPE_UNWRAP_SQL)
 
 
-def test_connector_deletes_match_reference(spark, mid_dir):
+def test_connector_deletes_match_sql(spark, mid_dir):
     assert_same(cn.connector_deletes_job(spark, mid_dir), mid_dir, cn.CONNECTOR_DELETES_SQL)
 
 

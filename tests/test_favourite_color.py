@@ -30,7 +30,7 @@ def test_hand_worked_votes(spark):
     assert deltas == [(0, "blue", 1), (1, "green", 1), (2, "blue", -1), (2, "red", 1), (5, "red", 1), (7, "green", 1)]
 
 
-def test_favourite_color_matches_reference(spark, mid_dir):
+def test_favourite_color_matches_sql(spark, mid_dir):
     assert_same(fc.favourite_color_job(spark, mid_dir), mid_dir, fc.FAVOURITE_COLOR_SQL)
 
 
@@ -38,11 +38,11 @@ def test_favourite_color_on_odd_rows(spark, odd_dir):
     assert_same(fc.favourite_color_job(spark, odd_dir), odd_dir, fc.FAVOURITE_COLOR_SQL)
 
 
-def test_current_votes_matches_reference(spark, mid_dir):
+def test_current_votes_matches_sql(spark, mid_dir):
     assert_same(fc.current_votes_job(spark, mid_dir), mid_dir, fc.CURRENT_VOTES_SQL)
 
 
-def test_color_deltas_matches_reference(spark, mid_dir):
+def test_color_deltas_matches_sql(spark, mid_dir):
     assert_same(fc.color_deltas_job(spark, mid_dir), mid_dir, fc.COLOR_DELTAS_SQL)
 
 

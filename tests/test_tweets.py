@@ -49,11 +49,11 @@ def test_follower_rules(spark):
     assert kept == [0, 2, 4, 7, 14]
 
 
-def test_status_fields_match_reference(spark, mid_dir):
+def test_status_fields_match_sql(spark, mid_dir):
     assert_same(tw.status_fields_job(spark, mid_dir), mid_dir, tw.STATUS_FIELDS_SQL)
 
 
-def test_popular_tweets_match_reference(spark, mid_dir):
+def test_popular_tweets_match_sql(spark, mid_dir):
     assert_same(tw.popular_tweets_job(spark, mid_dir), mid_dir, tw.POPULAR_TWEETS_SQL)
 
 
@@ -61,7 +61,7 @@ def test_popular_tweets_odd(spark, odd_dir):
     assert_same(tw.popular_tweets_job(spark, odd_dir), odd_dir, tw.POPULAR_TWEETS_SQL)
 
 
-def test_route_statuses_match_reference(spark, mid_dir):
+def test_route_statuses_match_sql(spark, mid_dir):
     assert_same(tw.route_statuses_job(spark, mid_dir), mid_dir, tw.ROUTE_STATUSES_SQL)
 
 
@@ -72,7 +72,7 @@ def test_route_with_deletes(spark, mid_dir):
     assert topics["tweets.deletes"] == fields.where("is_delete").count()
 
 
-def test_upsert_documents_match_reference(spark, mid_dir):
+def test_upsert_documents_match_sql(spark, mid_dir):
     assert_same(tw.upsert_documents_job(spark, mid_dir), mid_dir, tw.UPSERT_DOCUMENTS_SQL)
 
 

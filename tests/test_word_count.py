@@ -35,7 +35,7 @@ def test_copies_and_nulls(spark):
     assert wc.rejected_lines(df).count() == 1
 
 
-def test_word_count_matches_reference(spark, mid_dir):
+def test_word_count_matches_sql(spark, mid_dir):
     assert_same(wc.word_count_job(spark, mid_dir), mid_dir, wc.WORD_COUNT_SQL)
 
 
@@ -43,7 +43,7 @@ def test_word_count_on_odd_rows(spark, odd_dir):
     assert_same(wc.word_count_job(spark, odd_dir), odd_dir, wc.WORD_COUNT_SQL)
 
 
-def test_top_words_matches_reference(spark, mid_dir):
+def test_top_words_matches_sql(spark, mid_dir):
     assert_same(wc.top_words_job(spark, mid_dir), mid_dir, wc.TOP_WORDS_SQL)
 
 
