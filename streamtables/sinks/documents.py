@@ -6,7 +6,8 @@ its last document of the batch and that record's position
 ``(timestamp, partition, offset)``. A reader resolves the table by keeping,
 per id, the document with the latest position over all batches, so
 
-* a replayed batch overwrites its own folder with the same rows (idempotent),
+* a replayed batch finds its own folder committed and keeps it (idempotent,
+  and nothing is deleted),
 * a late or replayed record never replaces a document from a later record,
 * a batch folder becomes visible only when its write commits.
 
@@ -21,6 +22,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtables.sinks.tables import write_once
+
 ORDER = ["timestamp", "partition", "offset"]
 DOCUMENT_SCHEMA = "id string, doc string, timestamp timestamp, partition int, offset bigint"
 
@@ -34,12 +37,8 @@ def latest_per_id(df: DataFrame, value: str = "value") -> DataFrame:
 
 def upsert_batch(records: DataFrame, table_dir: str, batch_id: int) -> None:
     """Upsert records (columns ``id``, ``value`` and ``ORDER``) as batch
-    ``batch_id``; writing the same batch again replaces only its own folder."""
-    (
-        latest_per_id(records)
-        .write.mode("overwrite")
-        .parquet(f"{table_dir}/batches/batch={int(batch_id)}")
-    )
+    ``batch_id``; upserting the same batch again changes nothing."""
+    write_once(latest_per_id(records), f"{table_dir}/batches/batch={int(batch_id)}")
 
 
 def _read_parts(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ transaction applied: an account's records arrive in that order, so a record
 at or before it is a copy or a replay and is skipped, which keeps every
 transaction counted once without remembering every record id.
 
-The changelog sink overwrites one folder per micro-batch. If the job fails
+The changelog sink writes one folder per micro-batch, once. If the job fails
 after writing a batch and before recording it, the restart recomputes the
-same batch from the same state version and rewrites the same folder.
+same batch from the same state version, finds that batch's folder committed
+and keeps it, so no changelog record is lost or written twice.
 """
 
 from __future__ import annotations

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.schemas import RECORD_COLUMNS
+from streamtables.sinks.tables import write_once
 from streamtables.sinks.topics import read_topic
 from streamtables.streaming.runner import run_available
 
@@ -47,7 +48,7 @@ def ingest_statuses(
             (F.lit(int(batch_id)) * F.lit(_BATCH_SHIFT) + F.monotonically_increasing_id()).alias("offset"),
             F.current_timestamp().alias("timestamp"),
         )
-        records.write.mode("overwrite").parquet(f"{work}/topic/batch={int(batch_id)}")
+        write_once(records, f"{work}/topic/batch={int(batch_id)}")
 
     run_available(lines.writeStream.foreachBatch(append), f"{work}/checkpoints/{name}")
     return read_topic(spark, f"{work}/topic").select(*RECORD_COLUMNS)

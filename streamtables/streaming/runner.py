@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.utils import AnalysisException
 
 from streamtables.schemas import RECORD_COLUMNS, RECORD_SCHEMA
+from streamtables.sinks.tables import write_once
 
 # Files per micro-batch when a job is not told otherwise. A backlog is taken
 # in bounded micro-batches, which bounds what a per-key state function holds
@@ -40,14 +41,14 @@ def batch_folder_sink(
     transform: Callable[[DataFrame], DataFrame] | None = None,
     after_write: Callable[[int], None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to
-    ``<path>/batch=<id>``, replacing that folder if the batch is replayed.
-    ``after_write`` runs after the write and before Spark records the batch
-    as done (a hook for failure tests)."""
+    """A ``foreachBatch`` function writing each micro-batch once to
+    ``<path>/batch=<id>`` (see ``write_once``: a replayed batch finds its
+    committed folder and leaves it). ``after_write`` runs after the write and
+    before Spark records the batch as done (a hook for failure tests)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch={int(batch_id)}")
+        write_once(out, f"{path}/batch={int(batch_id)}")
         if after_write is not None:
             after_write(batch_id)
 

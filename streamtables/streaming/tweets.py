@@ -9,6 +9,8 @@ by one from a later record, so restarts and replays change nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from streamtables.plans.tweets import active_terms, keyword_matches, popular_twe
 from streamtables.schemas import RECORD_COLUMNS, RECORD_ID
 from streamtables.session import new_run_dir
 from streamtables.sinks.documents import read_documents, upsert_batch
-from streamtables.sinks.tables import read_table, write_table
+from streamtables.sinks.tables import read_table, write_once, write_table
 from streamtables.sinks.topics import read_topic
 from streamtables.streaming.runner import append_to_topic, run_available, stream_topic
 
@@ -41,12 +43,7 @@ def popular_tweets_stream(
 
 
 def _quarantine(batch: DataFrame, path: str, batch_id: int) -> None:
-    (
-        batch.where(F.col("id").isNull())
-        .select(*RECORD_COLUMNS)
-        .write.mode("overwrite")
-        .parquet(f"{path}/batch={int(batch_id)}")
-    )
+    write_once(batch.where(F.col("id").isNull()).select(*RECORD_COLUMNS), f"{path}/batch={int(batch_id)}")
 
 
 def upsert_documents_stream(
@@ -86,8 +83,9 @@ def index_tweets_stream(
     """Keep the keyword index ``<work>/index`` current. The tracked terms are
     read once at start into ``<work>/terms``; matching tweets without an id go
     to ``<work>/quarantine``."""
-    write_table(active_terms(terms), f"{work}/terms", mode="overwrite")
-    snapshot = read_table(spark, f"{work}/terms").withColumn("active", F.lit(True))
+    terms_dir = f"{work}/terms/{uuid.uuid4().hex}"
+    write_table(active_terms(terms), terms_dir)
+    snapshot = read_table(spark, terms_dir).withColumn("active", F.lit(True))
 
     def index(batch: DataFrame, batch_id: int) -> None:
         matched = keyword_matches(status_fields(batch), snapshot).drop("_v").persist()
