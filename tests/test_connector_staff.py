@@ -68,6 +68,7 @@ def _dom_names(document):
 
 
 def test_xml_hand_cases(spark):
+    # made-up documents, one of them deliberately malformed
     docs = [
         (1, "<data><employee><name>A</name><title/></employee></data>"),
         (2, "<a><!-- <x/> --><n:b/><![CDATA[<y>]]></a>"),

@@ -14,6 +14,7 @@ def _votes(spark, values):
     return spark.createDataFrame(rows, RECORD_DDL)
 
 
+# made-up votes, clean and dirty
 HAND_VOTES = ["ann,blue", "bo,GREEN", "ANN,red", "bo,yellow", "cy, red", "cy,red,extra", "nocomma", ",green", "dee,", None, ","]
 
 

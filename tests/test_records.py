@@ -30,6 +30,7 @@ def test_take_from_offset(spark, mid_dir):
 
 
 def test_take_with_gaps_and_few_records(spark):
+    # made-up records of one partition with gaps and a copy
     ts = dt.datetime(2026, 3, 1)
     rows = [(None, str(o), "t", 0, o, ts) for o in (3, 16, 16, 17, 25, 29, 34, 40)] + [(None, "x", "t", 1, 20, ts)]
     df = spark.createDataFrame(rows, RECORD_DDL)

@@ -109,6 +109,7 @@ def test_wire_bytes_edge_cases(spark):
     assert got[b""] == bytes(7) + b"\x01"
     assert got[b"x"] == bytes(6) + b"\x01\x02"
     assert got[b"y"] == b"\xff" * 8
+    # made-up wire records with invalid UTF-8 and a short value
     bad = spark.createDataFrame(
         [(b"\xff\xfe", bytes(8)), (b"ok", b"\x01"), (b"ok", bytes(8))], "key binary, value binary"
     )
