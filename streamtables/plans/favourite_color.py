@@ -191,7 +191,7 @@ def color_deltas_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB lower-cases İ (U+0130) to a bare i; full Unicode lower-casing gives i
 # followed by U+0307 COMBINING DOT ABOVE, so the SQL spells that mapping out.
 
-_VALID_VOTES = r"""
+VALID_VOTES_SQL = r"""
 WITH rec AS (
   SELECT DISTINCT "partition", "offset", "timestamp", value FROM vote_log WHERE value IS NOT NULL AND value LIKE '%,%'
 ), v AS (
@@ -204,14 +204,14 @@ WITH rec AS (
 )
 """
 
-CURRENT_VOTES_SQL = _VALID_VOTES + r"""
+CURRENT_VOTES_SQL = VALID_VOTES_SQL + r"""
 SELECT "user", color, "timestamp", "partition", "offset" FROM (
   SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
   FROM valid
 ) WHERE rn = 1
 """
 
-FAVOURITE_COLOR_SQL = _VALID_VOTES + r""", cur AS (
+FAVOURITE_COLOR_SQL = VALID_VOTES_SQL + r""", cur AS (
   SELECT "user", arg_max(color, ("timestamp", "partition", "offset")) AS color FROM valid GROUP BY "user"
 )
 SELECT c.color, count(cur."user")::BIGINT AS count
@@ -219,7 +219,7 @@ FROM (SELECT DISTINCT color FROM valid) c LEFT JOIN cur USING (color)
 GROUP BY c.color
 """
 
-COLOR_DELTAS_SQL = _VALID_VOTES + r""", prev AS (
+COLOR_DELTAS_SQL = VALID_VOTES_SQL + r""", prev AS (
   SELECT *, lag(color) OVER (PARTITION BY "user" ORDER BY "timestamp", "partition", "offset") AS before FROM valid
 )
 SELECT "partition", "offset", color, 1::BIGINT AS delta FROM prev WHERE before IS NULL OR before <> color

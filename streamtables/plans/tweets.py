@@ -39,9 +39,10 @@ TERMS_TABLE = "track_terms"
 # Default follower threshold of the popular-tweets filter (strictly above).
 FOLLOWER_THRESHOLD = 1000
 
-# Largest term list compiled into one regex; a longer list is matched by a
-# join of word runs against term anchors instead.
-MAX_INLINE_TERMS = 2000
+# Largest term list compiled into one regex (alternation costs grow with the
+# number of terms at every text position); a longer list is matched by a join
+# of word runs against term anchors instead.
+MAX_INLINE_TERMS = 256
 
 def status_fields(records: DataFrame) -> DataFrame:
     """Records with ``_v`` (parsed value), ``id``, ``followers``,

@@ -162,6 +162,21 @@ SELECT word, count(*)::BIGINT AS count FROM (
 ) GROUP BY word
 """
 
+TOKENIZE_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT topic, "partition", "offset", lower(replace(value, 'İ', 'i' || chr(775))) AS line
+  FROM text_lines WHERE value IS NOT NULL
+)
+SELECT topic, "partition", "offset",
+  CASE WHEN regexp_matches(line, '\A(\W+\w|\z)') THEN list_concat([''], regexp_extract_all(line, '\w+'))
+       ELSE regexp_extract_all(line, '\w+') END AS words
+FROM lines
+"""
+
+WIRE_ENCODE_SQL = r"""
+SELECT encode(word) AS key, unhex(lpad(hex(count), 16, '0')) AS value FROM (""" + WORD_COUNT_SQL + r""")
+"""
+
 
 # Jobs -----------------------------------------------------------------------
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamtables.plans.favourite_color import (
+    VALID_VOTES_SQL,
     parse_votes,
     staged_votes,
     valid_votes,
@@ -148,3 +149,8 @@ def favourite_color_stream_job(spark: SparkSession, tables_dir: str) -> DataFram
 def stage_through_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_through(spark, tables_dir, new_run_dir(spark, "stage_through"), table="vote_log")
 
+
+
+# The same result as SQL (DuckDB dialect) over the landed tables, for the tests.
+
+STAGE_THROUGH_SQL = VALID_VOTES_SQL + '''SELECT "user", color, "partition" AS source_partition, "offset" AS source_offset FROM valid'''

@@ -119,3 +119,9 @@ def test_ingest_statuses(spark, mid_dir, scratch):
 
     assert Counter(r["value"] for r in got.collect()) == Counter(r["value"] for r in values.collect())
     assert got.dropDuplicates(["partition", "offset"]).count() == got.count()
+
+
+def test_stage_through_matches_sql(spark, mid_dir, scratch):
+    from tests.oracle import assert_same
+
+    assert_same(sfc.stage_through(spark, mid_dir, os.path.join(scratch, "work"), table="vote_log"), mid_dir, sfc.STAGE_THROUGH_SQL)

@@ -115,3 +115,11 @@ def test_wire_bytes_edge_cases(spark):
     )
     assert wc.wire_rejects(bad).count() == 2
     assert [tuple(r) for r in wc.wire_decode(bad).collect()] == [("ok", 0)]
+
+
+def test_tokenize_matches_sql(spark, mid_dir):
+    assert_same(wc.tokenize_job(spark, mid_dir), mid_dir, wc.TOKENIZE_SQL)
+
+
+def test_wire_encode_matches_sql(spark, mid_dir):
+    assert_same(wc.wire_encode_job(spark, mid_dir), mid_dir, wc.WIRE_ENCODE_SQL)
