@@ -180,7 +180,9 @@ def favourite_color_job(
 
 
 def current_votes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_votes(valid_votes(read_votes(spark, tables_dir)))
+    """Exact copies of a vote cannot change which vote is last, so the votes
+    go straight to the per-user aggregate without a de-duplication shuffle."""
+    return current_votes(valid_votes(read_votes(spark, tables_dir), dedupe=False))
 
 
 def color_deltas_job(spark: SparkSession, tables_dir: str) -> DataFrame:

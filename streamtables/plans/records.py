@@ -50,7 +50,9 @@ def count_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_by_key(distinct_records(read_topic_table(spark, tables_dir, "txn_log")))
+    """Exact copies of a record cannot change which record is last, so no
+    de-duplication shuffle precedes the per-key aggregate."""
+    return latest_by_key(read_topic_table(spark, tables_dir, "txn_log"))
 
 
 def peek_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
