@@ -61,6 +61,7 @@ def is_json_object(raw: Column, variant: Column) -> Column:
 
 
 def is_object_field(variant: Column, path: str) -> Column:
+    """True when the field at ``path`` is a JSON object."""
     return F.coalesce(F.startswith(json_type(field(variant, path)), F.lit("OBJECT")), F.lit(False))
 
 

@@ -42,6 +42,7 @@ def terms_pattern(terms: Iterable[str]) -> str:
 
 
 def matches_any(text: Column, pattern: str) -> Column:
+    """True when the text mentions a term of the compiled ``pattern``."""
     return F.coalesce(lowercase(text).rlike(pattern), F.lit(False))
 
 
@@ -52,6 +53,7 @@ def term_pattern_column(term: Column) -> Column:
 
 
 def matches_term(text: Column, term: Column) -> Column:
+    """True when the text mentions the (per-row) ``term``."""
     return F.coalesce(F.regexp_like(lowercase(text), term_pattern_column(term)), F.lit(False))
 
 

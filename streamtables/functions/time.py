@@ -35,6 +35,7 @@ def instant_millis(text: Column) -> Column:
 
 
 def epoch_millis(instant: Column) -> Column:
+    """Milliseconds since the epoch of a timestamp."""
     return F.unix_millis(instant)
 
 

@@ -23,6 +23,7 @@ def long_bytes(number: Column) -> Column:
 
 
 def is_long_bytes(raw: Column) -> Column:
+    """True for exactly 8 bytes."""
     return F.coalesce(F.length(raw) == 8, F.lit(False))
 
 
@@ -32,6 +33,7 @@ def bytes_long(raw: Column) -> Column:
 
 
 def is_utf8(raw: Column) -> Column:
+    """True for bytes that are valid UTF-8."""
     return F.coalesce(F.is_valid_utf8(raw.cast("string")), F.lit(False))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -67,6 +67,3 @@ def count_current_values(
         F.sum(F.when(F.col(out_value) == F.col("_current"), 1).otherwise(0)).cast("bigint").alias("count")
     )
 
-
-def col_list(names: Sequence[str]) -> list[Column]:
-    return [F.col(n) for n in names]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 
 def record_metrics() -> list:
+    """Aggregates describing records: counts, nulls, offset and time ranges."""
     return [
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("key").isNull()).alias("null_keys"),

@@ -206,6 +206,7 @@ def bank_balance_changelog_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def decode_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed transactions, one row per record: key, partition, offset, name, amount, time and whether the balance counts it."""
     return decoded_view(typed_transactions(read_transactions(spark, tables_dir)))
 
 
@@ -217,6 +218,7 @@ def transaction_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def envelope_wrap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account balances as connector messages with an embedded schema and payload."""
     return envelope_wrap(bank_balance(typed_transactions(read_transactions(spark, tables_dir))))
 
 
@@ -297,15 +299,18 @@ FOLD_STATE = T.StructType(
 
 
 def balance_initial() -> tuple:
+    """Empty balance: no transactions, amount 0, latest time the epoch."""
     return (0, 0, 0)
 
 
 def balance_step(state: tuple, row) -> tuple:
+    """Add one counted transaction to a balance."""
     count, amount, latest = state
     return (count + 1, amount + int(row.amount), max(latest, int(row.time_ms)))
 
 
 def balance_merge(earlier: tuple, later: tuple) -> tuple:
+    """Combine the balances of two consecutive stretches of transactions."""
     return (earlier[0] + later[0], earlier[1] + later[1], max(earlier[2], later[2]))
 
 
@@ -330,4 +335,5 @@ def fold_balances(decoded: DataFrame, chunk_offsets: int = CHUNK_OFFSETS) -> Dat
 
 
 def fold_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balances per account computed with the user-fold operator."""
     return fold_balances(typed_transactions(read_transactions(spark, tables_dir)))

@@ -183,6 +183,7 @@ def envelope_unwrap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def connector_deletes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of deleted statuses and their authors from the connector delete topic."""
     return _once(unwrap_deletes(read_envelopes(spark, tables_dir, DELETE_TOPIC)), DELETE_TOPIC)
 
 

@@ -186,6 +186,7 @@ def current_votes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def color_deltas_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ±1 retraction changelog of the colour count, per valid vote."""
     return color_deltas(valid_votes(read_votes(spark, tables_dir)))
 
 

@@ -35,16 +35,19 @@ def scan_records_job(spark: SparkSession, tables_dir: str, tables: Sequence[str]
 
 
 def seek_partition_job(spark: SparkSession, tables_dir: str, partition: int = 0, offset: int = 15) -> DataFrame:
+    """Every transaction record of one partition at or after an inclusive start offset."""
     return seek_partition(read_topic_table(spark, tables_dir, "txn_log"), partition, offset)
 
 
 def take_from_offset_job(
     spark: SparkSession, tables_dir: str, partition: int = 0, offset: int = 15, n: int = 5
 ) -> DataFrame:
+    """The first n transaction records of one partition at or after a start offset."""
     return take_from_offset(read_topic_table(spark, tables_dir, "txn_log"), partition, offset, n)
 
 
 def count_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction records per non-null key, each record counted once."""
     records = read_topic_table(spark, tables_dir, "txn_log").select("key", "topic", "partition", "offset")
     return count_by_key(distinct_records(records))
 
@@ -88,6 +91,7 @@ def publish_records_job(
 
 
 def delivery_report_job(spark: SparkSession, tables_dir: str, topic: str = "bank.transactions.copy") -> DataFrame:
+    """Per topic and partition of a publish: records, offset range and time range."""
     return delivery_report(publish_records_job(spark, tables_dir, topic))
 
 

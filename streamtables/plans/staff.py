@@ -22,6 +22,7 @@ def element_names(documents: DataFrame, shuffle_partitions: int | None = None) -
 
 
 def xml_element_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Element names of every distinct staff XML document."""
     documents = spark.read.schema("doc_id bigint, xml string, received_at timestamp").parquet(
         f"{tables_dir.rstrip('/')}/{STAFF_TABLE}.parquet"
     )

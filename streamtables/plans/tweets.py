@@ -142,12 +142,14 @@ def read_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tracked-term table with its declared schema."""
     return spark.read.schema("term string, added_at timestamp, active boolean").parquet(
         f"{tables_dir.rstrip('/')}/{TERMS_TABLE}.parquet"
     )
 
 
 def status_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw feed record: id, follower count and delete flag as the filters read them."""
     fields = status_fields(read_tweets(spark, tables_dir)).select("topic", "partition", "offset", "id", "followers", "is_delete")
     return distinct_records(fields).drop("topic")
 
@@ -163,6 +165,7 @@ def popular_tweets_job(
 
 
 def filter_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw feed records whose text mentions an active tracked term, unchanged."""
     matched = keyword_matches(status_fields(read_tweets(spark, tables_dir)), read_terms(spark, tables_dir))
     return _record_view(distinct_records(matched.select("key", "value", "topic", "partition", "offset")))
 

@@ -114,6 +114,7 @@ def wire_encode(counts: DataFrame) -> DataFrame:
 
 
 def wire_valid(records: DataFrame) -> Column:
+    """Wire records with a UTF-8 key and an 8-byte value."""
     return is_utf8(F.col("key")) & is_long_bytes(F.col("value"))
 
 
@@ -195,26 +196,32 @@ def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line record with its ordered word list."""
     return tokenize(accepted_lines(_lines(spark, tables_dir)))
 
 
 def word_count_unicode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of runs of Unicode letters, marks, digits and underscore."""
     return word_count(accepted_lines(_lines(spark, tables_dir)), tokenizer=unicode_words)
 
 
 def top_words_job(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k most frequent words, ranked, ties broken by word."""
     return top_words(word_count(accepted_lines(_lines(spark, tables_dir))), k)
 
 
 def approx_top_words_job(spark: SparkSession, tables_dir: str, k: int = 20, eps: float = 0.0005) -> DataFrame:
+    """Frequent words with counts within eps times the number of words."""
     return approx_top_words(accepted_lines(_lines(spark, tables_dir)), k, eps)
 
 
 def approx_distinct_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct words and the exact number of words."""
     return approx_distinct_words(accepted_lines(_lines(spark, tables_dir)))
 
 
 def wire_encode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts as wire records (UTF-8 key, 8-byte big-endian count)."""
     return wire_encode(word_count(accepted_lines(_lines(spark, tables_dir))))
 
 

@@ -20,6 +20,7 @@ def write_table(
     partition_by: Sequence[str] | None = None,
     compression: str = "snappy",
 ) -> str:
+    """Write a table to a new folder (by default failing if it exists); returns the folder."""
     writer = df.write.mode(mode).option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -28,6 +29,7 @@ def write_table(
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table written by ``write_table``."""
     return spark.read.parquet(path)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 def jdbc_options(
     url: str, table: str, column: str, lower_bound: int, upper_bound: int, num_partitions: int, fetch_size: int = 10_000
 ) -> dict[str, str]:
+    """Reader options of a bounded, partitioned JDBC read."""
     if num_partitions < 1:
         raise ValueError("num_partitions must be at least 1")
     if upper_bound < lower_bound:

@@ -117,6 +117,7 @@ def changelog_rows(steps: DataFrame) -> DataFrame:
 
 
 def balance_steps(records: DataFrame, state_name: str = STATE_NAME) -> DataFrame:
+    """Per counted transaction, the account balance after it, from the stateful processor."""
     valid = decode_transactions(records).where(F.col("valid")).select("key", "partition", "offset", "amount", "time_ms")
     return valid.groupBy("key").transformWithStateInPandas(
         BalanceProcessor(state_name), outputStructType=STEP_SCHEMA, outputMode="Append", timeMode="None"
@@ -169,6 +170,7 @@ def read_balance_state(spark: SparkSession, checkpoint: str, state_name: str = S
 
 
 def bank_balance_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balances kept by the streaming job over the transaction log; the last emitted balance per account."""
     work = new_run_dir(spark, "bank_balance_stream")
     return latest_balances(bank_balance_stream(spark, tables_dir, work, table="txn_log"))
 

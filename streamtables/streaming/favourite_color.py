@@ -73,6 +73,7 @@ def _vote_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
 
 
 def colour_count_changes(records: DataFrame) -> DataFrame:
+    """Streaming colour counts from per-user retraction deltas."""
     votes = valid_votes(parse_votes(records), dedupe=False).select(
         "user", "color", F.unix_micros("timestamp").alias("ts_us"), "partition", "offset"
     )
@@ -143,10 +144,12 @@ def stage_through(
 
 
 def favourite_color_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Colour counts kept by the streaming job over the vote log; the last count per colour."""
     return favourite_color_stream(spark, tables_dir, new_run_dir(spark, "favourite_color_stream"), table="vote_log")
 
 
 def stage_through_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid votes as the second stage reads them back from the intermediate topic."""
     return stage_through(spark, tables_dir, new_run_dir(spark, "stage_through"), table="vote_log")
 
 

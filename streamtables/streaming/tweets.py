@@ -104,13 +104,16 @@ def index_tweets_stream(
 
 
 def popular_tweets_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The follower filter run as a stream over the feed; the filtered topic."""
     return popular_tweets_stream(spark, tables_dir, new_run_dir(spark, "popular_tweets_stream"), table="tweet_log")
 
 
 def upsert_documents_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document indexer run as a stream over the feed; the document table."""
     return upsert_documents_stream(spark, tables_dir, new_run_dir(spark, "upsert_documents_stream"), table="tweet_log")
 
 
 def index_tweets_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyword indexer run as a stream over the feed; the keyword index."""
     work = new_run_dir(spark, "index_tweets_stream")
     return index_tweets_stream(spark, tables_dir, read_terms(spark, tables_dir), work, table="tweet_log")

@@ -46,4 +46,5 @@ def word_count_stream(
 
 
 def word_count_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The word count run as a stream over the line log; the last total per word."""
     return word_count_stream(spark, tables_dir, new_run_dir(spark, "word_count_stream"), table="text_lines")
