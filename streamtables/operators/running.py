@@ -5,12 +5,16 @@ one task; a key holding a third of the log would then be sorted and scanned by
 a single core. Instead each key's rows are cut into chunks along the order
 (for a topic, ranges of offsets), and the scan runs in two levels:
 
-1. per ``(key, chunk)``: totals of the chunk (map-side combined aggregate);
+1. per ``(key, chunk)``: totals of the chunk (aggregated map-side first);
 2. per key, over its few chunk totals: the exclusive prefix before each chunk;
-3. per ``(key, chunk)``: the running value inside the chunk, plus the prefix.
-
-Steps 1 and 3 are hashed on ``(key, chunk)`` and share one exchange with the
-join, so a hot key spreads over as many tasks as it has chunks. Supported
+3. per ``(key, chunk)``: the prefix enters as one marker row ordered before
+   the chunk's rows, and one running window over marker and rows gives every
+   row its value.
+
+Every aggregate is a running sum, max or min of a per-row contribution (a
+count contributes 1 per row and the prefix count on the marker), so step 3
+needs no join: the rows are exchanged once on ``(key, chunk)`` and sorted once,
+and a hot key spreads over as many tasks as it has chunks. Supported
 aggregates are associative: ``count``, ``sum``, ``max`` and ``min``.
 """
 
@@ -34,20 +38,13 @@ def _chunk_aggregate(kind: str, value: Column) -> Column:
     return F.min(value)
 
 
-def _merge_aggregate(kind: str, partial: Column) -> Column:
+def _running(kind: str, contribution: Column) -> Column:
+    """Aggregate of contributions over a frame."""
     if kind in ("count", "sum"):
-        return F.sum(partial)
+        return F.sum(contribution)
     if kind == "max":
-        return F.max(partial)
-    return F.min(partial)
-
-
-def _combine(kind: str, before: Column, running: Column) -> Column:
-    if kind in ("count", "sum"):
-        return F.coalesce(before, F.lit(0)) + F.coalesce(running, F.lit(0))
-    if kind == "max":
-        return F.greatest(before, running)
-    return F.least(before, running)
+        return F.max(contribution)
+    return F.min(contribution)
 
 
 def running_aggregates(
@@ -60,9 +57,9 @@ def running_aggregates(
 ) -> DataFrame:
     """Add one column per ``(name, kind, value)``: the aggregate of ``value``
     over the key's rows up to and including the current row in ``order``
-    (up to the row before it with ``include_current=False``; NULL for counts
-    and sums then means none). ``max`` of a struct whose leading fields are the
-    order gives the previous row's values.
+    (up to the row before it with ``include_current=False``, where a count
+    or sum over no rows is 0). ``max`` of a struct whose leading fields are
+    the order gives the previous row's values.
 
     ``chunk`` columns must never decrease along ``order`` within a key, e.g.
     ``[partition, offset div 2^20]`` for order ``[partition, offset]``. Keys
@@ -72,37 +69,46 @@ def running_aggregates(
         if kind not in _KINDS:
             raise ValueError(f"unsupported running aggregate {kind!r}; use one of {_KINDS}")
     chunk_names = [f"_chunk{i}" for i in range(len(chunk))]
-    rows = df.select("*", *[c.alias(n) for c, n in zip(chunk, chunk_names)])
-    value_names = [f"_v_{name}" for name, _, _ in aggregates]
-    rows = rows.select("*", *[v.alias(n) for (_, _, v), n in zip(aggregates, value_names)])
+    contrib = [f"_c_{name}" for name, _, _ in aggregates]
+    rows = df.select(
+        "*",
+        *[c.alias(n) for c, n in zip(chunk, chunk_names)],
+        *[
+            (F.lit(1).cast("bigint") if kind == "count" else value).alias(c)
+            for (_, kind, value), c in zip(aggregates, contrib)
+        ],
+        F.lit(0).alias("_marker"),
+    )
 
     totals = rows.groupBy(*keys, *chunk_names).agg(
         *[
-            _chunk_aggregate(kind, F.col(vn)).alias(f"_t_{name}")
-            for (name, kind, _), vn in zip(aggregates, value_names)
+            _running(kind, F.col(c)).alias(c)
+            for (_, kind, _), c in zip(aggregates, contrib)
         ]
     )
-    before_chunk = (
-        Window.partitionBy(*keys).orderBy(*chunk_names).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    prefix = totals.select(
+    before_chunk = Window.partitionBy(*keys).orderBy(*chunk_names).rowsBetween(Window.unboundedPreceding, -1)
+    others = [f for f in df.schema.fields if f.name not in keys]
+    markers = totals.select(
         *keys,
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in others],
         *chunk_names,
         *[
-            _merge_aggregate(kind, F.col(f"_t_{name}")).over(before_chunk).alias(f"_p_{name}")
-            for name, kind, _ in aggregates
+            _running(kind, F.col(c)).over(before_chunk).alias(c)
+            for (_, kind, _), c in zip(aggregates, contrib)
         ],
-    )
-    joined = rows.join(prefix, on=[*keys, *chunk_names], how="inner")
-    in_chunk = (
+        F.lit(1).alias("_marker"),
+    ).select(*rows.columns)
+
+    scan = (
         Window.partitionBy(*keys, *chunk_names)
-        .orderBy(*order)
+        .orderBy(F.col("_marker").desc(), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
     )
-    return joined.select(
-        *df.columns,
-        *[
-            _combine(kind, F.col(f"_p_{name}"), _chunk_aggregate(kind, F.col(vn)).over(in_chunk)).alias(name)
-            for (name, kind, _), vn in zip(aggregates, value_names)
-        ],
-    )
+    values = []
+    for (name, kind, _), c in zip(aggregates, contrib):
+        running = _running(kind, F.col(c)).over(scan)
+        if kind in ("count", "sum"):
+            running = F.coalesce(running, F.lit(0))
+        values.append(running.alias(name))
+    combined = rows.unionByName(markers).select("*", *values)
+    return combined.where(F.col("_marker") == 0).select(*df.columns, *[name for name, _, _ in aggregates])

@@ -167,23 +167,31 @@ def read_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic_table(spark, tables_dir, TXN_TABLE)
 
 
-def typed_transactions(records: DataFrame) -> DataFrame:
+# What balances, the changelog and the reject table read of a transaction.
+BALANCE_INPUT = ["key", "topic", "partition", "offset", "value", "amount", "time_ms", "reason", "valid"]
+
+
+def typed_transactions(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Decoded transactions, one row per record.
 
-    Parsing happens where the data is read; only the narrow typed columns
-    (and the raw value of rejected records) travel through the
-    de-duplication shuffle. Copies are equal rows, so decoding before or
-    after de-duplication gives the same rows.
+    Parsing happens where the data is read; only the typed ``columns`` (all
+    by default, always with the record id) and the raw value of rejected
+    records travel through the de-duplication shuffle. Copies are equal rows,
+    so decoding before or after de-duplication gives the same rows.
     """
     decoded = decode_transactions(records)
     narrow = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    if columns:
+        narrow = narrow.select(*columns)
     return distinct_records(narrow)
 
 
 def stage_decoded(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
-    """Parse the log once into a typed table; every output of the run reads
-    this table instead of re-parsing the log."""
-    write_table(typed_transactions(read_transactions(spark, tables_dir)), f"{run}/decoded")
+    """Parse the log once into a typed table of what balances, changelog and
+    rejects read; every output of the run reads this table instead of
+    re-parsing the log."""
+    typed = typed_transactions(read_transactions(spark, tables_dir), BALANCE_INPUT)
+    write_table(typed, f"{run}/decoded")
     return read_table(spark, f"{run}/decoded")
 
 
@@ -219,7 +227,7 @@ def transaction_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def envelope_wrap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account balances as connector messages with an embedded schema and payload."""
-    return envelope_wrap(bank_balance(typed_transactions(read_transactions(spark, tables_dir))))
+    return envelope_wrap(bank_balance(typed_transactions(read_transactions(spark, tables_dir), BALANCE_INPUT)))
 
 
 # The same results as SQL (DuckDB dialect) over the landed tables, for the tests ----------
@@ -336,4 +344,4 @@ def fold_balances(decoded: DataFrame, chunk_offsets: int = CHUNK_OFFSETS) -> Dat
 
 def fold_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balances per account computed with the user-fold operator."""
-    return fold_balances(typed_transactions(read_transactions(spark, tables_dir)))
+    return fold_balances(typed_transactions(read_transactions(spark, tables_dir), BALANCE_INPUT))
