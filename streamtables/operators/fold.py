@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamtables.session import ship_package
+
 State = tuple
 
 
@@ -69,6 +71,7 @@ def fold_by_key(
     ``chunk`` (columns that never decrease along ``order`` within a key) the
     fold runs chunk-parallel.
     """
+    ship_package(df.sparkSession)
     keys, order = list(keys), list(order)
     state_names = [f.name for f in state_schema.fields]
     rest = [c for c in df.columns if c not in keys and c not in order]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.functions.xml import xml_element_names
+from streamtables.session import ship_package
 from streamtables.sources.records import spread
 
 STAFF_TABLE = "staff_xml"
@@ -15,6 +16,7 @@ def element_names(documents: DataFrame, shuffle_partitions: int | None = None) -
     """``doc_id, names`` per distinct document. Copies of a document are
     equal rows, so a whole-row ``distinct`` (a hash aggregate combining
     map-side) keeps one of each."""
+    ship_package(documents.sparkSession)
     distinct = documents.select("doc_id", "xml").distinct()
     if shuffle_partitions:
         distinct = distinct.repartition(shuffle_partitions, "doc_id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from streamtables.functions.text import unicode_words, words
 from streamtables.functions.wire import bytes_long, bytes_text, is_long_bytes, is_utf8, long_bytes, text_bytes
-from streamtables.session import new_run_dir
+from streamtables.session import new_run_dir, ship_package
 from streamtables.sinks.tables import read_table, write_table
 from streamtables.sources.records import distinct_records, read_topic_table
 
@@ -90,6 +90,7 @@ def approx_top_words(lines: DataFrame, k: int = 20, eps: float = 0.0005) -> Data
     task. Task summaries are summed by word (a shuffle of at most that many
     rows per task) and the ``k`` largest estimates are returned."""
     capacity = math.ceil(1.0 / eps)
+    ship_package(lines.sparkSession)
     summaries = tokens(lines).mapInPandas(
         _frequent_items_summary(capacity), "word string, est_count bigint"
     )

@@ -75,29 +75,39 @@ class BalanceProcessor(StatefulProcessor):
         self.balance = handle.getValueState(self.state_name, STATE_SCHEMA)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.sort_values(["partition", "offset"]).drop_duplicates(["partition", "offset"])
-        if self.balance.exists():
-            count, amount, latest, last_p, last_o = self.balance.get()
-            after = (batch["partition"] > last_p) | ((batch["partition"] == last_p) & (batch["offset"] > last_o))
-            batch = batch[after]
-        else:
+        frames = list(rows)
+        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        part = batch["partition"].to_numpy(dtype="int64")
+        off = batch["offset"].to_numpy(dtype="int64")
+        amt = batch["amount"].to_numpy(dtype="int64")
+        tms = batch["time_ms"].to_numpy(dtype="int64")
+        if len(part) > 1:
+            order = np.lexsort((off, part))
+            part, off, amt, tms = part[order], off[order], amt[order], tms[order]
+            first = np.ones(len(part), dtype=bool)
+            first[1:] = (part[1:] != part[:-1]) | (off[1:] != off[:-1])
+            if not first.all():
+                part, off, amt, tms = part[first], off[first], amt[first], tms[first]
+        state = self.balance.get()
+        if state is None:
             count, amount, latest = 0, 0, 0
-        if batch.empty:
+        else:
+            count, amount, latest, last_p, last_o = state
+            after = (part > last_p) | ((part == last_p) & (off > last_o))
+            if not after.all():
+                part, off, amt, tms = part[after], off[after], amt[after], tms[after]
+        n = len(part)
+        if n == 0:
             return
-        n = len(batch)
         counts = count + np.arange(1, n + 1, dtype="int64")
-        amounts = amount + np.cumsum(batch["amount"].to_numpy(dtype="int64"))
-        latests = np.maximum.accumulate(np.maximum(batch["time_ms"].to_numpy(dtype="int64"), latest))
-        last = batch.iloc[-1]
-        self.balance.update(
-            (int(counts[-1]), int(amounts[-1]), int(latests[-1]), int(last["partition"]), int(last["offset"]))
-        )
+        amounts = amount + np.cumsum(amt)
+        latests = np.maximum.accumulate(np.maximum(tms, latest))
+        self.balance.update((int(counts[-1]), int(amounts[-1]), int(latests[-1]), int(part[-1]), int(off[-1])))
         yield pd.DataFrame(
             {
-                "key": key[0],
-                "partition": batch["partition"].to_numpy(dtype="int32"),
-                "offset": batch["offset"].to_numpy(dtype="int64"),
+                "key": np.full(n, key[0], dtype=object),
+                "partition": part.astype("int32"),
+                "offset": off,
                 "count": counts,
                 "amount": amounts,
                 "latest_ms": latests,

@@ -2,10 +2,10 @@
 
 A per-user state function (``applyInPandasWithState``, append mode) keeps the
 user's current vote ``(colour, timestamp, partition, offset)`` and emits
-colour deltas: -1 for the old colour and +1 for the new one when the colour
-changes, 0 for a colour voted without a change (so every voted colour
-appears). A vote earlier than the current one never replaces it, even when it
-arrives later, so copies and replays change nothing. The deltas are summed
+colour deltas per micro-batch: -1 for the old colour and +1 for the new one
+when the user's latest vote changes the colour, 0 for any other colour voted
+(so every voted colour appears). A vote earlier than the current one never
+replaces it, even when it arrives later, so copies and replays change nothing. The deltas are summed
 per colour in update mode: each batch emits the new count of every colour it
 touched, and a colour that loses its last voter stays at 0.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,24 +53,32 @@ COUNT_SCHEMA = T.StructType([T.StructField("color", T.StringType()), T.StructFie
 
 
 def _vote_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    votes = pd.concat(list(batches), ignore_index=True).sort_values(["ts_us", "partition", "offset"])
+    """Colour deltas of one user's votes in one micro-batch.
+
+    Within a batch only the user's latest vote matters for the counts: the
+    changes in between cancel out, so the batch nets -1 for the colour the
+    user held before and +1 for the colour of the latest vote, when that vote
+    is later than the stored one. Every colour voted in the batch is emitted,
+    with 0 when its count does not change.
+    """
+    frames = list(batches)
+    votes = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    colors = votes["color"].to_numpy(dtype=object)
+    ts = votes["ts_us"].to_numpy(dtype="int64")
+    part = votes["partition"].to_numpy(dtype="int64")
+    off = votes["offset"].to_numpy(dtype="int64")
+    last = int(np.lexsort((off, part, ts))[-1]) if len(colors) > 1 else 0
+    latest = (int(ts[last]), int(part[last]), int(off[last]))
+    deltas = dict.fromkeys(colors.tolist(), 0)
     current = state.get if state.exists else None
-    deltas: dict[str, int] = {}
-    for color, ts_us, partition, offset in votes[["color", "ts_us", "partition", "offset"]].itertuples(
-        index=False, name=None
-    ):
-        deltas.setdefault(color, 0)
-        position = (int(ts_us), int(partition), int(offset))
-        if current is None:
-            deltas[color] += 1
-        elif position <= tuple(current[1:]):
-            continue
-        elif color != current[0]:
-            deltas[current[0]] = deltas.get(current[0], 0) - 1
-            deltas[color] += 1
-        current = (color, *position)
-    state.update(current)
-    yield pd.DataFrame({"color": list(deltas), "delta": list(deltas.values())})
+    if current is None or latest > (current[1], current[2], current[3]):
+        new_color = colors[last]
+        if current is None or current[0] != new_color:
+            deltas[new_color] += 1
+            if current is not None:
+                deltas[current[0]] = deltas.get(current[0], 0) - 1
+        state.update((new_color, *latest))
+    yield pd.DataFrame({"color": list(deltas), "delta": np.fromiter(deltas.values(), dtype="int64", count=len(deltas))})
 
 
 def colour_count_changes(records: DataFrame) -> DataFrame:

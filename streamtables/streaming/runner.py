@@ -11,12 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.utils import AnalysisException
 
 from streamtables.schemas import RECORD_COLUMNS, RECORD_SCHEMA
+from streamtables.session import ship_package
 from streamtables.sinks.tables import write_once
 
 # Files per micro-batch when a job is not told otherwise. A backlog is taken
-# in bounded micro-batches, which bounds what a per-key state function holds
-# for one hot key in one batch.
-DEFAULT_FILES_PER_TRIGGER = 8
+# in bounded micro-batches: a per-key state function holds one hot key's rows
+# of a batch in memory, while every key seen in a batch costs one Python call,
+# so larger batches process a backlog faster and smaller ones bound memory.
+DEFAULT_FILES_PER_TRIGGER = 32
 
 
 def stream_topic(
@@ -29,6 +31,7 @@ def stream_topic(
     ``max_files_per_trigger`` new files (default ``DEFAULT_FILES_PER_TRIGGER``)
     enter one micro-batch.
     """
+    ship_package(spark)
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if table:
         reader = reader.option("pathGlobFilter", f"{table}.parquet")
