@@ -96,3 +96,16 @@ def test_balance_stream_failure_after_sink_write(spark, mid_dir, scratch):
     want_log = {tuple(r) for r in bb.bank_balance_changelog_job(spark, mid_dir).collect()}
     assert len(log) == len(set(log)) == len(want_log)
     assert set(log) == want_log
+
+
+def test_materialized_state_survives_stop_and_idle_restart(spark, mid_dir, scratch):
+    work = os.path.join(scratch, "work")
+    sbb.bank_balance_stream(spark, mid_dir, work, table="txn_log")
+    checkpoint = f"{work}/checkpoints/bank_balance"
+    first = {tuple(r) for r in sbb.read_balance_state(spark, checkpoint).collect()}
+    again = {tuple(r) for r in sbb.read_balance_state(spark, checkpoint).collect()}
+    changelog = sbb.bank_balance_stream(spark, mid_dir, work, table="txn_log")
+    after_restart = {tuple(r) for r in sbb.read_balance_state(spark, checkpoint).collect()}
+    assert first == again == after_restart
+    assert first == {tuple(r) for r in bb.bank_balance_job(spark, mid_dir).collect()}
+    assert changelog.count() == bb.bank_balance_changelog_job(spark, mid_dir).count()
