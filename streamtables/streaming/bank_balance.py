@@ -74,6 +74,20 @@ class BalanceProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.balance = handle.getValueState(self.state_name, STATE_SCHEMA)
 
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        """Start an account from a balance computed by the batch job (one row
+        per account: count, amount, latest_ms, last_partition, last_offset)."""
+        row = initialState.iloc[-1]
+        self.balance.update(
+            (
+                int(row["count"]),
+                int(row["amount"]),
+                int(row["latest_ms"]),
+                int(row["last_partition"]),
+                int(row["last_offset"]),
+            )
+        )
+
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         frames = list(rows)
         batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
@@ -126,11 +140,46 @@ def changelog_rows(steps: DataFrame) -> DataFrame:
     ).withColumn("value", balance_value(F.col("count"), F.col("amount"), F.col("time")))
 
 
-def balance_steps(records: DataFrame, state_name: str = STATE_NAME) -> DataFrame:
-    """Per counted transaction, the account balance after it, from the stateful processor."""
+def balance_steps(
+    records: DataFrame, state_name: str = STATE_NAME, initial_balances: DataFrame | None = None
+) -> DataFrame:
+    """Per counted transaction, the account balance after it, from the
+    stateful processor; ``initial_balances`` (see ``balances_with_position``)
+    seeds the state in the first micro-batch."""
     valid = decode_transactions(records).where(F.col("valid")).select("key", "partition", "offset", "amount", "time_ms")
+    initial = initial_balances.groupBy("key") if initial_balances is not None else None
     return valid.groupBy("key").transformWithStateInPandas(
-        BalanceProcessor(state_name), outputStructType=STEP_SCHEMA, outputMode="Append", timeMode="None"
+        BalanceProcessor(state_name),
+        outputStructType=STEP_SCHEMA,
+        outputMode="Append",
+        timeMode="None",
+        initialState=initial,
+    )
+
+
+def balances_with_position(decoded: DataFrame) -> DataFrame:
+    """Batch balances of decoded transactions with the position of each
+    account's last counted transaction: the state a stream can start from
+    after a backfill. Runs in the JVM with map-side combining, so a long
+    history is cheap to backfill."""
+    last = F.max_by(F.struct("partition", "offset"), F.struct("partition", "offset"))
+    per_key = (
+        decoded.where(F.col("valid"))
+        .groupBy("key")
+        .agg(
+            F.count(F.lit(1)).alias("count"),
+            F.sum("amount").alias("amount"),
+            F.greatest(F.max("time_ms"), F.lit(0).cast("bigint")).alias("latest_ms"),
+            last.alias("_last"),
+        )
+    )
+    return per_key.select(
+        "key",
+        "count",
+        "amount",
+        "latest_ms",
+        F.col("_last.partition").alias("last_partition"),
+        F.col("_last.offset").alias("last_offset"),
     )
 
 
@@ -143,12 +192,19 @@ def bank_balance_stream(
     name: str = "bank_balance",
     state_name: str = STATE_NAME,
     after_sink_write: Callable[[int], None] | None = None,
+    initial_balances: DataFrame | None = None,
 ) -> DataFrame:
     """Run (or resume) the balance job: one changelog record per counted
     transaction in ``<work>/changelog``, rejects in ``<work>/rejects``, state
-    in ``<work>/checkpoints/<name>``. Returns the changelog."""
+    in ``<work>/checkpoints/<name>``. Returns the changelog.
+
+    ``initial_balances`` lets a stream continue after a batch backfill: the
+    history is balanced by ``balances_with_position`` in the JVM, and the
+    stream, reading only files that arrive later, starts every account from
+    it. A record at or before an account's starting position is skipped."""
     ensure_rocksdb_state(spark)
-    steps = balance_steps(stream_topic(spark, source, table, max_files_per_trigger), state_name)
+    records = stream_topic(spark, source, table, max_files_per_trigger)
+    steps = balance_steps(records, state_name, initial_balances)
     sink = batch_folder_sink(f"{work}/changelog", transform=changelog_rows, after_write=after_sink_write)
     run_available(steps.writeStream.outputMode("append").foreachBatch(sink), f"{work}/checkpoints/{name}")
     rejects = transaction_rejects(decode_transactions(stream_topic(spark, source, table, max_files_per_trigger)))

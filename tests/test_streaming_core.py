@@ -109,3 +109,24 @@ def test_materialized_state_survives_stop_and_idle_restart(spark, mid_dir, scrat
     assert first == again == after_restart
     assert first == {tuple(r) for r in bb.bank_balance_job(spark, mid_dir).collect()}
     assert changelog.count() == bb.bank_balance_changelog_job(spark, mid_dir).count()
+
+
+def test_stream_continues_from_a_batch_backfill(spark, mid_dir, scratch):
+    from tests.streams import chunk_frames, glob_of, land
+
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    history, *recent = chunk_frames(spark, f"{mid_dir}/txn_log.parquet", chunks=3)
+    backfill = sbb.balances_with_position(bb.typed_transactions(history, bb.BALANCE_INPUT))
+    for i, frame in enumerate(recent):
+        land(frame, landing, i)
+    changelog = sbb.bank_balance_stream(spark, glob_of(landing), work, initial_balances=backfill)
+    got = {tuple(r) for r in sbb.latest_balances(changelog).collect()}
+    untouched = {
+        (r["key"], r["count"], r["amount"], r["time"])
+        for r in backfill.select("key", "count", "amount", bb.balance_time(F.col("latest_ms")).alias("time")).collect()
+        if r["key"] not in {g[0] for g in got}
+    }
+    want = {tuple(r) for r in bb.bank_balance_job(spark, mid_dir).collect()}
+    assert got | untouched == want
+    state = {tuple(r) for r in sbb.read_balance_state(spark, f"{work}/checkpoints/bank_balance").collect()}
+    assert state == want
