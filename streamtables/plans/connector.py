@@ -16,7 +16,6 @@ from streamtables.functions.json import field, json_type, with_parsed
 from streamtables.plans.tweets import keyword_matches, read_terms, read_tweets, status_fields
 from streamtables.session import new_run_dir
 from streamtables.sinks.tables import write_table
-from streamtables.sinks.topics import read_topic
 from streamtables.sources.records import distinct_records, read_topic_table
 
 ENVELOPES_TABLE = "status_envelopes"

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from streamtables.operators.observe import peek
 from streamtables.plans import records as rc

@@ -2,7 +2,6 @@ import json
 import unicodedata
 
 import duckdb
-from pyspark.sql import functions as F
 
 from streamtables.plans import tweets as tw
 from tests.oracle import assert_same
