@@ -1,6 +1,5 @@
 import datetime as dt
 
-
 from streamtables.operators.observe import peek
 from streamtables.plans import records as rc
 from streamtables.sources.records import take_from_offset
