@@ -125,3 +125,24 @@ def test_stage_through_matches_sql(spark, mid_dir, scratch):
     from tests.oracle import assert_same
 
     assert_same(sfc.stage_through(spark, mid_dir, os.path.join(scratch, "work"), table="vote_log"), mid_dir, sfc.STAGE_THROUGH_SQL)
+
+
+def test_colour_counts_sum_to_voters_after_every_batch(spark, mid_dir, scratch):
+    from streamtables.streaming.runner import read_batches
+
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    frames = chunk_frames(spark, f"{mid_dir}/vote_log.parquet")
+    for i, frame in enumerate(frames):
+        land(frame, landing, i)
+    sfc.favourite_color_stream(spark, glob_of(landing), work, max_files_per_trigger=1)
+    changes = read_batches(spark, f"{work}/changelog", sfc.COUNT_SCHEMA).collect()
+    batches = sorted({r["batch"] for r in changes})
+    assert len(batches) == len(frames)
+    seen = None
+    for b, frame in zip(batches, frames):
+        seen = frame if seen is None else seen.unionByName(frame)
+        latest = {}
+        for r in sorted((r for r in changes if r["batch"] <= b), key=lambda r: r["batch"]):
+            latest[r["color"]] = r["count"]
+        voters = fc.valid_votes(fc.parse_votes(seen)).select("user").distinct().count()
+        assert sum(latest.values()) == voters
