@@ -130,3 +130,21 @@ def test_stream_continues_from_a_batch_backfill(spark, mid_dir, scratch):
     assert got | untouched == want
     state = {tuple(r) for r in sbb.read_balance_state(spark, f"{work}/checkpoints/bank_balance").collect()}
     assert state == want
+
+
+def test_word_totals_never_decrease(spark, mid_dir, scratch):
+    from streamtables.streaming.runner import read_batches
+    from tests.streams import chunk_frames, glob_of, land
+
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    for i, frame in enumerate(chunk_frames(spark, f"{mid_dir}/text_lines.parquet")):
+        land(frame, landing, i)
+    swc.word_count_stream(spark, glob_of(landing), work, max_files_per_trigger=1)
+    changes = read_batches(spark, f"{work}/changelog", swc.CHANGE_SCHEMA)
+    per_word = changes.groupBy("word").agg(
+        F.sort_array(F.collect_list(F.struct("batch", "count"))).alias("steps")
+    ).collect()
+    assert len({r["batch"] for r in changes.select("batch").distinct().collect()}) == 3
+    for row in per_word:
+        totals = [s["count"] for s in row["steps"]]
+        assert totals == sorted(totals)
