@@ -34,37 +34,49 @@ _shipped_lock = threading.Lock()
 _shipped: set[int] = set()
 
 
+def _package_archive() -> str:
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="streamtables-py-"), "streamtables.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    return archive
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the session's Python workers.
 
     Arrow UDFs, state functions and ``foreachBatch`` functions refer to
     functions of this package by module name; workers on other machines (or
     started outside the package's folder) can import them only when the
-    package is shipped. The package is zipped once per Spark context and
-    added with ``addPyFile``, which distributes it to every executor; the
-    archive also goes on the ``PYTHONPATH`` Spark gives the Python processes
-    it starts next to the driver (state-processor and batch-function
-    runners), which do not read ``addPyFile`` archives.
+    package is shipped. The package is zipped once per session and added
+    with ``addPyFile``, which distributes it to every executor; the archive
+    also goes on the ``PYTHONPATH`` Spark gives the Python processes it
+    starts next to the driver (state-processor and batch-function runners),
+    which do not read ``addPyFile`` archives. A Spark Connect session gets it
+    as a Python artifact instead.
     """
-    try:
-        context = spark.sparkContext
-    except Exception:
-        return
     with _shipped_lock:
-        key = id(context._jsc)
+        try:
+            context = spark.sparkContext
+            key = id(context._jsc)
+        except Exception:
+            context, key = None, id(spark)
         if key in _shipped:
             return
-        package_dir = os.path.dirname(os.path.abspath(__file__))
-        archive = os.path.join(tempfile.mkdtemp(prefix="streamtables-py-"), "streamtables.zip")
-        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-            for folder, _, files in os.walk(package_dir):
-                for name in files:
-                    if name.endswith(".py"):
-                        full = os.path.join(folder, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-        context.addPyFile(archive)
-        existing = context.environment.get("PYTHONPATH")
-        context.environment["PYTHONPATH"] = archive + (os.pathsep + existing if existing else "")
+        archive = _package_archive()
+        if context is None:
+            try:
+                spark.addArtifacts(archive, pyfile=True)
+            except Exception:
+                return
+        else:
+            context.addPyFile(archive)
+            existing = context.environment.get("PYTHONPATH")
+            context.environment["PYTHONPATH"] = archive + (os.pathsep + existing if existing else "")
         _shipped.add(key)
 
 
