@@ -206,11 +206,12 @@ def bank_balance_stream(
     records = stream_topic(spark, source, table, max_files_per_trigger)
     steps = balance_steps(records, state_name, initial_balances)
     sink = batch_folder_sink(f"{work}/changelog", transform=changelog_rows, after_write=after_sink_write)
-    run_available(steps.writeStream.outputMode("append").foreachBatch(sink), f"{work}/checkpoints/{name}")
+    run_available(steps.writeStream.outputMode("append").foreachBatch(sink), f"{work}/checkpoints/{name}", spark)
     rejects = transaction_rejects(decode_transactions(stream_topic(spark, source, table, max_files_per_trigger)))
     run_available(
         rejects.writeStream.format("parquet").option("path", f"{work}/rejects"),
         f"{work}/checkpoints/{name}-rejects",
+        spark,
     )
     return read_batches(spark, f"{work}/changelog", CHANGELOG_SCHEMA)
 

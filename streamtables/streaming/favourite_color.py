@@ -111,6 +111,7 @@ def favourite_color_stream(
     run_available(
         rejects.writeStream.format("parquet").option("path", f"{work}/rejects"),
         f"{work}/checkpoints/{name}-rejects",
+        spark,
     )
     changes = read_batches(spark, f"{work}/changelog", COUNT_SCHEMA)
     return last_per_key(changes, ["color"], ["batch"], ["count"])
@@ -143,6 +144,7 @@ def stage_through(
     run_available(
         seen.writeStream.format("parquet").option("path", f"{work}/stage2"),
         f"{work}/checkpoints/stage2",
+        spark,
     )
     return spark.read.schema("user string, color string, source_partition int, source_offset bigint").parquet(
         f"{work}/stage2"

@@ -25,6 +25,7 @@ def consume(
     run_available(
         records.writeStream.foreachBatch(batch_folder_sink(f"{work}/delivered/{group}")),
         f"{work}/groups/{group}",
+        spark,
     )
 
 

@@ -50,5 +50,5 @@ def ingest_statuses(
         )
         write_once(records, f"{work}/topic/batch={int(batch_id)}")
 
-    run_available(lines.writeStream.foreachBatch(append), f"{work}/checkpoints/{name}")
+    run_available(lines.writeStream.foreachBatch(append), f"{work}/checkpoints/{name}", spark)
     return read_topic(spark, f"{work}/topic").select(*RECORD_COLUMNS)

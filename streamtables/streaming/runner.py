@@ -63,7 +63,7 @@ def append_to_topic(records: DataFrame, topic_dir: str, checkpoint: str) -> None
     by ``partition``, through Spark's exactly-once file sink; runs over what
     is available now and stops."""
     writer = records.writeStream.format("parquet").outputMode("append").partitionBy("partition")
-    run_available(writer.option("path", topic_dir), checkpoint)
+    run_available(writer.option("path", topic_dir), checkpoint, records.sparkSession)
 
 
 def write_changelog(
@@ -76,13 +76,35 @@ def write_changelog(
     """Emit the changed rows of a streaming aggregate (update mode) to
     ``path``, one idempotent folder per micro-batch."""
     sink = batch_folder_sink(path, transform=transform, after_write=after_write)
-    run_available(table.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    run_available(table.writeStream.outputMode("update").foreachBatch(sink), checkpoint, table.sparkSession)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions of a new stream's state: the session's shuffle partitions,
+    but never more than twice the cores (each state partition is a store that
+    every micro-batch opens and commits)."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        return configured
+    return max(1, min(configured, 2 * cores))
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str, spark: SparkSession | None = None) -> None:
     """Run a query over everything available now, then stop; raises the
-    query's error if it fails."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query's error if it fails. A query started for the first time gets
+    ``state_partitions`` state partitions (a resumed one keeps the count its
+    checkpoint recorded); the session setting is restored once it started."""
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key, None) if spark is not None else None
+    if spark is not None:
+        spark.conf.set(key, str(state_partitions(spark)))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if spark is not None and previous is not None:
+            spark.conf.set(key, previous)
     query.awaitTermination()
 
 

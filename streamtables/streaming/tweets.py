@@ -67,7 +67,7 @@ def upsert_documents_stream(
             fields.unpersist()
 
     records = stream_topic(spark, source, table, max_files_per_trigger)
-    run_available(records.writeStream.foreachBatch(upsert), f"{work}/groups/{group}")
+    run_available(records.writeStream.foreachBatch(upsert), f"{work}/groups/{group}", spark)
     return read_documents(spark, f"{work}/documents")
 
 
@@ -96,7 +96,7 @@ def index_tweets_stream(
             matched.unpersist()
 
     records = stream_topic(spark, source, table, max_files_per_trigger)
-    run_available(records.writeStream.foreachBatch(index), f"{work}/checkpoints/{name}")
+    run_available(records.writeStream.foreachBatch(index), f"{work}/checkpoints/{name}", spark)
     return read_documents(spark, f"{work}/index")
 
 

@@ -40,6 +40,7 @@ def word_count_stream(
     run_available(
         nulls.dropDuplicates(RECORD_ID).writeStream.format("parquet").option("path", f"{work}/rejects"),
         f"{work}/checkpoints/{name}-rejects",
+        spark,
     )
     changes = read_batches(spark, f"{work}/changelog", CHANGE_SCHEMA)
     return last_per_key(changes, ["word"], ["count"], ["count"])
