@@ -1,13 +1,20 @@
 """Writers of job tables, topic folders and document tables."""
 
-from streamtables.sinks.tables import read_table, write_table
+from streamtables.sinks.documents import compact, latest_per_id, read_documents, upsert_batch
+from streamtables.sinks.tables import committed, read_table, write_once, write_table
 from streamtables.sinks.topics import delivery_report, publish_by_key, publish_records, read_topic
 
 __all__ = [
     "write_table",
     "read_table",
+    "write_once",
+    "committed",
     "publish_records",
     "publish_by_key",
     "delivery_report",
     "read_topic",
+    "upsert_batch",
+    "read_documents",
+    "latest_per_id",
+    "compact",
 ]
