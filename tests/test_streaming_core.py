@@ -148,3 +148,19 @@ def test_word_totals_never_decrease(spark, mid_dir, scratch):
     for row in per_word:
         totals = [s["count"] for s in row["steps"]]
         assert totals == sorted(totals)
+
+
+def test_stream_start_keeps_session_setting_and_bounds_state_partitions(spark, mid_dir, scratch):
+    from streamtables.streaming.runner import state_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert state_partitions(spark) == 2 * spark.sparkContext.defaultParallelism
+        work = os.path.join(scratch, "work")
+        swc.word_count_stream(spark, mid_dir, work, table="text_lines")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+        meta = spark.read.format("state-metadata").load(f"{work}/checkpoints/word_count").collect()
+        assert {r["numPartitions"] for r in meta} == {2 * spark.sparkContext.defaultParallelism}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
