@@ -31,7 +31,7 @@ from streamtables.operators.running import running_aggregates
 from streamtables.session import new_run_dir
 from streamtables.sinks.tables import read_table, write_table
 
-CHUNK_DOCUMENTS = 100_000
+CHUNK_DOCUMENTS = 2_000
 
 
 def word_tokens(text: str = "text") -> Column:

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtables.llm.bitmaps import bitmap_places, key_bitmap
 from streamtables.llm.textarrays import lower_ascii, span_hashes, text_blocks, text_bytes, window_hashes, word_spans
 from streamtables.session import new_run_dir
 from streamtables.sinks.tables import read_table, write_table
@@ -43,7 +44,6 @@ _LIKE = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){5,18}(?![0-9])|[^\s@]{1,64}@[^\s
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _CONTEXT_REACH = 256
-BITMAP_BITS = 1 << 23
 _SPANS = "array<struct<kind:int,start:bigint,end:bigint>>"
 
 
@@ -132,23 +132,10 @@ def _count_contexts(bitmap: np.ndarray, batches: Iterator[pa.RecordBatch]) -> It
         for block in text_blocks(batch):
             hashes, owner = _context_hashes(block.column("text"))
             followed = np.append(owner[1:] == owner[:-1], False)
-            place = hashes & (BITMAP_BITS - 1)
-            patterns, counts = np.unique(hashes[followed & bitmap[place]], return_counts=True)
+            patterns, counts = np.unique(hashes[followed & bitmap[bitmap_places(hashes)]], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(patterns), pa.array(counts.astype(np.int64))], ["pattern", "n"])
 
 
-def _pattern_bitmap(patterns: DataFrame) -> np.ndarray:
-    """One of ``BITMAP_BITS`` flags set for every pattern; about 1 MB however many there are."""
-    bit = F.col("pattern").bitwiseAND(BITMAP_BITS - 1)
-    parts = patterns.groupBy(F.floor(bit / 32768).alias("part")).agg(
-        F.bitmap_construct_agg((bit % 32768).cast("bigint")).alias("bits")
-    )
-    flags = np.zeros((BITMAP_BITS // 32768, 32768), dtype=bool)
-    for row in parts.collect():
-        flags[row["part"]] = np.unpackbits(np.frombuffer(row["bits"], dtype=np.uint8), bitorder="little")
-    return flags.ravel()
-
-
 def find_personal_data(
     docs: DataFrame, *, min_seeds: int = 3, min_trust: float = 0.5, turns: int = 3
 ) -> DataFrame:
@@ -171,7 +158,7 @@ def find_personal_data(
         edges.where("kind >= 0").groupBy("pattern", "kind").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= min_seeds)
     )
     seeded = read_table(spark, write_table(seeded.select("pattern", F.col("kind").alias("as")), f"{run}/patterns"))
-    bitmap = _pattern_bitmap(seeded)
+    bitmap = key_bitmap(seeded, "pattern")
     totals = texts.select("text").mapInArrow(lambda batches: _count_contexts(bitmap, batches), "pattern bigint, n bigint")
     totals = totals.groupBy("pattern").agg(F.sum("n").alias("total"))
     graph = edges.join(seeded.join(totals, "pattern"), "pattern")

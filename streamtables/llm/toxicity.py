@@ -277,6 +277,17 @@ def score_toxicity(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return texts.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(scored, "doc_id bigint, score double")
 
 
+def drop_toxic(docs: DataFrame, lexicon: Lexicon, *, threshold: float = 0.5) -> DataFrame:
+    """Rows of ``docs``, with all columns, whose text scores below ``threshold``."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [lexicon.score(text) for text in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array([score < threshold for score in scores], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of the ids that no label is learned from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
