@@ -34,14 +34,19 @@ def key_bitmap(keys: DataFrame, column: str) -> np.ndarray:
     return flags.ravel()
 
 
-def rows_of_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """Rows whose ``column`` is among the distinct ``keys`` of the same name."""
-    flags = np.packbits(key_bitmap(keys, column))
+def flagged_rows(rows: DataFrame, flags: np.ndarray, column: str, flagged: bool = True) -> DataFrame:
+    """Rows whose bigint ``column`` may be among the keys that made ``flags``, or those where it cannot be."""
+    packed = np.packbits(flags)
 
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(flags).view(bool)
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.unpackbits(packed).view(bool)
         for batch in batches:
             values = batch.column(batch.schema.get_field_index(column))
-            yield batch.filter(pa.array(known[bitmap_places(values.fill_null(0).to_numpy())]))
+            yield batch.filter(pa.array(known[bitmap_places(values.fill_null(0).to_numpy())] == flagged))
+
+    return rows.mapInArrow(chosen, rows.schema)
 
-    return rows.mapInArrow(possible, rows.schema).join(keys, column, "left_semi")
+
+def rows_of_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is among the distinct ``keys`` of the same name."""
+    return flagged_rows(rows, key_bitmap(keys, column), column).join(keys, column, "left_semi")

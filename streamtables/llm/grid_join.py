@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from streamtables.llm.components import connected_components
 from streamtables.operators.running import running_aggregates
-from streamtables.session import new_run_dir
+from streamtables.llm.workspace import new_run_dir
 from streamtables.sinks.tables import read_table, write_table
 
 AXES = 4

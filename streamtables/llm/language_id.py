@@ -9,7 +9,7 @@ two parts of the host name), which is smoothed towards the whole corpus's. All
 factors are combined by Bayes' rule.
 
 Only the trigram table is fitted on a bounded sample of labelled texts
-(``max_texts`` per language); everything else covers all pages. Host counts are
+(about ``max_texts`` per language); everything else covers all pages. Host counts are
 sums combined before the shuffle, so one host may hold most pages.
 
 Defined results: a page without visible text is judged by the other evidence
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtables.llm.textarrays import lower_ascii, text_blocks, text_bytes
-from streamtables.session import new_run_dir
+from streamtables.llm.workspace import new_run_dir
 from streamtables.sinks.tables import read_table, write_table
 
 TRIGRAM_BITS = 16
@@ -51,10 +51,13 @@ def _trigrams(data: np.ndarray) -> np.ndarray:
 
 
 def fit_trigrams(texts: DataFrame, *, max_texts: int = 500) -> tuple[list[str], np.ndarray]:
-    """Languages and the log probability of every trigram in each, from ``texts`` (text, lang)."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
+    """Languages and the log probability of every trigram in each, from ``texts`` (text, lang).
+
+    About ``max_texts`` of each language are read, chosen by a hash of the text."""
     known = texts.where("text is not null and lang is not null").select(F.col("lang").cast("string"), "text")
-    sample = known.withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= max_texts).select("lang", "text")
+    share = known.groupBy("lang").agg((max_texts / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(1 << 20)
+    sample = known.join(F.broadcast(share), "lang").where(place < F.col("share")).select("lang", "text")
 
     def count(table: pa.Table) -> pa.Table:
         data, _ = text_bytes(table["text"].combine_chunks())

@@ -33,7 +33,7 @@ from streamtables.llm.textarrays import (
     window_hashes,
     word_spans,
 )
-from streamtables.session import new_run_dir
+from streamtables.llm.workspace import new_run_dir
 from streamtables.sinks.tables import read_table, write_table
 
 MAX_DOCUMENTS = 20

@@ -21,6 +21,7 @@ repeat an id are taken or left together; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import chain
 
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtables.operators.running import running_aggregates
-from streamtables.session import new_run_dir
+from streamtables.llm.workspace import new_run_dir
 from streamtables.sinks.tables import read_table, write_table
 
 CHUNK_DOCUMENTS = 2_000
@@ -50,7 +51,7 @@ def _weight(level: str, weights: Mapping[str, Mapping[str, float]]) -> Column:
 
 
 def leaf_budgets(
-    leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], budget: Column
+    leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], budget: float
 ) -> DataFrame:
     """Give each leaf (``levels``, ``capacity``) its share of ``budget`` as column ``budget``.
 
@@ -58,12 +59,12 @@ def leaf_budgets(
     fair part of what is left, it gets its capacity; the rest split the
     remainder by weight.
     """
-    parents = leaves.groupBy().agg(budget.alias("parent_budget"))
+    parents = None
     for depth, level in enumerate(levels):
         above = list(levels[:depth])
         nodes = leaves.groupBy(*above, level).agg(F.sum("capacity").alias("capacity"))
         nodes = nodes.withColumn("weight", _weight(level, weights))
-        nodes = nodes.join(parents, above) if above else nodes.crossJoin(F.broadcast(parents))
+        nodes = nodes.withColumn("parent_budget", F.lit(float(budget))) if parents is None else nodes.join(parents, above)
         siblings = Window.partitionBy(*above, "parent_budget")
         before = siblings.orderBy(F.col("capacity") / F.col("weight"), level).rowsBetween(Window.unboundedPreceding, -1)
         left = F.col("parent_budget") - F.coalesce(F.sum("capacity").over(before), F.lit(0))
@@ -104,7 +105,7 @@ def mix_sources(
 
     leaves = narrow.groupBy(*names).agg(F.sum("_tokens").alias("held"), F.count("*").alias("documents"))
     leaves = leaves.withColumn("capacity", F.col("held") * max_epochs)
-    total = F.floor(F.sum("held") * F.lit(float(budget_share))).cast("double")
+    total = math.floor((leaves.agg(F.sum("held")).first()[0] or 0) * budget_share)
     full = F.col("budget") >= F.col("capacity")
     shares = leaf_budgets(leaves, names, weights, total).select(
         *names,

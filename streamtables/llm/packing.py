@@ -31,12 +31,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streamtables.llm.textarrays import text_blocks
-from streamtables.session import new_run_dir
+from streamtables.llm.workspace import new_run_dir
 from streamtables.sinks.tables import read_table, write_table
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 50_000
 _CACHED_WORDS = 400_000
+_BLOCK_BYTES = 4 << 20  # words recur more in larger blocks
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _PLACES = f"{_PIECES}, sequence_id bigint, offset bigint"
 
@@ -119,7 +120,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, *, size: int = SEQUENCE_T
             _tokenizers[vocabulary] = WordTokenizer(vocabulary)
         tokenizer = _tokenizers[vocabulary]
         for batch in batches:
-            for block in text_blocks(batch):
+            for block in text_blocks(batch, limit=_BLOCK_BYTES):
                 ids, counts = tokenizer.ids(block.column("text"))
                 ids = ids.astype("<u4")
                 rows: list[tuple[int, int, int, int, int]] = []

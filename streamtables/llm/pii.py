@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from streamtables.llm.bitmaps import bitmap_places, key_bitmap
 from streamtables.llm.textarrays import lower_ascii, span_hashes, text_blocks, text_bytes, window_hashes, word_spans
-from streamtables.session import new_run_dir
+from streamtables.llm.workspace import new_run_dir
 from streamtables.sinks.tables import read_table, write_table
 
 KINDS = ("email", "ip", "card", "phone")

@@ -32,17 +32,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtables.llm.bitmaps import flagged_rows, key_bitmap
 from streamtables.llm.textarrays import mix, text_blocks, text_bytes
-from streamtables.session import new_run_dir
+from streamtables.llm.workspace import new_run_dir
 from streamtables.sinks.tables import read_table, write_table
 
 REPEAT_BYTES = 200
 ANCHOR_STRETCHES = 4_096
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 256 << 10
 _GRAM = 32
 _PLACE_BITS = 22
 _LONGEST = 512
 _LANE = 256
+_STARTS = "array<struct<first:int,last:int>>"
 
 
 def _rolling(data: np.ndarray, width: int, base: int = 0x9E3779B97F4A7C15) -> np.ndarray:
@@ -117,10 +119,11 @@ def suffix_order(symbols: np.ndarray, closing: np.ndarray) -> np.ndarray:
     padded = np.concatenate([symbols.astype(np.int64), np.zeros(7, dtype=np.int64)])
     for k in range(7):
         key = (key << 9) | np.where(reach >= k, padded[k : k + count], 0)
-    order = np.argsort(key, kind="stable")
-    rank = np.empty(count, dtype=np.int64)
-    new = np.concatenate([[True], key[order][1:] != key[order][:-1]])
-    head = np.maximum.accumulate(np.where(new, np.arange(count), 0))
+    order = np.argsort(key).astype(np.int32)
+    rank = np.empty(count, dtype=np.int32)
+    key = key[order]
+    new = np.concatenate([[True], key[1:] != key[:-1]])
+    head = np.maximum.accumulate(np.where(new, np.arange(count, dtype=np.int32), 0))
     rank[order] = head
     size = np.diff(np.append(np.flatnonzero(new), count))
     unsorted = order[np.repeat(size, size) > 1]
@@ -130,12 +133,12 @@ def suffix_order(symbols: np.ndarray, closing: np.ndarray) -> np.ndarray:
         inside = ahead <= closing[unsorted]
         second = np.where(inside, rank[np.minimum(ahead, count - 1)], closing[unsorted])
         pair = rank[unsorted] * np.int64(count) + second
-        arranged = np.argsort(pair, kind="stable")
+        arranged = np.argsort(pair)
         unsorted, pair = unsorted[arranged], pair[arranged]
         group = rank[unsorted]
         starts = np.concatenate([[True], group[1:] != group[:-1]])
         new = np.concatenate([[True], pair[1:] != pair[:-1]])
-        at = np.arange(len(unsorted))
+        at = np.arange(len(unsorted), dtype=np.int32)
         base = np.maximum.accumulate(np.where(starts, at, 0))
         head = np.maximum.accumulate(np.where(new, at, 0))
         rank[unsorted] = group + head - base
@@ -153,10 +156,10 @@ def common_prefixes(symbols: np.ndarray, rank: np.ndarray, longest: int) -> np.n
     make one comparison each at a time.
     """
     count = len(symbols)
-    order = np.empty(count, dtype=np.int64)
-    order[rank] = np.arange(count)
+    order = np.empty(count, dtype=np.int32)
+    order[rank] = np.arange(count, dtype=np.int32)
     before = np.where(rank > 0, order[rank - 1], -1)
-    shared = np.zeros(count, dtype=np.int64)
+    shared = np.zeros(count, dtype=np.int32)
     at = np.arange(0, count, _LANE)
     stop = np.minimum(at + _LANE, count)
     length = np.zeros(len(at), dtype=np.int64)
@@ -186,7 +189,7 @@ def repeated_starts(stretches: list[bytes], copies: np.ndarray, length: int) ->
     symbols[ends - 1] = 0
     closing = np.repeat(ends - 1, sizes)
     rank = suffix_order(symbols, closing)
-    by_rank = np.zeros(len(symbols) + 1, dtype=np.int64)
+    by_rank = np.zeros(len(symbols) + 1, dtype=np.int32)
     by_rank[rank] = common_prefixes(symbols, rank, length)
     repeated = (by_rank[rank] >= length) | (by_rank[rank + 1] >= length) | np.repeat(copies > 1, sizes)
     starts = np.arange(len(symbols)) + length <= closing
@@ -391,6 +394,7 @@ def remove_repeats(
     merged = _merge_shards(found.where("anchor is not null").select("anchor", "slot", "prints", "row_ids", "starts"))
     starts = found.where("row_id is not null").select("row_id", "first", "last").union(merged)
     starts = starts.groupBy("row_id").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
+    starts = read_table(spark, write_table(starts, f"{run}/starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -413,7 +417,11 @@ def remove_repeats(
                 ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"],
             )
 
-    return texts.join(starts, "row_id", "left").mapInArrow(
+    # only texts that may lose something travel to their starts
+    flags = key_bitmap(starts, "row_id")
+    touched = flagged_rows(texts, flags, "row_id").join(starts, "row_id", "left")
+    whole = flagged_rows(texts, flags, "row_id", flagged=False).withColumn("starts", F.lit(None).cast(_STARTS))
+    return touched.unionByName(whole).mapInArrow(
         cut, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
     )
 

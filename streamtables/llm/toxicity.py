@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.session import new_run_dir
+from streamtables.llm.workspace import new_run_dir
 from streamtables.llm.textarrays import mix, span_hashes, text_blocks, text_bytes, window_hashes, word_spans
 from streamtables.sinks.tables import read_table, write_table
 

@@ -13,7 +13,7 @@ def test_shortages_go_to_siblings_before_ancestors(spark):
         "domain string, source string, capacity bigint",
     )
     weights = {"domain": {"web": 2.0}, "source": {"a": 3.0}}
-    budgets = {r["source"]: r["budget"] for r in leaf_budgets(leaves, ["domain", "source"], weights, F.lit(400.0)).collect()}
+    budgets = {r["source"]: r["budget"] for r in leaf_budgets(leaves, ["domain", "source"], weights, 400).collect()}
     # books can use 50 of its 100, so web and code split 350 two to one; a's shortage stays with b
     assert {k: round(v, 6) for k, v in budgets.items()} == {"a": 10.0, "b": 223.333333, "c": 30.0, "d": 20.0, "e": 116.666667}
 
