@@ -15,7 +15,7 @@ from streamtables.functions.json import (
     string_field,
     with_parsed,
 )
-from streamtables.functions.keywords import matches_any, normalize_term, terms_pattern, word_runs
+from streamtables.functions.keywords import anchor, anchors, matches_term, normalize_term
 from streamtables.functions.text import lowercase, unicode_words, words
 from streamtables.functions.time import epoch_millis, format_epoch_millis, instant_millis, millis_text
 from streamtables.functions.wire import bytes_long, bytes_text, long_bytes, text_bytes
@@ -47,8 +47,8 @@ __all__ = [
     "wrap",
     "payload",
     "normalize_term",
-    "terms_pattern",
-    "matches_any",
-    "word_runs",
+    "anchor",
+    "anchors",
+    "matches_term",
     "xml_element_names",
 ]

@@ -9,8 +9,6 @@ lower-cased.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from streamtables.functions.text import lowercase
 # Characters that may not touch a matched term.
 WORD_CHAR_CLASS = r"[\p{L}\p{Nd}_]"
 WORD_RUN_PATTERN = WORD_CHAR_CLASS + "+"
+SYMBOL_PATTERN = r"[^\p{L}\p{Nd}_\s]"
 _NOT_BEFORE = r"(?<!" + WORD_CHAR_CLASS + r")"
 _NOT_AFTER = r"(?!" + WORD_CHAR_CLASS + r")"
 
@@ -29,23 +28,6 @@ def normalize_term(term: Column) -> Column:
     return F.when(trimmed != "", lowercase(trimmed))
 
 
-def _quote(literal: str) -> str:
-    return r"\Q" + literal.replace(r"\E", r"\E\\E\Q") + r"\E"
-
-
-def terms_pattern(terms: Iterable[str]) -> str:
-    """One Java regex that finds any of ``terms`` (already normalised) with
-    the boundary rule. Longer terms come first only for readability; the
-    regex engine backtracks over every alternative at each position."""
-    unique = sorted(set(terms), key=lambda t: (-len(t), t))
-    return _NOT_BEFORE + "(?:" + "|".join(_quote(t) for t in unique) + ")" + _NOT_AFTER
-
-
-def matches_any(text: Column, pattern: str) -> Column:
-    """True when the text mentions a term of the compiled ``pattern``."""
-    return F.coalesce(lowercase(text).rlike(pattern), F.lit(False))
-
-
 def term_pattern_column(term: Column) -> Column:
     """The boundary regex of one term, built per row (for candidate checks)."""
     quoted = F.concat(F.lit(r"\Q"), F.replace(term, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
@@ -57,15 +39,16 @@ def matches_term(text: Column, term: Column) -> Column:
     return F.coalesce(F.regexp_like(lowercase(text), term_pattern_column(term)), F.lit(False))
 
 
-def word_runs(text: Column) -> Column:
-    """Distinct maximal runs of letters, digits and underscore in the
-    lower-cased text."""
-    return F.array_distinct(F.regexp_extract_all(lowercase(text), F.lit(WORD_RUN_PATTERN), 0))
+def anchors(text: Column) -> Column:
+    """Distinct places that a term can be recognised by in the lower-cased text:
+    its longest runs of letters, digits and underscore, and its single symbols."""
+    return F.array_distinct(F.regexp_extract_all(lowercase(text), F.lit(WORD_RUN_PATTERN + "|" + SYMBOL_PATTERN), 0))
 
 
 def anchor(term: Column) -> Column:
-    """The first run of letters, digits and underscore of a normalised term.
-    Any boundary-respecting occurrence of the term makes this run a whole word
-    run of the text, so it is an exact join key for candidate texts. Empty
-    when the term has no such character."""
-    return F.regexp_extract(term, WORD_RUN_PATTERN, 0)
+    """The first run of letters, digits and underscore of a normalised term, or
+    the first symbol of a term without any. Wherever the term occurs by the
+    boundary rule, this is one of the text's ``anchors``, so it is an exact join
+    key for candidate texts."""
+    run = F.regexp_extract(term, WORD_RUN_PATTERN, 0)
+    return F.when(run != "", run).otherwise(F.regexp_extract(term, SYMBOL_PATTERN, 0))

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtables.plans import bank_balance, connector, favourite_color, records, staff, tweets, word_count
+from streamtables.plans import bank_balance, connector, favourite_color, mentions, records, staff, tweets, word_count
 from streamtables.streaming import bank_balance as bank_balance_stream
 from streamtables.streaming import favourite_color as favourite_color_stream
 from streamtables.streaming import tweets as tweet_streams
@@ -55,6 +55,9 @@ JOBS: dict[str, Job] = {
     "connector_deletes": connector.connector_deletes_job,
     "connector_ingest": connector.connector_ingest_job,
     "xml_element_names": staff.xml_element_names_job,
+    "staff_records": staff.staff_records_job,
+    "account_statements": bank_balance.account_statements_job,
+    "keyword_mentions": mentions.keyword_mentions_job,
     "word_count_stream": word_count_stream.word_count_stream_job,
     "bank_balance_stream": bank_balance_stream.bank_balance_stream_job,
     "materialized_state": bank_balance_stream.materialized_state_job,

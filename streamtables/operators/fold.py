@@ -4,8 +4,9 @@
 ``order``, starting from ``initial()``, and returns one row per key with the
 final state. Rows reach Python in Arrow batches: the data is hashed by key,
 sorted within each task by key and order (Spark's external sort, which
-spills), and a ``mapInPandas`` function walks the sorted runs, so a task
-never holds more than one batch plus one state per key.
+spills), and a ``mapInArrow`` function walks the sorted runs, so a task
+never holds more than one batch plus one state per key. Values reach the
+functions as exact Python values, nulls as ``None``.
 
 A key that holds a large share of the log would still be folded by a single
 task. When the caller also gives ``merge(earlier, later)`` (the fold of two
@@ -16,39 +17,44 @@ chunk states of a key are merged in chunk order.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import namedtuple
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from streamtables.session import ship_package
 
 State = tuple
 
 
-def _fold_sorted_runs(
-    group_cols: list[str], value_cols: list[str], initial: Callable[[], State], step: Callable[[State, Any], State], state_names: list[str]
-):
-    def run(batches):
-        current = None
-        state: State = ()
+def _fold_sorted_runs(width: int, initial: Callable[[], State], step: Callable[[State, Any], State], schema: pa.Schema):
+    """Folds runs of rows with equal values in their first ``width`` columns."""
+
+    def result(done: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in done], schema=schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, group, state = None, (), ()
         done: list[tuple] = []
         for batch in batches:
-            for row in batch[group_cols + value_cols].itertuples(index=False, name="Row"):
-                group = tuple(row[: len(group_cols)])
-                if group != current:
+            make = namedtuple("Row", batch.schema.names, rename=True)._make
+            for row in map(make, zip(*(column.to_pylist() for column in batch.columns))):
+                same = tuple("NaN" if value != value else value for value in row[:width])
+                if same != current:
                     if current is not None:
-                        done.append((*current, *state))
-                    current, state = group, initial()
+                        done.append((*group, *state))
+                    current, group, state = same, row[:width], initial()
                 state = step(state, row)
             if len(done) >= 4096:
-                yield pd.DataFrame(done, columns=group_cols + state_names)
+                yield result(done)
                 done = []
         if current is not None:
-            done.append((*current, *state))
-        yield pd.DataFrame(done, columns=group_cols + state_names)
+            done.append((*group, *state))
+        yield result(done)
 
     return run
 
@@ -77,24 +83,25 @@ def fold_by_key(
     chunk_names = [f"_chunk{i}" for i in range(len(chunk or []))] if merge else []
     data = df.select(*keys, *[c.alias(n) for c, n in zip(chunk or [], chunk_names)], *order, *rest)
     group_cols = keys + chunk_names
-    value_cols = order + rest
     key_fields = [data.schema[c] for c in group_cols]
     partial_schema = T.StructType([*key_fields, *state_schema.fields])
     partial = (
         data.repartition(*group_cols)
         .sortWithinPartitions(*group_cols, *order)
-        .mapInPandas(_fold_sorted_runs(group_cols, value_cols, initial, step, state_names), partial_schema)
+        .mapInArrow(_fold_sorted_runs(len(group_cols), initial, step, to_arrow_schema(partial_schema)), partial_schema)
     )
     if not chunk_names:
         return partial
     out_schema = T.StructType([*[data.schema[c] for c in keys], *state_schema.fields])
 
-    def merge_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-        ordered = pdf.sort_values(chunk_names)
+    result_schema = to_arrow_schema(out_schema)
+
+    def merge_chunks(table: pa.Table) -> pa.Table:
         state = None
-        for row in ordered[state_names].itertuples(index=False, name=None):
-            state = tuple(row) if state is None else merge(state, tuple(row))
-        head = ordered.iloc[0]
-        return pd.DataFrame([(*[head[k] for k in keys], *state)], columns=keys + state_names)
+        for row in table.sort_by([(name, "ascending") for name in chunk_names]).select(state_names).to_pylist():
+            later = tuple(row.values())
+            state = later if state is None else merge(state, later)
+        head = table.select(keys).slice(0, 1).to_pylist()[0]
+        return pa.Table.from_pylist([head | dict(zip(state_names, state))], schema=result_schema)
 
-    return partial.groupBy(*keys).applyInPandas(merge_chunks, out_schema)
+    return partial.groupBy(*keys).applyInArrow(merge_chunks, out_schema)

@@ -14,7 +14,7 @@ are skipped. Transactions sent twice (new offset) count twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -213,6 +213,26 @@ def bank_balance_changelog_job(spark: SparkSession, tables_dir: str) -> DataFram
     return read_table(spark, f"{run}/changelog")
 
 
+def account_statements(decoded: DataFrame) -> DataFrame:
+    """Daily statements: per account and UTC day of the transactions' own time,
+    their ``count`` and ``amount`` and the balance before and after. Days without
+    transactions have no row. Only one row per account and day is ever ordered."""
+    day = F.date_from_unix_date(F.floor(F.col("time_ms") / 86_400_000).cast("int"))
+    days = decoded.where(F.col("valid")).groupBy("key", day.alias("day"))
+    days = days.agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("amount"))
+    earlier = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.coalesce(F.sum("amount").over(earlier), F.lit(0))
+    return days.withColumn("opening", opening).withColumn("closing", F.col("opening") + F.col("amount"))
+
+
+def account_statements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the daily statements and the reject table."""
+    run = new_run_dir(spark, "account_statements")
+    decoded = stage_decoded(spark, tables_dir, run)
+    write_table(transaction_rejects(decoded), f"{run}/rejects")
+    return read_table(spark, write_table(account_statements(decoded), f"{run}/statements"))
+
+
 def decode_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed transactions, one row per record: key, partition, offset, name, amount, time and whether the balance counts it."""
     return decoded_view(typed_transactions(read_transactions(spark, tables_dir)))

@@ -7,7 +7,7 @@ payload's fields by name; wrapping builds the envelope from typed columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,11 +97,16 @@ def unwrap_deletes(records: DataFrame) -> DataFrame:
     )
 
 
+def created_at(text: Column) -> Column:
+    """The instant of a feed's date text such as ``Sun Mar 01 00:12:30 +0000 2026``
+    (the weekday is not read); null when it is not of that form."""
+    return F.try_to_timestamp(text.substr(F.lit(5), F.length(text)), F.lit(CREATED_AT_PATTERN))
+
+
 def status_payload(fields: DataFrame) -> DataFrame:
     """The connector's status payload built from a raw status."""
     v = F.col("_v")
-    created_text = F.try_variant_get(v, "$.created_at", "string")
-    created = F.try_to_timestamp(F.substring(created_text, 5, 100), F.lit(CREATED_AT_PATTERN))
+    created = created_at(F.try_variant_get(v, "$.created_at", "string"))
     created_ms = F.coalesce(F.unix_millis(created), F.try_variant_get(v, "$.timestamp_ms", "bigint"))
     hashtags = F.transform(
         F.try_variant_get(v, "$.entities.hashtags", "array<variant>"),

@@ -23,6 +23,7 @@ from streamtables.functions.text import lowercase
 from streamtables.operators.aggregates import count_current_values, last_by_key
 from streamtables.operators.transforms import delimited_field
 from streamtables.operators.running import running_aggregates
+from streamtables.schemas import RECORD_COLUMNS
 from streamtables.session import new_run_dir
 from streamtables.sinks.tables import read_table, write_table
 from streamtables.sinks.topics import key_partition, read_topic
@@ -38,8 +39,8 @@ VOTE_ORDER = ["timestamp", "partition", "offset"]
 # Votes per chunk of a running scan over a user's votes: one hour of log time.
 CHUNK_MILLIS = 3_600_000
 
-# Target offsets of the intermediate topic: source partition above bit 40.
-_SOURCE_PARTITION_SHIFT = 1 << 40
+# Offsets of the intermediate topic below the number of the batch.
+_BATCH_SHIFT = 1 << 32
 
 STAGED_VOTE_COLUMNS = "source_partition int, source_offset bigint"
 
@@ -125,19 +126,31 @@ def color_deltas(votes: DataFrame, chunk_millis: int = CHUNK_MILLIS) -> DataFram
     )
 
 
-def staged_votes(votes: DataFrame, partitions: int, topic: str) -> DataFrame:
+def staged_votes(votes: DataFrame, partitions: int, topic: str, batch_id: int = 0) -> DataFrame:
     """Valid votes re-keyed by user for the intermediate topic: key = user,
-    value = colour, partition from the user alone, and the source position."""
-    return votes.select(
+    value = colour, partition from the user alone, and the source position.
+
+    Offsets number a target partition's votes of the batch in their order
+    ``(timestamp, partition, offset)``, with the batch in the high bits, so a
+    reader of the topic sees every user's votes of a batch in that order."""
+    keyed = votes.select(
         F.col("user").alias("key"),
         F.col("color").alias("value"),
         F.lit(topic).alias("topic"),
         key_partition("user", partitions).alias("partition"),
-        (F.col("partition").cast("long") * F.lit(_SOURCE_PARTITION_SHIFT) + F.col("offset")).alias("offset"),
         "timestamp",
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
     )
+    numbered = running_aggregates(
+        keyed,
+        keys=["partition"],
+        order=["timestamp", "source_partition", "source_offset"],
+        chunk=_vote_chunk(CHUNK_MILLIS),
+        aggregates=[("_number", "count", F.lit(1))],
+    )
+    offset = F.lit(int(batch_id) * _BATCH_SHIFT) + F.col("_number") - 1
+    return numbered.withColumn("offset", offset).select(*RECORD_COLUMNS, "source_partition", "source_offset")
 
 
 def votes_from_stage(staged: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ top-level ``delete`` object.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.functions.json import (
@@ -19,14 +19,7 @@ from streamtables.functions.json import (
     string_field,
     with_parsed,
 )
-from streamtables.functions.keywords import (
-    anchor,
-    matches_any,
-    matches_term,
-    normalize_term,
-    terms_pattern,
-    word_runs,
-)
+from streamtables.functions.keywords import anchor, anchors, matches_term, normalize_term
 from streamtables.session import new_run_dir
 from streamtables.sinks.documents import read_documents, upsert_batch
 from streamtables.sinks.tables import read_table, write_table
@@ -39,10 +32,6 @@ TERMS_TABLE = "track_terms"
 # Default follower threshold of the popular-tweets filter (strictly above).
 FOLLOWER_THRESHOLD = 1000
 
-# Largest term list compiled into one regex (alternation costs grow with the
-# number of terms at every text position); a longer list is matched by a join
-# of word runs against term anchors instead.
-MAX_INLINE_TERMS = 256
 
 def status_fields(records: DataFrame) -> DataFrame:
     """Records with ``_v`` (parsed value), ``id``, ``followers``,
@@ -58,6 +47,11 @@ def status_fields(records: DataFrame) -> DataFrame:
     )
 
 
+def deleted_ids(parsed: str = "_v") -> Column:
+    """The status id that a delete notice names, if it is a string."""
+    return string_field(F.col(parsed), "$.delete.status.id_str")
+
+
 def popular_tweets(records: DataFrame, threshold: int = FOLLOWER_THRESHOLD) -> DataFrame:
     """Records whose author has more than ``threshold`` followers."""
     fields = status_fields(records)
@@ -76,43 +70,19 @@ def active_terms(terms: DataFrame) -> DataFrame:
     )
 
 
-def _inline_terms(terms: DataFrame, limit: int) -> list[str] | None:
-    """The term list when it has at most ``limit`` entries, else None. At
-    most ``limit + 1`` rows ever reach the driver."""
-    rows = terms.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [r["term"] for r in rows]
-
-
-def keyword_matches(fields: DataFrame, terms: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS) -> DataFrame:
+def keyword_matches(fields: DataFrame, terms: DataFrame) -> DataFrame:
     """Rows of ``fields`` (from ``status_fields``) whose text mentions a term.
 
-    A short term list becomes one regex evaluated where the records are, with
-    no shuffle. A long list is matched exactly without a cross join: each
-    text's distinct word runs are joined to the terms' first word runs
-    (Spark picks broadcast or sort-merge by the measured size of the term
-    side), every candidate pair is checked with the term's own regex, and
-    matching records are kept once. Terms without any word character are few
-    and always compiled inline.
+    Any number of terms is matched in one way, without a cross join: the
+    distinct words and symbols of each text are joined to the terms' first word
+    (or first symbol), and every candidate is checked with the term's own
+    pattern. Spark broadcasts the terms where their measured size allows it.
     """
-    normal = active_terms(terms)
-    inline = _inline_terms(normal, max_inline_terms)
+    anchored = active_terms(terms).select("term", anchor(F.col("term")).alias("_anchor"))
     with_text = fields.where(F.col("is_object") & F.col("text").isNotNull())
-    if inline is not None:
-        if not inline:
-            return with_text.limit(0)
-        return with_text.where(matches_any(F.col("text"), terms_pattern(inline)))
-    anchored = normal.select("term", anchor(F.col("term")).alias("_anchor"))
-    bare = _inline_terms(anchored.where(F.col("_anchor") == "").select("term"), max_inline_terms) or []
-    runs = with_text.select("topic", "partition", "offset", "text", F.explode(word_runs(F.col("text"))).alias("_anchor"))
-    candidates = runs.join(anchored.where(F.col("_anchor") != ""), "_anchor")
-    hits = candidates.where(matches_term(F.col("text"), F.col("term"))).select("topic", "partition", "offset").distinct()
-    by_anchor = with_text.join(hits, ["topic", "partition", "offset"], "left_semi")
-    if not bare:
-        return by_anchor
-    by_bare = with_text.where(matches_any(F.col("text"), terms_pattern(bare)))
-    return by_anchor.unionByName(by_bare).dropDuplicates(["topic", "partition", "offset"])
+    places = with_text.select("topic", "partition", "offset", "text", F.explode(anchors(F.col("text"))).alias("_anchor"))
+    hits = places.join(anchored, "_anchor").where(matches_term(F.col("text"), F.col("term")))
+    return with_text.join(hits.select("topic", "partition", "offset").distinct(), ["topic", "partition", "offset"], "left_semi")
 
 
 def _record_view(df: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Writers of job tables, topic folders and document tables."""
 
-from streamtables.sinks.documents import compact, latest_per_id, read_documents, upsert_batch
-from streamtables.sinks.tables import committed, read_table, write_once, write_table
+from streamtables.sinks.batches import read_batches, write_batch
+from streamtables.sinks.documents import compact, delete_documents, latest_per_id, read_documents, upsert_batch
+from streamtables.sinks.tables import read_table, write_table
 from streamtables.sinks.topics import delivery_report, publish_by_key, publish_records, read_topic
 
 __all__ = [
     "write_table",
     "read_table",
-    "write_once",
-    "committed",
+    "write_batch",
+    "read_batches",
     "publish_records",
     "publish_by_key",
     "delivery_report",
@@ -17,4 +18,5 @@ __all__ = [
     "read_documents",
     "latest_per_id",
     "compact",
+    "delete_documents",
 ]

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
 def write_table(
@@ -31,32 +30,3 @@ def write_table(
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table written by ``write_table``."""
     return spark.read.parquet(path)
-
-
-def committed(spark: SparkSession, folder: str) -> bool:
-    """True when a write to ``folder`` has committed (its success marker is
-    there)."""
-    try:
-        spark.read.format("text").load(f"{folder}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
-
-
-def write_once(df: DataFrame, folder: str) -> bool:
-    """Write ``df`` to ``folder`` unless an earlier attempt already committed
-    it; returns whether it wrote.
-
-    This makes a replayed micro-batch idempotent without deleting anything: a
-    replay recomputes the same rows from the same input and state, so a
-    committed folder is kept as it is; an attempt that failed before its
-    commit left only hidden temporary files, which readers skip, and the new
-    attempt appends the complete output beside them. A skipped replay still
-    runs its plan into Spark's ``noop`` sink, so stateful operators upstream
-    commit their state for the batch as they did the first time.
-    """
-    if committed(df.sparkSession, folder):
-        df.write.format("noop").mode("append").save()
-        return False
-    df.write.mode("append").parquet(folder)
-    return True

@@ -9,17 +9,13 @@ from streamtables.sources.records import (
     read_topic_table,
     scan_records,
     seek_partition,
-    spread,
-    stream_records,
     take_from_offset,
 )
 
 __all__ = [
     "read_records",
     "read_topic_table",
-    "stream_records",
     "distinct_records",
-    "spread",
     "scan_records",
     "seek_partition",
     "take_from_offset",

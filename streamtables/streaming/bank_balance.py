@@ -8,10 +8,10 @@ transaction applied: an account's records arrive in that order, so a record
 at or before it is a copy or a replay and is skipped, which keeps every
 transaction counted once without remembering every record id.
 
-The changelog sink writes one folder per micro-batch, once. If the job fails
-after writing a batch and before recording it, the restart recomputes the
-same batch from the same state version, finds that batch's folder committed
-and keeps it, so no changelog record is lost or written twice.
+The changelog sink commits each micro-batch once. If the job fails while it
+writes a batch, or after that and before recording it, the restart recomputes
+the same batch from the same state version and either finds it committed or
+commits it now, so no changelog record is lost or written twice.
 """
 
 from __future__ import annotations
@@ -25,9 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from streamtables.plans.bank_balance import balance_time, balance_value, decode_transactions, transaction_rejects
+from streamtables.plans.bank_balance import (
+    BALANCE_INPUT,
+    balance_time,
+    balance_value,
+    decode_transactions,
+    transaction_rejects,
+    typed_transactions,
+)
 from streamtables.session import ensure_rocksdb_state, new_run_dir
-from streamtables.streaming.runner import batch_folder_sink, last_per_key, read_batches, run_available, stream_topic
+from streamtables.sinks.batches import commits, read_batches, write_batch
+from streamtables.streaming.runner import Run, batch_sink, last_per_key, run_streams, stream_topic
 
 STATE_NAME = "aggregated-balance"
 
@@ -41,6 +49,8 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
+HISTORY_SCHEMA = T.StructType([T.StructField("key", T.StringType()), *STATE_SCHEMA.fields])
+
 STEP_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -193,27 +203,34 @@ def bank_balance_stream(
     state_name: str = STATE_NAME,
     after_sink_write: Callable[[int], None] | None = None,
     initial_balances: DataFrame | None = None,
+    run: Run | None = None,
 ) -> DataFrame:
-    """Run (or resume) the balance job: one changelog record per counted
-    transaction in ``<work>/changelog``, rejects in ``<work>/rejects``, state
-    in ``<work>/checkpoints/<name>``. Returns the changelog.
+    """Run (or resume) the balance job under ``name``: one changelog record per
+    counted transaction in ``<work>/<name>/changelog``, rejects in
+    ``<work>/<name>/rejects``, state in ``<work>/checkpoints/<name>``. Returns
+    the changelog.
 
     ``initial_balances`` lets a stream continue after a batch backfill: the
     history is balanced by ``balances_with_position`` in the JVM, and the
     stream, reading only files that arrive later, starts every account from
     it. A record at or before an account's starting position is skipped."""
     ensure_rocksdb_state(spark)
+    out, checkpoint = f"{work}/{name}", f"{work}/checkpoints/{name}"
     records = stream_topic(spark, source, table, max_files_per_trigger)
     steps = balance_steps(records, state_name, initial_balances)
-    sink = batch_folder_sink(f"{work}/changelog", transform=changelog_rows, after_write=after_sink_write)
-    run_available(steps.writeStream.outputMode("append").foreachBatch(sink), f"{work}/checkpoints/{name}", spark)
+    sink = batch_sink(f"{out}/changelog", transform=changelog_rows, after_write=after_sink_write)
     rejects = transaction_rejects(decode_transactions(stream_topic(spark, source, table, max_files_per_trigger)))
-    run_available(
-        rejects.writeStream.format("parquet").option("path", f"{work}/rejects"),
-        f"{work}/checkpoints/{name}-rejects",
+    run_streams(
         spark,
+        {
+            checkpoint: steps.writeStream.outputMode("append").foreachBatch(sink),
+            f"{checkpoint}-rejects": rejects.dropDuplicates(["partition", "offset"])
+            .writeStream.format("parquet")
+            .option("path", f"{out}/rejects"),
+        },
+        run,
     )
-    return read_batches(spark, f"{work}/changelog", CHANGELOG_SCHEMA)
+    return read_batches(spark, f"{out}/changelog", CHANGELOG_SCHEMA)
 
 
 def latest_balances(changelog: DataFrame) -> DataFrame:
@@ -221,6 +238,34 @@ def latest_balances(changelog: DataFrame) -> DataFrame:
     return last_per_key(changelog, ["key"], ["count"], ["count", "amount", "time"])
 
 
+def backfilled_balances(
+    spark: SparkSession,
+    history: DataFrame,
+    source: str,
+    work: str,
+    max_files_per_trigger: int | None = None,
+    name: str = "bank_balance",
+    run: Run | None = None,
+) -> DataFrame:
+    """Balance a long ``history`` in one batch, then let the stream continue from
+    it over the records of ``source``: the last balance of every account.
+
+    The history's balances and rejects are tables in ``<work>/<name>``, made on
+    the first run and used again by later ones."""
+    out = f"{work}/{name}"
+    if commits(spark, f"{out}/history").isEmpty():
+        decoded = typed_transactions(history, BALANCE_INPUT)
+        write_batch(transaction_rejects(decoded), f"{out}/history-rejects", 0)
+        write_batch(balances_with_position(decoded), f"{out}/history", 0)
+    before = read_batches(spark, f"{out}/history", HISTORY_SCHEMA).drop("batch")
+    changelog = bank_balance_stream(
+        spark, source, work, max_files_per_trigger=max_files_per_trigger, name=name, initial_balances=before, run=run
+    )
+    latest = latest_balances(changelog)
+    untouched = before.join(latest, "key", "left_anti")
+    return latest.unionByName(untouched.select("key", "count", "amount", balance_time(F.col("latest_ms")).alias("time")))
+
+
 def read_balance_state(spark: SparkSession, checkpoint: str, state_name: str = STATE_NAME) -> DataFrame:
     """The named balance state of a stopped (or running) job, read from its
     checkpoint as a table: ``key, count, amount, time``."""

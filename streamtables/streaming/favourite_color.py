@@ -31,14 +31,8 @@ from streamtables.plans.favourite_color import (
 )
 from streamtables.schemas import RECORD_ID, RECORD_SCHEMA
 from streamtables.session import new_run_dir
-from streamtables.streaming.runner import (
-    append_to_topic,
-    last_per_key,
-    read_batches,
-    run_available,
-    stream_topic,
-    write_changelog,
-)
+from streamtables.sinks.batches import COMMIT_SCHEMA, open_batches, read_batches, write_batch
+from streamtables.streaming.runner import Run, batch_sink, last_per_key, run_streams, stream_topic
 
 VOTE_STATE = T.StructType(
     [
@@ -61,23 +55,23 @@ def _vote_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     is later than the stored one. Every colour voted in the batch is emitted,
     with 0 when its count does not change.
     """
-    frames = list(batches)
-    votes = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    colors = votes["color"].to_numpy(dtype=object)
-    ts = votes["ts_us"].to_numpy(dtype="int64")
-    part = votes["partition"].to_numpy(dtype="int64")
-    off = votes["offset"].to_numpy(dtype="int64")
-    last = int(np.lexsort((off, part, ts))[-1]) if len(colors) > 1 else 0
-    latest = (int(ts[last]), int(part[last]), int(off[last]))
-    deltas = dict.fromkeys(colors.tolist(), 0)
     current = state.get if state.exists else None
-    if current is None or latest > (current[1], current[2], current[3]):
-        new_color = colors[last]
-        if current is None or current[0] != new_color:
-            deltas[new_color] += 1
-            if current is not None:
-                deltas[current[0]] = deltas.get(current[0], 0) - 1
-        state.update((new_color, *latest))
+    held = None if current is None else current[0]
+    latest = None if current is None else tuple(current[1:])
+    deltas: dict[str, int] = {}
+    for votes in batches:  # one frame at a time: a hot user's batch is never held whole
+        deltas |= dict.fromkeys(votes["color"].unique().tolist(), 0)
+        order = [votes[name].to_numpy(dtype="int64") for name in ("offset", "partition", "ts_us")]
+        last = int(np.lexsort(order)[-1])
+        position = tuple(int(values[last]) for values in reversed(order))
+        if latest is None or position > latest:
+            held, latest = votes["color"].iloc[last], position
+    before = None if current is None else current[0]
+    if held != before:
+        deltas[held] += 1
+        if before is not None:
+            deltas[before] = deltas.get(before, 0) - 1
+    state.update((held, *latest))
     yield pd.DataFrame({"color": list(deltas), "delta": np.fromiter(deltas.values(), dtype="int64", count=len(deltas))})
 
 
@@ -99,24 +93,34 @@ def favourite_color_stream(
     table: str | None = None,
     max_files_per_trigger: int | None = None,
     name: str = "favourite_color",
+    run: Run | None = None,
 ) -> DataFrame:
-    """Run (or resume) the colour count; each batch's changed counts go to
-    ``<work>/changelog``, null and colourless votes to ``<work>/rejects``.
-    Returns the last count per colour."""
+    """Run (or resume) the colour count under ``name``; each batch's changed
+    counts go to ``<work>/<name>/changelog``, null and colourless votes to
+    ``<work>/<name>/rejects``. Returns the last count per colour."""
+    out, checkpoint = f"{work}/{name}", f"{work}/checkpoints/{name}"
     counts = colour_count_changes(stream_topic(spark, source, table, max_files_per_trigger))
-    write_changelog(counts, f"{work}/changelog", f"{work}/checkpoints/{name}")
-    rejects = vote_rejects(
-        parse_votes(stream_topic(spark, source, table, max_files_per_trigger).dropDuplicates(RECORD_ID)), dedupe=False
-    )
-    run_available(
-        rejects.writeStream.format("parquet").option("path", f"{work}/rejects"),
-        f"{work}/checkpoints/{name}-rejects",
+    rejects = vote_rejects(parse_votes(stream_topic(spark, source, table, max_files_per_trigger)), dedupe=False)
+    run_streams(
         spark,
+        {
+            checkpoint: counts.writeStream.outputMode("update").foreachBatch(batch_sink(f"{out}/changelog")),
+            f"{checkpoint}-rejects": rejects.dropDuplicates(RECORD_ID)
+            .writeStream.format("parquet")
+            .option("path", f"{out}/rejects"),
+        },
+        run,
     )
-    changes = read_batches(spark, f"{work}/changelog", COUNT_SCHEMA)
+    changes = read_batches(spark, f"{out}/changelog", COUNT_SCHEMA)
     return last_per_key(changes, ["color"], ["batch"], ["count"])
 
 
+STAGED_SCHEMA = T.StructType(
+    [*RECORD_SCHEMA.fields, T.StructField("source_partition", T.IntegerType()), T.StructField("source_offset", T.LongType())]
+)
+SEEN_SCHEMA = "user string, color string, source_partition int, source_offset bigint"
+
+
 def stage_through(
     spark: SparkSession,
     source: str,
@@ -125,30 +129,39 @@ def stage_through(
     max_files_per_trigger: int | None = None,
     partitions: int = 3,
     topic: str = "colour.votes.by-user",
+    name: str = "staged-votes",
+    run: Run | None = None,
 ) -> DataFrame:
-    """Two checkpointed stages sharing an intermediate topic folder.
+    """Two checkpointed stages sharing an intermediate topic.
 
-    Stage one cleans the vote stream, re-keys valid votes by user and appends
-    them to ``<work>/topic`` partitioned by user (exactly-once file sink).
-    Stage two reads that topic as a stream and appends what it sees to
-    ``<work>/stage2``. Returns stage two's records.
+    Stage one cleans the vote stream, re-keys valid votes by user and commits
+    them, each batch in vote order, to ``<work>/<name>/topic``. Stage two follows
+    the topic's commits and passes on what they hold to ``<work>/<name>/seen``.
+    Returns stage two's records.
     """
-    records = stream_topic(spark, source, table, max_files_per_trigger).dropDuplicates(RECORD_ID)
-    staged = staged_votes(valid_votes(parse_votes(records), dedupe=False), partitions, topic)
-    append_to_topic(staged, f"{work}/topic", f"{work}/checkpoints/stage1")
-    schema = T.StructType([*RECORD_SCHEMA.fields, T.StructField("source_partition", T.IntegerType()), T.StructField("source_offset", T.LongType())])
-    second = spark.readStream.schema(schema).parquet(f"{work}/topic")
-    seen = votes_from_stage(second).select(
-        "user", "color", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset")
-    )
-    run_available(
-        seen.writeStream.format("parquet").option("path", f"{work}/stage2"),
-        f"{work}/checkpoints/stage2",
-        spark,
-    )
-    return spark.read.schema("user string, color string, source_partition int, source_offset bigint").parquet(
-        f"{work}/stage2"
-    )
+    staged, seen = f"{work}/{name}/topic", f"{work}/{name}/seen"
+    open_batches(spark, staged)
+    votes = parse_votes(stream_topic(spark, source, table, max_files_per_trigger)).where(F.col("outcome") == "valid")
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        write_batch(staged_votes(valid_votes(batch, dedupe=False), partitions, topic, batch_id), staged, batch_id)
+
+    def follow(commits: DataFrame, batch_id: int) -> None:
+        records = read_batches(commits.sparkSession, staged, STAGED_SCHEMA, of=commits)
+        passed = votes_from_stage(records).select(
+            "user", "color", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset")
+        )
+        write_batch(passed, seen, batch_id)
+
+    first = votes.dropDuplicates(RECORD_ID).writeStream.foreachBatch(stage)
+    second = spark.readStream.schema(COMMIT_SCHEMA).parquet(f"{staged}/commits").writeStream.foreachBatch(follow)
+    stages = {f"{work}/checkpoints/{name}-1": first, f"{work}/checkpoints/{name}-2": second}
+    if run is None or "availableNow" in run.trigger:
+        for checkpoint, writer in stages.items():  # what stage one makes available is there when stage two starts
+            run_streams(spark, {checkpoint: writer}, run)
+    else:
+        run_streams(spark, stages, run)
+    return read_batches(spark, seen, SEEN_SCHEMA).drop("batch")
 
 
 # Jobs -----------------------------------------------------------------------

@@ -10,23 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from streamtables.schemas import RECORD_COLUMNS, RECORD_ID, RECORD_SCHEMA
-from streamtables.streaming.runner import batch_folder_sink, read_batches, run_available, stream_topic
+from streamtables.sinks.batches import read_batches
+from streamtables.streaming.runner import Run, batch_sink, run_streams, stream_topic
 
 
 def consume(
-    spark: SparkSession, source: str, work: str, group: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    work: str,
+    group: str,
+    max_files_per_trigger: int | None = None,
+    run: Run | None = None,
 ) -> None:
     """One run of ``group``: deliver every record it has not delivered yet to
-    ``<work>/delivered/<group>``, one folder per micro-batch."""
+    ``<work>/delivered/<group>``, each micro-batch once."""
     records = stream_topic(spark, source, max_files_per_trigger=max_files_per_trigger).dropDuplicates(RECORD_ID)
-    run_available(
-        records.writeStream.foreachBatch(batch_folder_sink(f"{work}/delivered/{group}")),
-        f"{work}/groups/{group}",
-        spark,
-    )
+    writer = records.writeStream.foreachBatch(batch_sink(f"{work}/delivered/{group}"))
+    run_streams(spark, {f"{work}/groups/{group}": writer}, run)
 
 
 def delivered(spark: SparkSession, work: str, groups: list[str]) -> DataFrame:
@@ -39,6 +41,3 @@ def delivered(spark: SparkSession, work: str, groups: list[str]) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
-
-
-GROUP_RECORD_SCHEMA = T.StructType([T.StructField("group", T.StringType()), *RECORD_SCHEMA.fields])

@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamtables.schemas import RECORD_COLUMNS, RECORD_SCHEMA
-from streamtables.session import ship_package
-from streamtables.sinks.tables import write_once
+from streamtables.session import ensure_rocksdb_state, ship_package
+from streamtables.sinks.batches import write_batch
 
-# Files per micro-batch when a job is not told otherwise. A backlog is taken
-# in bounded micro-batches: a per-key state function holds one hot key's rows
-# of a batch in memory, while every key seen in a batch costs one Python call,
-# so larger batches process a backlog faster and smaller ones bound memory.
-DEFAULT_FILES_PER_TRIGGER = 32
+# Bytes of new files per micro-batch when a job is not told otherwise: what a
+# hot key's rows of one batch can take in the memory of one state function.
+DEFAULT_BYTES_PER_TRIGGER = 256 << 20
+
+
+@dataclass(frozen=True)
+class Run:
+    """How a streaming job runs.
+
+    ``trigger`` holds the arguments of Spark's ``trigger``: by default the job
+    works through everything available and stops; with
+    ``{"processingTime": "10 seconds"}`` it runs until its queries are stopped.
+    ``state_partitions`` is fixed for good when a job first starts, so choose it
+    for the size its state will reach; every micro-batch opens each partition.
+    """
+
+    trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
+    state_partitions: int = 16
 
 
 def stream_topic(
@@ -27,95 +39,73 @@ def stream_topic(
     """Records of a topic read as a stream, in the record schema.
 
     ``folder`` is a topic folder (or a glob of landed chunk folders); with
-    ``table`` only the file ``<folder>/<table>.parquet`` is read. At most
-    ``max_files_per_trigger`` new files (default ``DEFAULT_FILES_PER_TRIGGER``)
-    enter one micro-batch.
+    ``table`` only the file ``<folder>/<table>.parquet`` is read. A micro-batch
+    takes ``max_files_per_trigger`` new files, or about
+    ``DEFAULT_BYTES_PER_TRIGGER`` of them where no number is given.
     """
     ship_package(spark)
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if table:
         reader = reader.option("pathGlobFilter", f"{table}.parquet")
-    reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(DEFAULT_BYTES_PER_TRIGGER))
     return reader.parquet(folder).select(*RECORD_COLUMNS)
 
 
-def batch_folder_sink(
+def batch_sink(
     path: str,
     transform: Callable[[DataFrame], DataFrame] | None = None,
     after_write: Callable[[int], None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch once to
-    ``<path>/batch=<id>`` (see ``write_once``: a replayed batch finds its
-    committed folder and leaves it). ``after_write`` runs after the write and
-    before Spark records the batch as done (a hook for failure tests)."""
+    """A ``foreachBatch`` function that writes each micro-batch to ``path`` once
+    (see ``sinks.batches``). ``after_write`` runs after the write and before
+    Spark records the batch as done (a hook for failure tests)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        write_once(out, f"{path}/batch={int(batch_id)}")
+        write_batch(transform(batch) if transform else batch, path, batch_id)
         if after_write is not None:
             after_write(batch_id)
 
     return write
 
 
-def append_to_topic(records: DataFrame, topic_dir: str, checkpoint: str) -> None:
-    """Continuously append a stream of records to a topic folder, partitioned
-    by ``partition``, through Spark's exactly-once file sink; runs over what
-    is available now and stops."""
-    writer = records.writeStream.format("parquet").outputMode("append").partitionBy("partition")
-    run_available(writer.option("path", topic_dir), checkpoint, records.sparkSession)
-
+def topic_writer(records: DataFrame, topic_dir: str) -> DataStreamWriter:
+    """Appends a stream of records to a topic folder, partitioned by
+    ``partition``, through Spark's exactly-once file sink."""
+    return records.writeStream.format("parquet").partitionBy("partition").option("path", topic_dir)
 
-def write_changelog(
-    table: DataFrame,
-    path: str,
-    checkpoint: str,
-    transform: Callable[[DataFrame], DataFrame] | None = None,
-    after_write: Callable[[int], None] | None = None,
-) -> None:
-    """Emit the changed rows of a streaming aggregate (update mode) to
-    ``path``, one idempotent folder per micro-batch."""
-    sink = batch_folder_sink(path, transform=transform, after_write=after_write)
-    run_available(table.writeStream.outputMode("update").foreachBatch(sink), checkpoint, table.sparkSession)
-
-
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions of a new stream's state: the session's shuffle partitions,
-    but never more than twice the cores (each state partition is a store that
-    every micro-batch opens and commits)."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    try:
-        cores = spark.sparkContext.defaultParallelism
-    except Exception:
-        return configured
-    return max(1, min(configured, 2 * cores))
 
+def run_streams(spark: SparkSession, writers: Mapping[str, DataStreamWriter], run: Run | None = None) -> None:
+    """Run the queries side by side, each under its checkpoint folder, until all
+    have ended; when one fails, the others are stopped and its error is raised.
 
-def run_available(writer: DataStreamWriter, checkpoint: str, spark: SparkSession | None = None) -> None:
-    """Run a query over everything available now, then stop; raises the
-    query's error if it fails. A query started for the first time gets
-    ``state_partitions`` state partitions (a resumed one keeps the count its
-    checkpoint recorded); the session setting is restored once it started."""
+    State is kept in RocksDB. The session's own number of shuffle partitions is
+    as it was once the queries have started.
+    """
+    run = run or Run()
+    ensure_rocksdb_state(spark)
     key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key, None) if spark is not None else None
-    if spark is not None:
-        spark.conf.set(key, str(state_partitions(spark)))
+    before = spark.conf.get(key, None)
+    started: list[StreamingQuery] = []
     try:
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        spark.conf.set(key, str(run.state_partitions))
+        try:
+            for checkpoint, writer in writers.items():
+                started.append(writer.option("checkpointLocation", checkpoint).trigger(**run.trigger).start())
+        finally:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+        waiting = list(started)
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(1)]
     finally:
-        if spark is not None and previous is not None:
-            spark.conf.set(key, previous)
-    query.awaitTermination()
-
-
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All micro-batch folders below ``path`` with a ``batch`` column; empty
-    when the job has not written any batch yet."""
-    with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    try:
-        return spark.read.schema(with_batch).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], with_batch)
+        for query in started:
+            if query.isActive:
+                query.stop()
 
 
 def last_per_key(changes: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:

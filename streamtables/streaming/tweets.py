@@ -2,9 +2,10 @@
 
 The follower filter appends kept records to a topic folder through Spark's
 exactly-once file sink. The indexers upsert each micro-batch into a document
-table (one folder per batch id, see ``streamtables.sinks.documents``): a
-replayed batch rewrites its own folder, and a document is only ever replaced
-by one from a later record, so restarts and replays change nothing.
+table (see ``streamtables.sinks.documents``): a replayed batch is kept as it was
+first committed, and a document is only ever replaced by one from a later
+record, so restarts and replays change nothing. Every job name and consumer
+group has its own output below ``work``.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from streamtables.plans.tweets import active_terms, keyword_matches, popular_tweets, read_terms, status_fields
 from streamtables.schemas import RECORD_COLUMNS, RECORD_ID
 from streamtables.session import new_run_dir
+from streamtables.sinks.batches import write_batch
 from streamtables.sinks.documents import read_documents, upsert_batch
-from streamtables.sinks.tables import read_table, write_once, write_table
+from streamtables.sinks.tables import read_table, write_table
 from streamtables.sinks.topics import read_topic
-from streamtables.streaming.runner import append_to_topic, run_available, stream_topic
+from streamtables.streaming.runner import Run, run_streams, stream_topic, topic_writer
 
 
 def popular_tweets_stream(
@@ -32,18 +34,20 @@ def popular_tweets_stream(
     threshold: int = 1000,
     topic: str = "tweets.popular",
     name: str = "popular-tweets-filter",
+    run: Run | None = None,
 ) -> DataFrame:
     """Append tweets with more than ``threshold`` followers to the topic folder
-    ``<work>/topic`` under checkpoint ``<work>/checkpoints/<name>``; a record
-    repeated in the log is kept once. Returns the topic's records."""
-    records = stream_topic(spark, source, table, max_files_per_trigger).dropDuplicates(RECORD_ID)
-    kept = popular_tweets(records, threshold).withColumn("topic", F.lit(topic)).select(*RECORD_COLUMNS)
-    append_to_topic(kept, f"{work}/topic", f"{work}/checkpoints/{name}")
-    return read_topic(spark, f"{work}/topic").select("key", "value", "partition", "offset")
+    ``<work>/<name>/topic``; a record repeated in the log is kept once, which
+    takes state for kept records only. Returns the topic's records."""
+    kept = popular_tweets(stream_topic(spark, source, table, max_files_per_trigger), threshold)
+    kept = kept.dropDuplicates(RECORD_ID).withColumn("topic", F.lit(topic)).select(*RECORD_COLUMNS)
+    run_streams(spark, {f"{work}/checkpoints/{name}": topic_writer(kept, f"{work}/{name}/topic")}, run)
+    return read_topic(spark, f"{work}/{name}/topic").select("key", "value", "partition", "offset")
 
 
 def _quarantine(batch: DataFrame, path: str, batch_id: int) -> None:
-    write_once(batch.where(F.col("id").isNull()).select(*RECORD_COLUMNS), f"{path}/batch={int(batch_id)}")
+    rejected = batch.where(F.col("id").isNull()).select(*RECORD_COLUMNS).distinct()
+    write_batch(rejected, path, batch_id)
 
 
 def upsert_documents_stream(
@@ -53,22 +57,24 @@ def upsert_documents_stream(
     group: str = "tweet-indexer",
     table: str | None = None,
     max_files_per_trigger: int | None = None,
+    run: Run | None = None,
 ) -> DataFrame:
     """Consume the raw feed under ``group`` (progress in
-    ``<work>/groups/<group>``) and upsert every tweet by id into
-    ``<work>/documents``; records without an id go to ``<work>/rejects``."""
+    ``<work>/groups/<group>``) and upsert every tweet by id into the group's own
+    table ``<work>/<group>/documents``; records without an id go to
+    ``<work>/<group>/rejects``."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         fields = status_fields(batch).drop("_v").persist()
         try:
-            _quarantine(fields, f"{work}/rejects", batch_id)
-            upsert_batch(fields.where(F.col("id").isNotNull()), f"{work}/documents", batch_id)
+            _quarantine(fields, f"{work}/{group}/rejects", batch_id)
+            upsert_batch(fields.where(F.col("id").isNotNull()), f"{work}/{group}/documents", batch_id)
         finally:
             fields.unpersist()
 
     records = stream_topic(spark, source, table, max_files_per_trigger)
-    run_available(records.writeStream.foreachBatch(upsert), f"{work}/groups/{group}", spark)
-    return read_documents(spark, f"{work}/documents")
+    run_streams(spark, {f"{work}/groups/{group}": records.writeStream.foreachBatch(upsert)}, run)
+    return read_documents(spark, f"{work}/{group}/documents")
 
 
 def index_tweets_stream(
@@ -79,25 +85,26 @@ def index_tweets_stream(
     name: str = "tweet-keyword-indexer",
     table: str | None = None,
     max_files_per_trigger: int | None = None,
+    run: Run | None = None,
 ) -> DataFrame:
-    """Keep the keyword index ``<work>/index`` current. The tracked terms are
-    read once at start into ``<work>/terms``; matching tweets without an id go
-    to ``<work>/quarantine``."""
-    terms_dir = f"{work}/terms/{uuid.uuid4().hex}"
+    """Keep the keyword index ``<work>/<name>/index`` current. The tracked terms
+    are read once at start into ``<work>/<name>/terms``; matching tweets without
+    an id go to ``<work>/<name>/quarantine``."""
+    terms_dir = f"{work}/{name}/terms/{uuid.uuid4().hex}"
     write_table(active_terms(terms), terms_dir)
     snapshot = read_table(spark, terms_dir).withColumn("active", F.lit(True))
 
     def index(batch: DataFrame, batch_id: int) -> None:
         matched = keyword_matches(status_fields(batch), snapshot).drop("_v").persist()
         try:
-            _quarantine(matched, f"{work}/quarantine", batch_id)
-            upsert_batch(matched.where(F.col("id").isNotNull()), f"{work}/index", batch_id)
+            _quarantine(matched, f"{work}/{name}/quarantine", batch_id)
+            upsert_batch(matched.where(F.col("id").isNotNull()), f"{work}/{name}/index", batch_id)
         finally:
             matched.unpersist()
 
     records = stream_topic(spark, source, table, max_files_per_trigger)
-    run_available(records.writeStream.foreachBatch(index), f"{work}/checkpoints/{name}", spark)
-    return read_documents(spark, f"{work}/index")
+    run_streams(spark, {f"{work}/checkpoints/{name}": records.writeStream.foreachBatch(index)}, run)
+    return read_documents(spark, f"{work}/{name}/index")
 
 
 # Jobs -----------------------------------------------------------------------

@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from streamtables.functions.text import words
 from streamtables.schemas import RECORD_ID
 from streamtables.session import new_run_dir
-from streamtables.streaming.runner import last_per_key, read_batches, run_available, stream_topic, write_changelog
+from streamtables.sinks.batches import read_batches
+from streamtables.streaming.runner import Run, batch_sink, last_per_key, run_streams, stream_topic
 
 CHANGE_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
@@ -30,19 +31,25 @@ def word_count_stream(
     table: str | None = None,
     max_files_per_trigger: int | None = None,
     name: str = "word_count",
+    run: Run | None = None,
 ) -> DataFrame:
-    """Run (or resume) the streaming word count: changed totals go to
-    ``<work>/changelog`` once per micro-batch, null lines to
-    ``<work>/rejects``. Returns the last total per word."""
+    """Run (or resume) the streaming word count under ``name``: changed totals go
+    to ``<work>/<name>/changelog`` once per micro-batch, null lines to
+    ``<work>/<name>/rejects``. Returns the last total per word."""
+    out, checkpoint = f"{work}/{name}", f"{work}/checkpoints/{name}"
     counts = word_count_changes(stream_topic(spark, source, table, max_files_per_trigger))
-    write_changelog(counts, f"{work}/changelog", f"{work}/checkpoints/{name}")
     nulls = stream_topic(spark, source, table, max_files_per_trigger).where(F.col("value").isNull())
-    run_available(
-        nulls.dropDuplicates(RECORD_ID).writeStream.format("parquet").option("path", f"{work}/rejects"),
-        f"{work}/checkpoints/{name}-rejects",
+    run_streams(
         spark,
+        {
+            checkpoint: counts.writeStream.outputMode("update").foreachBatch(batch_sink(f"{out}/changelog")),
+            f"{checkpoint}-rejects": nulls.dropDuplicates(RECORD_ID)
+            .writeStream.format("parquet")
+            .option("path", f"{out}/rejects"),
+        },
+        run,
     )
-    changes = read_batches(spark, f"{work}/changelog", CHANGE_SCHEMA)
+    changes = read_batches(spark, f"{out}/changelog", CHANGE_SCHEMA)
     return last_per_key(changes, ["word"], ["count"], ["count"])
 
 

@@ -3,13 +3,17 @@ ordered chunks that arrive between runs (each run restarts from the
 checkpoint)."""
 
 import os
+import threading
+import time
 
 from pyspark.sql import functions as F
 
 from streamtables.plans import bank_balance as bb
 from streamtables.plans import word_count as wc
+from streamtables.sinks.batches import commits, read_batches, write_batch
 from streamtables.streaming import bank_balance as sbb
 from streamtables.streaming import word_count as swc
+from streamtables.streaming.runner import Run
 
 
 def land_chunks(spark, table_path, landing, chunks=3):
@@ -133,14 +137,13 @@ def test_stream_continues_from_a_batch_backfill(spark, mid_dir, scratch):
 
 
 def test_word_totals_never_decrease(spark, mid_dir, scratch):
-    from streamtables.streaming.runner import read_batches
     from tests.streams import chunk_frames, glob_of, land
 
     landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
     for i, frame in enumerate(chunk_frames(spark, f"{mid_dir}/text_lines.parquet")):
         land(frame, landing, i)
     swc.word_count_stream(spark, glob_of(landing), work, max_files_per_trigger=1)
-    changes = read_batches(spark, f"{work}/changelog", swc.CHANGE_SCHEMA)
+    changes = read_batches(spark, f"{work}/word_count/changelog", swc.CHANGE_SCHEMA)
     per_word = changes.groupBy("word").agg(
         F.sort_array(F.collect_list(F.struct("batch", "count"))).alias("steps")
     ).collect()
@@ -150,17 +153,65 @@ def test_word_totals_never_decrease(spark, mid_dir, scratch):
         assert totals == sorted(totals)
 
 
-def test_stream_start_keeps_session_setting_and_bounds_state_partitions(spark, mid_dir, scratch):
-    from streamtables.streaming.runner import state_partitions
-
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "200")
+def test_stream_start_keeps_the_session_setting(spark, mid_dir, scratch):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
     try:
-        assert state_partitions(spark) == 2 * spark.sparkContext.defaultParallelism
-        work = os.path.join(scratch, "work")
-        swc.word_count_stream(spark, mid_dir, work, table="text_lines")
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
-        meta = spark.read.format("state-metadata").load(f"{work}/checkpoints/word_count").collect()
-        assert {r["numPartitions"] for r in meta} == {2 * spark.sparkContext.defaultParallelism}
+        for number, value in enumerate(("200", None)):
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
+            shown = spark.conf.get(key)
+            work = os.path.join(scratch, f"work{number}")
+            swc.word_count_stream(spark, mid_dir, work, table="text_lines", run=Run(state_partitions=3))
+            assert spark.conf.get(key) == shown
+            meta = spark.read.format("state-metadata").load(f"{work}/checkpoints/word_count").collect()
+            assert {r["numPartitions"] for r in meta} == {3}
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set(key, before)
+
+
+def test_a_new_job_name_has_its_own_results(spark, mid_dir, scratch):
+    want = {tuple(r) for r in wc.word_count_job(spark, mid_dir).collect()}
+    for name in ("one", "two"):
+        result = swc.word_count_stream(spark, mid_dir, scratch, table="text_lines", name=name)
+        assert {tuple(r) for r in result.collect()} == want
+
+
+def test_a_batch_left_half_committed_is_written_again_once(spark, scratch):
+    rows = spark.range(10).withColumnRenamed("id", "n")
+    # what a job leaves that dies while finished files are moved into place
+    rows.write.parquet(f"{scratch}/data/batch=0/attempt=lost")
+    os.remove(f"{scratch}/data/batch=0/attempt=lost/_SUCCESS")
+    assert read_batches(spark, scratch, "n bigint").count() == 0
+    assert [write_batch(rows, scratch, 0), write_batch(rows, scratch, 0), write_batch(rows, scratch, 1)] == [True, False, True]
+    assert sorted((r["batch"], r["n"]) for r in read_batches(spark, scratch, "n bigint").collect()) == [
+        (batch, n) for batch in (0, 1) for n in range(10)
+    ]
+
+
+def test_a_stream_keeps_running_until_it_is_stopped(spark, mid_dir, scratch):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    lines = spark.read.parquet(f"{mid_dir}/text_lines.parquet").where("value is not null and partition = 0")
+    lines.where("offset % 2 = 0").write.parquet(f"{landing}/chunk0000")
+    job = threading.Thread(
+        target=swc.word_count_stream,
+        args=(spark, f"{landing}/*", work),
+        kwargs={"run": Run({"processingTime": "1 second"}, 2)},
+    )
+    job.start()
+
+    def wait_for(batches):
+        deadline = time.monotonic() + 120
+        while commits(spark, f"{work}/word_count/changelog").count() < batches:
+            assert time.monotonic() < deadline
+            time.sleep(1)
+
+    wait_for(1)
+    lines.where("offset % 2 = 1").write.parquet(f"{landing}/chunk0001")
+    wait_for(2)
+    for query in spark.streams.active:
+        query.stop()
+    job.join(60)
+    assert not job.is_alive()
+    changes = read_batches(spark, f"{work}/word_count/changelog", swc.CHANGE_SCHEMA)
+    got = {r["word"]: r["n"] for r in changes.groupBy("word").agg(F.max("count").alias("n")).collect()}
+    assert got == {r["word"]: r["count"] for r in wc.word_count(wc.accepted_lines(lines)).collect()}

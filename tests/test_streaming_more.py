@@ -1,9 +1,13 @@
 import os
+import re
 
 from pyspark.sql import functions as F
 
+from streamtables.operators.aggregates import latest_by_key
 from streamtables.plans import favourite_color as fc
 from streamtables.plans import tweets as tw
+from streamtables.sinks.batches import read_batches
+from streamtables.sinks.documents import compact, read_documents
 from streamtables.streaming import favourite_color as sfc
 from streamtables.streaming import groups
 from streamtables.streaming import ingest
@@ -50,7 +54,13 @@ def test_stage_through(spark, mid_dir, scratch):
     votes = fc.valid_votes(fc.read_votes(spark, mid_dir))
     want = _rows(votes, ["user", "color", "partition", "offset"])
     assert len(rows) == len(set(rows)) and set(rows) == want
-    topic = spark.read.parquet(os.path.join(work, "topic"))
+    topic = read_batches(spark, f"{work}/staged-votes/topic", sfc.STAGED_SCHEMA)
+    order = {}
+    for vote in sorted(topic.collect(), key=lambda v: (v["partition"], v["offset"])):
+        order.setdefault((vote["batch"], vote["key"]), []).append(
+            (vote["timestamp"], vote["source_partition"], vote["source_offset"])
+        )
+    assert all(votes == sorted(votes) for votes in order.values()) and max(map(len, order.values())) > 2
     per_user = topic.groupBy("key").agg(F.count_distinct("partition").alias("p"))
     assert per_user.where("p > 1").count() == 0
 
@@ -128,14 +138,12 @@ def test_stage_through_matches_sql(spark, mid_dir, scratch):
 
 
 def test_colour_counts_sum_to_voters_after_every_batch(spark, mid_dir, scratch):
-    from streamtables.streaming.runner import read_batches
-
     landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
     frames = chunk_frames(spark, f"{mid_dir}/vote_log.parquet")
     for i, frame in enumerate(frames):
         land(frame, landing, i)
     sfc.favourite_color_stream(spark, glob_of(landing), work, max_files_per_trigger=1)
-    changes = read_batches(spark, f"{work}/changelog", sfc.COUNT_SCHEMA).collect()
+    changes = read_batches(spark, f"{work}/favourite_color/changelog", sfc.COUNT_SCHEMA).collect()
     batches = sorted({r["batch"] for r in changes})
     assert len(batches) == len(frames)
     seen = None
@@ -146,3 +154,49 @@ def test_colour_counts_sum_to_voters_after_every_batch(spark, mid_dir, scratch):
             latest[r["color"]] = r["count"]
         voters = fc.valid_votes(fc.parse_votes(seen)).select("user").distinct().count()
         assert sum(latest.values()) == voters
+
+
+def test_the_staged_topic_read_as_a_table_gives_current_votes(spark, mid_dir, scratch):
+    sfc.stage_through(spark, mid_dir, scratch, table="vote_log")
+    topic = read_batches(spark, f"{scratch}/staged-votes/topic", sfc.STAGED_SCHEMA).drop("batch")
+    held = {r["key"]: r["value"] for r in latest_by_key(topic).collect()}
+    assert held == {r["user"]: r["color"] for r in fc.current_votes_job(spark, mid_dir).collect()}
+
+
+def test_a_late_consumer_group_gets_the_same_documents(spark, mid_dir, scratch):
+    want = _rows(tw.upsert_documents_job(spark, mid_dir))
+    for group in ("g1", "g2"):
+        assert _rows(stw.upsert_documents_stream(spark, mid_dir, scratch, group=group, table="tweet_log")) == want
+
+
+def test_readers_use_the_snapshot_and_later_batches(spark, mid_dir, scratch):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    table = f"{work}/g/documents"
+    for i, frame in enumerate(chunk_frames(spark, f"{mid_dir}/tweet_log.parquet")):
+        land(frame, landing, i)
+        before = _rows(stw.upsert_documents_stream(spark, glob_of(landing), work, group="g"))
+        if i < 2:
+            assert compact(spark, table) == i
+            assert _rows(read_documents(spark, table)) == before
+    plan = read_documents(spark, table)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"batch#\d+L > 1\)", plan) and re.search(rf"batch#\d+L > {(1 << 20) - 1}\)", plan)
+    assert before == _rows(tw.upsert_documents_job(spark, mid_dir))
+
+
+def test_a_hot_voter_in_many_frames(spark, scratch):
+    import datetime as dt
+
+    base = dt.datetime(2026, 3, 1)
+    # made-up votes: one user casts nearly all of them, and the last by time is green
+    rows = [(None, f"ann,{('red', 'blue')[n % 2]}", "v", n % 3, n, base + dt.timedelta(seconds=n * 37 % 9001)) for n in range(25_000)]
+    rows += [(None, "ann,green", "v", 0, 30_000, base + dt.timedelta(days=1)), (None, "bo,red", "v", 0, 30_001, base)]
+    ddl = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
+    spark.createDataFrame(rows, ddl).write.parquet(f"{scratch}/landing/chunk0000")
+    got = _rows(sfc.favourite_color_stream(spark, f"{scratch}/landing/*", f"{scratch}/work"))
+    assert got == {("green", 1), ("red", 1), ("blue", 0)}
+
+
+def test_landed_offsets_count_lines_without_gaps(spark, scratch):
+    lines = spark.range(0, 1000, 1, 7).selectExpr("cast(id as string) value")
+    numbered = [(int(r["value"]), r["number"]) for r in ingest.numbered_lines(lines.where("value % 3 > 0")).collect()]
+    assert [number for _, number in sorted(numbered)] == list(range(len(numbered)))

@@ -33,9 +33,10 @@ def test_generated_log_feeds_the_balance(spark):
 
 
 def test_keyed_messages(spark):
-    rows = keyed_messages(spark, 10).orderBy("offset").collect()
-    assert [r["key"] for r in rows] == [f"id_{i}" for i in range(10)]
-    assert rows[3]["value"] == "hello world 3"
+    numbers = spark.range(10).withColumnRenamed("id", "number")
+    rows = keyed_messages(numbers, "meter-", "reading ").orderBy("offset").collect()
+    assert [r["key"] for r in rows] == [f"meter-{i}" for i in range(10)]
+    assert rows[3]["value"] == "reading 3"
 
 
 def test_record_verbs(spark):

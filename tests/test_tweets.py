@@ -1,3 +1,4 @@
+import itertools
 import json
 import unicodedata
 
@@ -122,11 +123,9 @@ def test_keyword_rule_on_hand_cases(spark):
         [("zorbic", True), ("vexa++", True), ("nim.js", True), ("t*kin", True), ("kafo metrics", True), (" Lüttra", True), ("snek_case", True), ("#ublar", True), ("quell", False)],
         "term string, active boolean",
     )
-    got_inline = sorted(r["offset"] for r in tw.keyword_matches(tw.status_fields(_tweets(spark, values)), terms).collect())
-    got_joined = sorted(r["offset"] for r in tw.keyword_matches(tw.status_fields(_tweets(spark, values)), terms, max_inline_terms=1).collect())
+    got = sorted(r["offset"] for r in tw.keyword_matches(tw.status_fields(_tweets(spark, values)), terms).collect())
     want = [i for i, t in enumerate(texts) if any(_mentions(t, term.strip().lower()) for term in ["zorbic", "vexa++", "nim.js", "t*kin", "kafo metrics", " Lüttra", "snek_case", "#ublar"])]
-    assert got_inline == want
-    assert got_joined == want
+    assert got == want
     assert want == [0, 1, 4, 6, 8, 11, 12, 13, 14, 16]
 
 
@@ -135,12 +134,17 @@ def test_filter_keywords_matches_brute_force(spark, mid_dir):
     assert got == _brute_force_matches(mid_dir)
 
 
-def test_keyword_join_path_equals_inline(spark, mid_dir):
-    fields = tw.status_fields(tw.read_tweets(spark, mid_dir))
-    terms = tw.read_terms(spark, mid_dir)
-    inline = {(r["partition"], r["offset"]) for r in tw.keyword_matches(fields, terms).collect()}
-    joined = {(r["partition"], r["offset"]) for r in tw.keyword_matches(fields, terms, max_inline_terms=3).collect()}
-    assert inline == joined and inline
+def test_any_number_of_terms_matches_like_brute_force(spark):
+    # made-up terms: hundreds of symbol-only ones, and thousands of mixed ones
+    symbols = ["".join(chars) for size in (2, 3) for chars in itertools.product("+-*=~^", repeat=size)][:257]
+    mixed = [f"{word}{mark}{n}" for n in range(2500) for word, mark in (("ab", " "), ("x", "-"), ("", "#"), ("y", "++"))]
+    texts = [f"some {term} here" for term in symbols[::9] + mixed[::977]]
+    texts += [f"a{symbols[-1]}b", "x-2500", "nothing at all", "ab  7", "+", "~~~~", "AB 7!", "#12 and #99999"]
+    fields = tw.status_fields(_tweets(spark, [json.dumps({"id_str": "1", "text": text}) for text in texts]))
+    for terms in (symbols, symbols + mixed):
+        rows = spark.createDataFrame([(term, True) for term in terms], "term string, active boolean")
+        got = sorted(r["offset"] for r in tw.keyword_matches(fields, rows).collect())
+        assert got == [k for k, text in enumerate(texts) if any(_mentions(text, term) for term in terms)]
 
 
 def test_index_tweets(spark, mid_dir):
