@@ -4,15 +4,16 @@ Each text is measured on its own first (length, symbols, repeated lines and
 word windows) and fails outright if it is short or mostly repetition. Then
 lines are compared across documents: normalised lines (words without case) are
 hashed and the distinct documents that hold them are counted per host. A line
-in more than ``max_documents`` documents of a host is boilerplate and is
-removed from all of them but the first. A document that keeps less than
+in more than ``max_documents`` documents of a host is boilerplate and is cut out
+of the texts of all of them but the first. A document that keeps less than
 ``min_left`` of its words is rejected.
 
 Line counts are combined before they are shuffled, so a line that stands on
 every page of a host costs no more than another.
 
 Defined results: a null or empty text has no words and fails. A null host
-counts as a host of its own. Rows that repeat an id count as one document.
+counts as a host of its own. Rows that repeat an id are rated one by one. Rows
+without an id are not counted, but lose boilerplate like others.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ def _again(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def measure(texts: pa.Array) -> tuple[dict[str, np.ndarray], tuple[np.ndarray, ...]]:
-    """The measures of each text; and text number, normalised hash and words of each of its distinct lines."""
+    """The measures of each text; and text number, place in the text, normalised hash and words of each line with a word."""
     data, offsets = text_bytes(texts)
     count = len(texts)
     starts, ends, owner = word_spans(data, offsets)
@@ -80,76 +81,113 @@ def measure(texts: pa.Array) -> tuple[dict[str, np.ndarray], tuple[np.ndarray, .
     measures["n_repeat_words"] = _sums(covered, words)
 
     # lines with a word: each runs from the break before its first word to the next break
-    breaks = np.flatnonzero(data == 10)
-    line = np.searchsorted(breaks, starts)
-    leads = np.flatnonzero((np.diff(line, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
+    breaks, line, leads = _first_words(data, starts, owner)
     own = owner[leads]
     edges = np.concatenate([[-1], breaks, [len(data)]])
-    begins = np.maximum(edges[line[leads]] + 1, offsets[own])
-    finishes = np.minimum(edges[line[leads] + 1], offsets[own + 1])
+    begins = np.maximum(edges[line] + 1, offsets[own])
+    finishes = np.minimum(edges[line + 1], offsets[own + 1])
     _, first = _again(span_hashes(data, begins, finishes), own)
     lines = np.searchsorted(own, np.arange(count + 1))
     measures["n_dup_lines"] = _sums(~first, lines)
+    return measures, text_lines(data, offsets, starts, ends, owner)
 
+
+def _first_words(data: np.ndarray, starts: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All line breaks; and of each line with a word the breaks before it and its first word's number."""
+    breaks = np.flatnonzero(data == 10)
+    line = np.searchsorted(breaks, starts)
+    leads = np.flatnonzero((np.diff(line, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
+    return breaks, line[leads], leads
+
+
+def text_lines(
+    data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, owner: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Text number, place in the text, normalised hash and words of each line with a word."""
+    breaks, line, leads = _first_words(data, starts, owner)
+    own = owner[leads]
     if not len(leads):
         none = np.zeros(0, dtype=np.int64)
-        return measures, (none, none, none)
+        return own, none, none, none
     sizes = np.diff(np.append(leads, len(starts)))
     place = np.arange(len(starts)) - np.repeat(leads, sizes)
     spelled = span_hashes(lower_ascii(data), starts, ends)
     hashes = mix(np.add.reduceat(mix(spelled + mix(place.astype(np.uint64))), leads))
-    counts, first = _again(hashes, own)
-    return measures, (own[first], hashes[first].view(np.int64), (sizes * counts)[first])
+    return own, line - np.searchsorted(breaks, offsets[own]), hashes.view(np.int64), sizes
+
+
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of each text's lines."""
+    for batch in batches:
+        for block in text_blocks(batch):
+            data, offsets = text_bytes(block.column("text"))
+            own, _, hashes, _ = text_lines(data, offsets, *word_spans(data, offsets))
+            bounds = pa.array(np.searchsorted(own, np.arange(block.num_rows + 1)).astype(np.int32))
+            columns = block.select(["row", "doc_id", "host"]).columns
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.ListArray.from_arrays(bounds, pa.array(hashes))], ["row", "doc_id", "host", "lines"]
+            )
 
 
-def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Measures of each text, the text without the lines in ``removed``, and the words it keeps."""
     for batch in batches:
         for block in text_blocks(batch):
-            measures, (own, hashes, words) = measure(block.column("text"))
-            offsets = pa.array(np.searchsorted(own, np.arange(block.num_rows + 1)).astype(np.int32))
-            items = pa.StructArray.from_arrays([pa.array(hashes), pa.array(words)], ["line", "words"])
+            measures, (own, places, hashes, words) = measure(block.column("text"))
+            bounds = np.searchsorted(own, np.arange(block.num_rows + 1))
+            texts, left = block.column("text").to_pylist(), measures["n_words"].copy()
+            for row, removed in enumerate(block.column("removed").to_pylist()):
+                if removed:
+                    mine = slice(bounds[row], bounds[row + 1])
+                    gone = np.isin(hashes[mine], np.array(removed, dtype=np.int64))
+                    left[row] -= words[mine][gone].sum()
+                    cut = set(places[mine][gone].tolist())
+                    texts[row] = "\n".join(part for k, part in enumerate(texts[row].split("\n")) if k not in cut)
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("doc_id"),
-                    block.column("host"),
                     *[pa.array(measures[name].astype(np.int64)) for name in _MEASURES],
-                    pa.ListArray.from_arrays(offsets, items),
+                    pa.array(left.astype(np.int64)),
+                    pa.array(texts, pa.string()),
                 ],
-                ["doc_id", "host", *_MEASURES, "lines"],
+                ["doc_id", *_MEASURES, "words_left", "text"],
             )
 
 
 def rate_documents(
     docs: DataFrame, *, host: str = "source", max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT
 ) -> DataFrame:
-    """Measures and verdicts per row of ``docs``: adds ``words_left``, ``base_failed`` and ``kept``."""
+    """Measures and verdict of each row of ``docs``, and its text without boilerplate.
+
+    Returns ``doc_id``, the measures of the text as given, ``words_left`` (the
+    words of the returned text), ``base_failed``, ``kept`` and ``text``.
+    """
     spark = docs.sparkSession
     run = new_run_dir(spark, "line_frequency")
     texts = docs.select(
         F.col("doc_id").cast("bigint"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col("text").cast("string")
-    )
-    columns = ", ".join(f"{name} bigint" for name in _MEASURES)
-    rated = texts.mapInArrow(
-        _measured, f"doc_id bigint, host string, {columns}, lines array<struct<line:bigint,words:bigint>>"
-    )
-    rated = read_table(spark, write_table(rated, f"{run}/measures"))
+    ).withColumn("row", F.xxhash64("doc_id", "host", "text"))
+    lines = texts.mapInArrow(_hashed, "row bigint, doc_id bigint, host string, lines array<bigint>")
+    lines = read_table(spark, write_table(lines, f"{run}/lines"))
 
-    lines = rated.where("doc_id is not null").select("doc_id", "host", F.explode("lines").alias("l"))
-    lines = lines.select("doc_id", "host", "l.line", "l.words")
-    common = lines.groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id"))
+    lines = lines.select("row", "doc_id", "host", F.explode("lines").alias("line"))
+    documents = lines.where("doc_id is not null").select("host", "line", "doc_id", "row").distinct()
+    common = documents.groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id"))
     common = common.where(F.col("documents") > max_documents).select("host", "line", "first_id")
     common = read_table(spark, write_table(common, f"{run}/common"))
-    removed = lines.join(common, ["host", "line"]).where("doc_id != first_id").groupBy("doc_id", "host")
-    removed = removed.agg(F.sum("words").alias("removed"))
+    removed = lines.join(common, ["host", "line"]).where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+    removed = removed.groupBy("row").agg(F.collect_set("line").alias("removed"))
+    removed = read_table(spark, write_table(removed, f"{run}/removed"))
 
-    left = F.greatest(F.col("n_words") - F.coalesce("removed", F.lit(0)), F.lit(0))
+    # merged at every size: these lists grow with the corpus, so only those of a small one could be broadcast
+    columns = ", ".join(f"{name} bigint" for name in _MEASURES)
+    rated = texts.join(removed.hint("merge"), "row", "left").mapInArrow(_rated, f"doc_id bigint, {columns}, words_left bigint, text string")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rated = rated.drop("lines").join(removed, ["doc_id", "host"], "left").select(
-        "doc_id", *_MEASURES, left.alias("words_left"), failed.alias("base_failed")
-    )
-    return rated.withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= min_left * F.col("n_words")))
+    kept = ~F.col("base_failed") & (F.col("words_left") >= min_left * F.col("n_words"))
+    rated = rated.select("doc_id", *_MEASURES, "words_left", failed.alias("base_failed"), "text")
+    return rated.select("doc_id", *_MEASURES, "words_left", "base_failed", kept.alias("kept"), "text")
 
 
 def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measures and verdict of every document, its source being the host."""
+    """Measures, verdict and text without boilerplate of every document, its source being the host."""
     return rate_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))

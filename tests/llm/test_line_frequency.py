@@ -40,3 +40,12 @@ def test_boilerplate_rejects_all_but_its_first_document(spark):
     assert {n for n, r in rated.items() if r["base_failed"]} == {20, 21, 22}
     assert rated[1]["words_left"] == 60 and rated[0]["words_left"] == 140
     assert rate_documents(docs.where("false")).collect() == []
+
+
+def test_boilerplate_is_cut_out_of_the_texts(spark):
+    rows = [(n, f"Share  This page\n\n{prose(n)}\nshare this PAGE\nend {n}", "h") for n in range(5)] + [(None, "share this page\nown words", "h")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    rated = {r["doc_id"]: r for r in rate_documents(docs, max_documents=3).collect()}
+    assert rated[0]["text"] == rows[0][1] and rated[None]["text"] == "own words"
+    assert [rated[n]["text"] for n in range(1, 5)] == [f"\n{prose(n)}\nend {n}" for n in range(1, 5)]
+    assert all(r["words_left"] == len(r["text"].split()) for r in rated.values())
