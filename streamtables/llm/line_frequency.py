@@ -171,7 +171,7 @@ def rate_documents(
     lines = read_table(spark, write_table(lines, f"{run}/lines"))
 
     lines = lines.select("row", "doc_id", "host", F.explode("lines").alias("line"))
-    documents = lines.where("doc_id is not null").select("host", "line", "doc_id", "row").distinct()
+    documents = lines.where("doc_id is not null").select("host", "line", "doc_id").distinct()
     common = documents.groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id"))
     common = common.where(F.col("documents") > max_documents).select("host", "line", "first_id")
     common = read_table(spark, write_table(common, f"{run}/common"))

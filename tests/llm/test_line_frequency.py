@@ -49,3 +49,12 @@ def test_boilerplate_is_cut_out_of_the_texts(spark):
     assert rated[0]["text"] == rows[0][1] and rated[None]["text"] == "own words"
     assert [rated[n]["text"] for n in range(1, 5)] == [f"\n{prose(n)}\nend {n}" for n in range(1, 5)]
     assert all(r["words_left"] == len(r["text"].split()) for r in rated.values())
+
+
+def test_repeated_rows_count_as_one_document(spark):
+    common = prose("common", 30)
+    rows = [(n, f"{prose(n, 70)}\n{common}", "h") for n in (1, 2, 3, 4, 4)] + [(n, f"{prose(n)}\nrare line", "h") for n in (5, 6)] + [(6, f"{prose(n)}\nrare line", "h") for n in (7, 8)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    rated = rate_documents(docs, max_documents=3).collect()
+    assert len(rated) == len(rows) and all(r["kept"] for r in rated)
+    assert sorted((r["doc_id"], r["words_left"]) for r in rated) == [(1, 100), (2, 70), (3, 70), (4, 70), (4, 70), (5, 62), (6, 62), (6, 62), (6, 62)]
