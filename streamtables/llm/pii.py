@@ -5,8 +5,10 @@ found directly. These seeds then teach the corpus's own contexts: the two words
 before a seed are a pattern, and every other identifier-like string after the
 same words is a candidate. Patterns and candidates form a graph that is scored
 in turns: a pattern is trusted by the share of its occurrences that lead to
-trusted strings, a string by the patterns that lead to it. Candidates behind
-trusted patterns are reported as data of the pattern's kind.
+trusted strings, a string by the patterns that lead to it. A string that earns
+enough belief is reported wherever it stands, as data of its patterns' kind, and
+is a seed from then on: it may complete further patterns, which lead to further
+strings. This goes on until no string is added.
 
 A pattern's occurrences are counted over all texts, whatever follows, so common
 words before a few seeds earn no trust. Tables of patterns and candidates are
@@ -23,6 +25,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -109,16 +112,14 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if not any(a < end and start < b for start, end in taken):
                     own.append((-1, a, b))
             for kind, a, b in own:
-                context = _context(text, a)
-                if context:
-                    value = hashlib.blake2b(text[a:b].encode("utf-8", "replace"), digest_size=8).digest()
-                    finds.append((row, kind, a, b, int.from_bytes(value, "little", signed=True)))
-                    contexts.append(context)
+                value = hashlib.blake2b(text[a:b].encode("utf-8", "replace"), digest_size=8).digest()
+                finds.append((row, kind, a, b, int.from_bytes(value, "little", signed=True)))
+                contexts.append(_context(text, a))
         hashes, owner = _context_hashes(pa.array(contexts, pa.string()))
+        patterns = dict(zip(owner.tolist(), hashes.tolist()))
         by_row: list[list[dict]] = [[] for _ in spans]
-        for context, number in zip(hashes.tolist(), owner.tolist()):
-            row, kind, a, b, value = finds[number]
-            by_row[row].append({"kind": kind, "start": a, "end": b, "value": value, "pattern": context})
+        for number, (row, kind, a, b, value) in enumerate(finds):
+            by_row[row].append({"kind": kind, "start": a, "end": b, "value": value, "pattern": patterns.get(number)})
         span = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())])
         find = pa.struct([*span, pa.field("value", pa.int64()), pa.field("pattern", pa.int64())])
         yield pa.RecordBatch.from_arrays(
@@ -136,6 +137,27 @@ def _count_contexts(bitmap: np.ndarray, batches: Iterator[pa.RecordBatch]) -> It
             yield pa.RecordBatch.from_arrays([pa.array(patterns), pa.array(counts.astype(np.int64))], ["pattern", "n"])
 
 
+def _believed(graph: DataFrame, folder: str, min_seeds: int, min_trust: float, turns: int) -> DataFrame:
+    """Strings (value, known) not yet known that the patterns of known ones lead to; ``known`` is a kind or null."""
+    spark = graph.sparkSession
+    seeds = graph.where("known is not null").groupBy("pattern", F.col("known").alias("as")).agg(F.count("*").alias("seeds"))
+    links = graph.join(seeds.where(F.col("seeds") >= min_seeds).drop("seeds"), "pattern")
+    links = read_table(spark, write_table(links, f"{folder}/links"))
+    certain = F.when(F.col("known") == F.col("as"), 1.0).otherwise(0.0)
+    scored = links.withColumn("belief", certain)
+    for turn in range(turns):
+        trust = scored.groupBy("pattern", "as").agg((F.sum(F.col("n") * F.col("belief")) / F.max("total")).alias("trust"))
+        trust = read_table(spark, write_table(trust, f"{folder}/trust{turn}"))
+        doubt = F.exp(F.sum(F.log(F.greatest(F.lit(1e-9), 1 - F.col("trust")))))
+        belief = links.where("known is null").join(trust, ["pattern", "as"]).groupBy("value", "as").agg((1 - doubt).alias("_b"))
+        scored = links.join(belief, ["value", "as"], "left").withColumn(
+            "belief", F.greatest(certain, F.coalesce(F.col("_b"), F.lit(0.0)))
+        )
+    best = F.max_by("as", F.struct("_b", -F.col("as")))
+    added = belief.where(F.col("_b") >= min_trust).groupBy("value").agg(best.alias("known"))
+    return read_table(spark, write_table(added, f"{folder}/added"))
+
+
 def find_personal_data(
     docs: DataFrame, *, min_seeds: int = 3, min_trust: float = 0.5, turns: int = 3
 ) -> DataFrame:
@@ -143,7 +165,8 @@ def find_personal_data(
 
     ``spans`` holds what is found by form, ``found`` what patterns add, both as
     arrays of (kind, start, end); ``text_key`` is a hash of the text. A pattern
-    needs ``min_seeds`` different seeds and a trust of ``min_trust``.
+    needs ``min_seeds`` different seeds, a string a belief of ``min_trust`` after
+    ``turns`` turns of scoring.
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "pii")
@@ -153,37 +176,29 @@ def find_personal_data(
     rows = read_table(spark, write_table(rows, f"{run}/spans"))
 
     finds = rows.select("doc_id", "text_key", F.explode("finds").alias("find")).select("doc_id", "text_key", "find.*")
-    edges = finds.groupBy("pattern", "value").agg(F.max("kind").alias("kind"), F.count("*").alias("n"))
-    seeded = (
-        edges.where("kind >= 0").groupBy("pattern", "kind").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= min_seeds)
-    )
-    seeded = read_table(spark, write_table(seeded.select("pattern", F.col("kind").alias("as")), f"{run}/patterns"))
-    bitmap = key_bitmap(seeded, "pattern")
+    edges = finds.where("pattern is not null").groupBy("pattern", "value").agg(F.min("kind").alias("kind"), F.count("*").alias("n"))
+    # only these can ever have enough seeds and lead to something new
+    able = edges.groupBy("pattern").agg(F.count("*").alias("values"), F.min("kind").alias("kind"))
+    able = able.where((F.col("values") >= min_seeds) & (F.col("kind") < 0)).select("pattern")
+    able = read_table(spark, write_table(able, f"{run}/patterns"))
+    bitmap = key_bitmap(able, "pattern")
     totals = texts.select("text").mapInArrow(lambda batches: _count_contexts(bitmap, batches), "pattern bigint, n bigint")
     totals = totals.groupBy("pattern").agg(F.sum("n").alias("total"))
-    graph = edges.join(seeded.join(totals, "pattern"), "pattern")
+    graph = edges.drop("kind").join(able.join(totals, "pattern"), "pattern")
     graph = read_table(spark, write_table(graph, f"{run}/graph"))
 
-    known = F.when(F.col("kind") == F.col("as"), 1.0).otherwise(0.0)
-    scored = graph.withColumn("belief", known)
-    for turn in range(turns):
-        trust = scored.groupBy("pattern", "as").agg((F.sum(F.col("n") * F.col("belief")) / F.max("total")).alias("trust"))
-        trust = read_table(spark, write_table(trust, f"{run}/trust{turn}"))
-        doubt = F.exp(F.sum(F.log(F.greatest(F.lit(1e-9), 1 - F.col("trust")))))
-        belief = graph.where("kind < 0").join(trust, ["pattern", "as"]).groupBy("value", "as").agg((1 - doubt).alias("_b"))
-        scored = graph.join(belief, ["value", "as"], "left").withColumn(
-            "belief", F.greatest(known, F.coalesce(F.col("_b"), F.lit(0.0)))
-        )
-    trusted = trust.where(F.col("trust") >= min_trust)
-    span = F.struct(F.col("as").alias("kind"), "start", "end")
-    best = F.max_by(span, F.struct("trust", -F.col("as")))
+    known = finds.where("kind >= 0").groupBy("value").agg(F.max("kind").alias("known"))
+    known = read_table(spark, write_table(known, f"{run}/known0"))
+    for generation in count(1):
+        added = _believed(graph.join(known, "value", "left"), f"{run}/{generation}", min_seeds, min_trust, turns)
+        if added.isEmpty():
+            break
+        known = read_table(spark, write_table(known.unionByName(added), f"{run}/known{generation}"))
     found = (
         finds.where("kind < 0")
-        .join(trusted, "pattern")
-        .groupBy("doc_id", "text_key", "start")
-        .agg(best.alias("span"))
+        .join(known, "value")
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_set("span").alias("found"))
+        .agg(F.collect_set(F.struct(F.col("known").alias("kind"), "start", "end")).alias("found"))
     )
     found = read_table(spark, write_table(found, f"{run}/found"))
     same = (rows["text_key"] == found["text_key"]) & rows["doc_id"].eqNullSafe(found["doc_id"])

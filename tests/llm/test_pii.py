@@ -55,7 +55,20 @@ def test_contexts_of_seeds_reveal_unseen_numbers(spark):
     found = {r["doc_id"]: r for r in find_personal_data(docs).collect()}
     assert len(found) == len(rows)
     more = {number: [(KINDS[s["kind"]], rows[number][1][s["start"] : s["end"]]) for s in r["found"]] for number, r in found.items()}
-    assert {number: spans for number, spans in more.items() if spans} == {30: [("phone", "030 5559 9887")]}
+    assert {number: spans for number, spans in more.items() if spans} == {n: [("phone", "030 5559 9887")] for n in (30, 31)}
+
+
+def test_found_numbers_lead_to_further_contexts(spark):
+    # invented numbers: 'call me' has seeds, 'fax to' only numbers found after it, 'ring at' only those found after 'fax to'
+    local = [f"030 5559 98{k}" for k in range(10, 22)]
+    texts = [f"please call me +49 30 55501{k:02d} soon" for k in range(30)]
+    texts += [f"please call me {number} soon" for number in local[:4]]
+    texts += [f"send a fax to {number} now" for number in local[:8]]
+    texts += [f"or ring at {number} now" for number in local[4:]]
+    texts += [local[11], f"order {local[11]} things", "order 030 5559 9899 things"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["found"]] for r in find_personal_data(docs).collect()}
+    assert found == {n: [number for number in local if number in text] for n, text in enumerate(texts)}
 
 
 def test_redaction_keeps_columns_and_counts_characters(spark):
