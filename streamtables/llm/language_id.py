@@ -35,7 +35,8 @@ TRIGRAM_BITS = 16
 TRIGRAMS_PER_EVIDENCE = 8.0
 HOST_WEIGHT = 10.0
 _HIDDEN = re.compile(r"<!--.*?-->|<(script|style|nav)\b.*?</\1\s*>|<[^>]*>", re.DOTALL | re.IGNORECASE)
-_DECLARED = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([a-zA-Z]{2,3})", re.IGNORECASE)
+_PAGE_TAG = re.compile(r"<html\b", re.IGNORECASE)
+_DECLARED = re.compile(r"\blang\s*=\s*[\"']?([a-zA-Z]{2,3})", re.IGNORECASE)
 
 
 def visible_text(html: str | None) -> str:
@@ -43,6 +44,17 @@ def visible_text(html: str | None) -> str:
     return _HIDDEN.sub(" ", html or "")
 
 
+def declared_language(html: str | None) -> str:
+    """The language that a page's html tag names, wherever the tag stands; empty if there is none."""
+    html, at = html or "", 0
+    while tag := _PAGE_TAG.search(html, at):
+        at = html.find(">", tag.end())
+        at = len(html) if at < 0 else at
+        if match := _DECLARED.search(html, tag.end(), at):
+            return match[1].lower()
+    return ""
+
+
 def _trigrams(data: np.ndarray) -> np.ndarray:
     """The table place of the three bytes that start at each byte but the last two."""
     data = lower_ascii(data).astype(np.uint32)
@@ -88,8 +100,7 @@ def page_evidence(pages: DataFrame, languages: list[str], table: np.ndarray) ->
         for batch in batches:
             for block in text_blocks(batch):
                 html = block.column("text").to_pylist()
-                found = [_DECLARED.search(one or "", 0, 4096) for one in html]
-                declared = [match[1].lower() if match else "" for match in found]
+                declared = list(map(declared_language, html))
                 data, offsets = text_bytes(pa.array(map(visible_text, html), pa.string()))
                 scores = np.zeros((block.num_rows, len(languages)))
                 if len(data) > 2:

@@ -1,4 +1,4 @@
-from streamtables.llm.language_id import identify_languages, languages_job, visible_text
+from streamtables.llm.language_id import declared_language, identify_languages, languages_job, visible_text
 
 
 def test_visible_text():
@@ -6,6 +6,11 @@ def test_visible_text():
     assert visible_text(None) == ""
 
 
+def test_declared_language_is_found_anywhere():
+    assert declared_language(f"<!-- {'licence ' * 2000} -->\n<HTML class='a'\n lang = 'DE-at'>") == "de"
+    assert declared_language("<html><p lang=fr>") == declared_language(None) == declared_language("<html " * 200_000) == ""
+
+
 def test_held_out_accuracy_of_the_text_evidence(spark, mid_dir):
     documents = spark.read.parquet(f"{mid_dir}/documents.parquet").where("length(text) > 100")
     taught, held = documents.where("doc_id % 2 = 0"), documents.where("doc_id % 2 = 1")
