@@ -1,9 +1,10 @@
 """Identify the language of web pages by fusing several kinds of evidence.
 
 A page's visible text gives likelihoods by character trigrams. Its markup may
-declare a language, and its address may name one (a path part or the end of the
-host name). How far these two can be trusted is measured on the corpus itself:
-grouped aggregation compares them with what the texts say. Hosts tend to keep
+declare a language, its address may name one in a path part, and the host name's
+last part may hint at one, whatever it is. How far these three can be trusted is
+measured on the corpus itself: grouped aggregation compares them with what the
+texts say. Hosts tend to keep
 to a language, so each host has a prior, smoothed towards its site's (the last
 two parts of the host name), which is smoothed towards the whole corpus's. All
 factors are combined by Bayes' rule.
@@ -84,15 +85,16 @@ def fit_trigrams(texts: DataFrame, *, max_texts: int = 500) -> tuple[list[str],
 
 
 def page_evidence(pages: DataFrame, languages: list[str], table: np.ndarray) -> DataFrame:
-    """``page_id, host, site, declared, named, text``: likelihoods of the text and what markup and address say."""
+    """``page_id, host, site, declared, named, ending, text``: likelihoods of the text and what markup and address say."""
     named = "|".join(map(re.escape, languages))
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1))
     path = F.regexp_extract(F.lower("url"), rf"^[a-z][a-z0-9+.-]*://[^/?#]+/({named})(?:[/?#]|$)", 1)
-    ending = F.regexp_extract(host, rf"\.({named})$", 1)
+    ending = F.regexp_extract(host, r"\.([^.0-9][^.]*)\.?$", 1)
     given = pages.select(
         F.col("page_id").cast("bigint"),
         F.coalesce(host, F.lit("")).alias("host"),
-        F.coalesce(F.when(path != "", path).otherwise(ending), F.lit("")).alias("named"),
+        F.coalesce(path, F.lit("")).alias("named"),
+        F.coalesce(ending, F.lit("")).alias("ending"),
         F.col("html").cast("string").alias("text"),
     )
 
@@ -112,11 +114,11 @@ def page_evidence(pages: DataFrame, languages: list[str], table: np.ndarray) ->
                 scores = (scores - scores.max(axis=1, keepdims=True)) / TRIGRAMS_PER_EVIDENCE
                 likely = np.exp(np.maximum(scores, -30.0))
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(likely.ravel()), len(languages))
-                columns = [block.column(name) for name in ("page_id", "host", "named")]
+                columns = [block.column(name) for name in ("page_id", "host", "named", "ending")]
                 columns += [pa.array(declared, pa.string()), lists.cast(pa.list_(pa.float64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["page_id", "host", "named", "declared", "text"])
+                yield pa.RecordBatch.from_arrays(columns, ["page_id", "host", "named", "ending", "declared", "text"])
 
-    schema = "page_id bigint, host string, named string, declared string, text array<double>"
+    schema = "page_id bigint, host string, named string, ending string, declared string, text array<double>"
     site = F.array_join(F.slice(F.reverse(F.split("host", r"\.")), 1, 2), ".")
     return given.mapInArrow(weigh, schema).withColumn("site", site)
 
@@ -159,8 +161,10 @@ def identify_languages(pages: DataFrame, texts: DataFrame, *, max_texts: int = 5
         return counted.select(column, F.when(F.col(column) != "", F.array(*likely)).alias(f"{column}_likely"))
 
     even = F.array(*[F.lit(1.0)] * count)
-    fused = evidence.join(trust("declared"), "declared", "left").join(trust("named"), "named", "left")
-    page = _product("text", F.coalesce("declared_likely", even), F.coalesce("named_likely", even)).alias("page")
+    fused = evidence
+    for column in ("declared", "named", "ending"):
+        fused = fused.join(trust(column), column, "left")
+    page = _product("text", *[F.coalesce(f"{column}_likely", even) for column in ("declared", "named", "ending")]).alias("page")
     fused = read_table(spark, write_table(fused.select("page_id", "host", "site", "declared", "text", page), f"{run}/pages"))
 
     def smoothed(counts: list[str], above: list[Column]) -> Column:

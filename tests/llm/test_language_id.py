@@ -32,6 +32,16 @@ def test_other_evidence_decides_where_the_text_is_silent(spark):
     assert identify_languages(pages.where("false"), texts).collect() == []
 
 
+def test_any_ending_of_a_host_name_is_evidence(spark):
+    # invented texts in two made-up languages; no ending spells a language
+    texts = spark.createDataFrame([("lorem dolor amet " * 9, "aa"), ("zikka wuzzo kwixx " * 9, "bb")], "text string, lang string")
+    rows = [(n, f"http://site{n}.yy/", "lorem dolor amet") for n in range(40)] + [(n, f"http://site{n}.zz/", "zikka wuzzo kwixx") for n in range(40, 60)]
+    rows += [(60, "http://new.zz/", ""), (61, "http://new.yy:80/", ""), (62, "http://10.0.0.1/", "")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {r["page_id"]: r["lang"] for r in identify_languages(pages, texts).collect()}
+    assert [found[n] for n in (60, 61, 62)] == ["bb", "aa", "aa"]
+
+
 def test_declared_languages_of_the_tables_mostly_agree(spark, small_dir):
     rows = languages_job(spark, small_dir).collect()
     assert rows and all(r["lang"] and 0 < r["probability"] <= 1 for r in rows)
