@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.llm.mixing import document_levels, mix_sources
+from streamtables.llm.mixing import DOCUMENT_WEIGHTS, document_levels, mix_sources
 from streamtables.llm.packing import default_vocabulary, pack_documents
 from streamtables.llm.pii import find_personal_data, redact
 from streamtables.llm.shingle_join import near_duplicate_groups
@@ -39,8 +39,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Nine tenths of the tokens, taken from the largest sources only as far as the others cannot fill them."""
-    mixed = mix_sources(docs, levels=document_levels(), budget_share=0.9, max_epochs=1)
+    """Nine tenths of the tokens, shared by target weights; what a source cannot fill goes to the others."""
+    mixed = mix_sources(docs, levels=document_levels(), weights=DOCUMENT_WEIGHTS, budget_share=0.9, max_epochs=1)
     return mixed.select(*docs.columns)
 
 

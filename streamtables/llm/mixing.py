@@ -33,6 +33,8 @@ from streamtables.llm.workspace import new_run_dir
 from streamtables.sinks.tables import read_table, write_table
 
 CHUNK_DOCUMENTS = 2_000
+# the first domain counts twice; English gets four parts, German and French two each, any other language one
+DOCUMENT_WEIGHTS = {"domain": {"0": 2.0}, "lang": {"en": 4.0, "de": 2.0, "fr": 2.0}}
 
 
 def word_tokens(text: str = "text") -> Column:
@@ -141,10 +143,10 @@ def document_levels() -> dict[str, Column]:
 
 
 def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One corpus's worth of tokens, mixed evenly over domains, languages and sources, no document more than four times.
+    """One corpus's worth of tokens, mixed to ``DOCUMENT_WEIGHTS``, no document more than four times.
 
     Returns ``doc_id, lang, source, epoch``, one row per use of a document.
     """
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    mixed = mix_sources(documents, levels=document_levels(), max_epochs=4)
+    mixed = mix_sources(documents, levels=document_levels(), weights=DOCUMENT_WEIGHTS, max_epochs=4)
     return mixed.select("doc_id", "lang", "source", "epoch")

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -17,3 +18,10 @@ def test_stages_return_documents_and_the_last_packs_them(spark, request, folder,
     assert docs.select("doc_id").distinct().count() == count
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, tables_dir)
     assert pieces.select("doc_id").distinct().count() == count
+
+
+def test_the_heavier_domain_is_kept_whole(spark, mid_dir):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    first = F.col("source").isin([f"src{n}" for n in range(5)])
+    mixed = corpus_pipeline.mixed_sources(spark, docs, mid_dir)
+    assert mixed.where(first).count() == docs.where(first).count() and mixed.count() < docs.count()

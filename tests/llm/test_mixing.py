@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from streamtables.llm.mixing import leaf_budgets, mix_sources
+from streamtables.llm.mixing import leaf_budgets, mix_sources, mixing_job, word_tokens
 
 
 def levels():
@@ -51,3 +51,10 @@ def test_same_seed_same_choice_and_clashing_columns(spark):
     ]
     assert picks[0] == picks[1] != picks[2]
     assert mix_sources(docs.where("false"), levels=levels()).collect() == []
+
+
+def test_documents_are_mixed_to_unequal_weights(spark, mid_dir):
+    documents = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", word_tokens().alias("tokens"))
+    used = mixing_job(spark, mid_dir).join(documents, "doc_id").groupBy("lang").agg(F.sum("tokens").alias("tokens"))
+    tokens = {r["lang"]: r["tokens"] for r in used.collect()}
+    assert tokens["en"] > 1.5 * tokens["de"] and tokens["en"] > 1.5 * tokens["fr"] and tokens["en"] > 2.5 * tokens["es"]
