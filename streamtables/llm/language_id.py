@@ -35,14 +35,34 @@ TRIGRAM_BITS = 16
 # trigrams of one text are far from independent; so many count as one piece of evidence
 TRIGRAMS_PER_EVIDENCE = 8.0
 HOST_WEIGHT = 10.0
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|nav)\b.*?</\1\s*>|<[^>]*>", re.DOTALL | re.IGNORECASE)
+_HIDDEN = re.compile(r"<(script|style|nav)\b", re.IGNORECASE)
+_CLOSING = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style", "nav")}
+_COMMENT = re.compile("-->")
 _PAGE_TAG = re.compile(r"<html\b", re.IGNORECASE)
 _DECLARED = re.compile(r"\blang\s*=\s*[\"']?([a-zA-Z]{2,3})", re.IGNORECASE)
 
 
 def visible_text(html: str | None) -> str:
-    """A page's text without markup, scripts, styles and navigation."""
-    return _HIDDEN.sub(" ", html or "")
+    """A page's text without markup, scripts, styles and navigation.
+
+    An element or comment that is never closed hides nothing but its tag. Each
+    part of the page is read at most once for every kind of closing."""
+    html, shown, at = html or "", [], 0
+    unclosed: set[re.Pattern[str]] = set()
+    while (start := html.find("<", at)) >= 0:
+        element = _HIDDEN.match(html, start)
+        closing = _COMMENT if html.startswith("<!--", start) else _CLOSING[element[1].lower()] if element else None
+        end = None
+        if closing is not None and closing not in unclosed:
+            end = closing.search(html, start + 4)
+            if end is None:
+                unclosed.add(closing)
+        stop = end.end() if end else html.find(">", start) + 1
+        if not stop:
+            break
+        shown += html[at:start], " "
+        at = stop
+    return "".join(shown) + html[at:]
 
 
 def declared_language(html: str | None) -> str:

@@ -19,6 +19,7 @@ one by one, so repeated rows take room each; an empty table packs to nothing.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -46,13 +47,15 @@ class WordTokenizer:
     """Token ids of whole texts from a vocabulary that never joins letters across white space.
 
     Words recur, so each is tokenised once and remembered (up to a bound, after
-    which the memory starts afresh); a text's ids are those of its words.
+    which the memory starts afresh); a text's ids are those of its words. A text
+    that may hold a special token of the vocabulary is tokenised as a whole.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        special = {token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values()}
+        self._special = "|".join(map(re.escape, sorted(special)))
         vocabulary = self._tokenizer.get_vocab()
         self._closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._closes[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
@@ -78,7 +81,21 @@ class WordTokenizer:
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's number of ids."""
-        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        texts = pc.fill_null(texts, "")
+        lowered = pc.ascii_lower(texts)
+        if self._special:
+            whole = pc.match_substring_regex(lowered, self._special)
+            if pc.any(whole).as_py():
+                ids, counts = self._word_ids(pc.if_else(whole, "", lowered))
+                parts = np.split(ids, np.cumsum(counts)[:-1])
+                places = np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist()
+                for place, own in zip(places, self._encode(texts.filter(whole).to_pylist())):
+                    parts[place] = own
+                return np.concatenate(parts), np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
+        return self._word_ids(lowered)
+
+    def _word_ids(self, lowered: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = pc.ascii_split_whitespace(lowered)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self._known) > _CACHED_WORDS:
@@ -167,8 +184,52 @@ def best_fit(lengths: np.ndarray, size: int) -> list[list[int]]:
     return bins
 
 
-def empty_by_exchange(bins: list[list[int]], lengths: np.ndarray, size: int, patience: int = 24) -> list[list[int]]:
-    """Take sequences apart, emptiest first, until ``patience`` of them in a row resist.
+class _Underfull:
+    """What sequences with room offer to one that is being emptied."""
+
+    def __init__(self, bins: list[list[int]], lengths: np.ndarray, fill: np.ndarray, size: int, source: int):
+        under = np.flatnonzero((fill > 0) & (fill < size))
+        under = under[under != source]
+        # for every length, the roomiest sequence that holds a piece of it
+        owner = np.repeat(under, [len(bins[b]) for b in under])
+        held = lengths[[item for b in under for item in bins[b]]] if len(under) else np.zeros(0, dtype=np.int64)
+        order = np.argsort(size - fill[owner], kind="stable")
+        self.holder = np.full(size + 1, -1)
+        self.holder[held[order]] = owner[order]
+        self.by_room = under[np.argsort(size - fill[under], kind="stable")]
+
+    def exchange(
+        self, bins: list[list[int]], lengths: np.ndarray, fill: np.ndarray, size: int, source: int
+    ) -> tuple[list[int], int, list[int]] | None:
+        """Pieces of ``source``, the sequence they can go to and what comes back for them, or None."""
+        by_length = {int(lengths[item]): item for item in bins[source]}
+        own = sorted(by_length, reverse=True)
+        rooms = size - fill[self.by_room]
+        for length in own:
+            fits = self.by_room[rooms >= length]
+            if len(fits):
+                return [by_length[length]], int(fits[np.argmin(size - fill[fits])]), []
+        groups = [[by_length[length]] for length in own]
+        for place, length in enumerate(own):
+            twice = [item for item in bins[source] if lengths[item] == length][:2]
+            groups += [twice] if len(twice) == 2 else []
+            groups += [[by_length[length], by_length[other]] for other in own[place + 1 :]]
+        room = np.where(self.holder >= 0, size - fill[self.holder], -1)
+        steps = np.arange(size + 1)
+        for group in groups:
+            total = int(lengths[group].sum())
+            gain = total - steps[:total]
+            able = np.flatnonzero((room[:total] >= gain) & (fill[self.holder[:total]] + gain > fill[source]))
+            for length in able.tolist():  # the shortest piece in return leaves the source emptiest
+                target = int(self.holder[length])
+                back = next((item for item in bins[target] if lengths[item] == length), None)
+                if back is not None:
+                    return group, target, [back]
+        return None
+
+
+def empty_by_exchange(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[list[int]]:
+    """Take sequences apart, emptiest first, until all that have room have resisted since one was emptied.
 
     Every step fills another sequence further at the expense of the one being
     emptied, so squared fill only grows and the search ends. A sequence that
@@ -177,68 +238,31 @@ def empty_by_exchange(bins: list[list[int]], lengths: np.ndarray, size: int, pat
     """
     fill = np.array([int(lengths[items].sum()) for items in bins], dtype=np.int64)
     least = -(-int(lengths.sum()) // size)
-    alive, failures, tried = len(bins), 0, np.zeros(len(bins), dtype=bool)
-    steps = np.arange(size + 1)
-    while alive > least and failures < patience:
-        candidates = np.where((fill > 0) & ~tried, fill, size + 1)
+    alive, tried = len(bins), np.zeros(len(bins), dtype=bool)
+    while alive > least:
+        candidates = np.where((fill > 0) & (fill < size) & ~tried, fill, size + 1)
         source = int(candidates.argmin())
         if candidates[source] > size:
             break
         tried[source] = True
-        under = np.flatnonzero((fill > 0) & (fill < size))
-        under = under[under != source]
-        # for every length, the roomiest underfull sequence that holds a piece of it
-        owner = np.repeat(under, [len(bins[b]) for b in under])
-        held = lengths[[item for b in under for item in bins[b]]] if len(under) else np.zeros(0, dtype=np.int64)
-        order = np.argsort(size - fill[owner], kind="stable")
-        holder = np.full(size + 1, -1)
-        holder[held[order]] = owner[order]
-        by_room = under[np.argsort(size - fill[under], kind="stable")]
-        moved = True
-        while moved and bins[source]:
-            moved = False
-            own = sorted(bins[source], key=lambda item: -int(lengths[item]))
-            rooms = size - fill[by_room]
-            for item in own:
-                length = int(lengths[item])
-                fits = by_room[rooms >= length]
-                if len(fits):
-                    target = int(fits[np.argmin(size - fill[fits])])
-                    bins[source].remove(item)
-                    bins[target].append(item)
-                    fill[source] -= length
-                    fill[target] += length
-                    moved = True
+        offers, fresh = _Underfull(bins, lengths, fill, size, source), True
+        while bins[source]:
+            found = offers.exchange(bins, lengths, fill, size, source)
+            if found is None:
+                if fresh:
                     break
-            if moved:
+                offers, fresh = _Underfull(bins, lengths, fill, size, source), True
                 continue
-            room = np.where(holder >= 0, size - fill[holder], -1)
-            groups = [[item] for item in own] + [[a, b] for k, a in enumerate(own[:12]) for b in own[k + 1 : 12]]
-            for group in groups:
-                total = int(lengths[group].sum())
-                if total > size:
-                    continue
-                gain = total - steps[:total]
-                able = np.flatnonzero((room[:total] >= gain) & (fill[holder[:total]] + gain > fill[source]))
-                for length in able[:4].tolist():  # the shortest piece in return leaves the source emptiest
-                    target = int(holder[length])
-                    back = next((item for item in bins[target] if lengths[item] == length), None)
-                    if back is None or size - fill[target] < total - length:
-                        continue
-                    bins[target].remove(back)
-                    bins[target] += group
-                    bins[source] = [item for item in bins[source] if item not in group] + [back]
-                    fill[source] -= total - length
-                    fill[target] += total - length
-                    moved = True
-                    break
-                if moved:
-                    break
-        if bins[source]:
-            failures += 1
-        else:
-            alive, failures = alive - 1, 0
-            tried[:] = fill == 0
+            given, target, back = found
+            bins[target] = [item for item in bins[target] if item not in back] + given
+            bins[source] = [item for item in bins[source] if item not in given] + back
+            moved = int(lengths[given].sum()) - int(lengths[back].sum()) if back else int(lengths[given].sum())
+            fill[source] -= moved
+            fill[target] += moved
+            fresh = False
+        if not bins[source]:
+            alive -= 1
+            tried[:] = False
     return [items for items in bins if items]
 
 

@@ -24,8 +24,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
-from itertools import count
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,6 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LIKE = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){5,18}(?![0-9])|[^\s@]{1,64}@[^\s@]{1,255}")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_CONTEXT_REACH = 256
 _SPANS = "array<struct<kind:int,start:bigint,end:bigint>>"
 
 
@@ -79,15 +79,25 @@ def spans_by_form(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _context(text: str, start: int) -> str:
-    """The two words before the word that ``start`` lies in; empty if there are not two nearby."""
-    reach = max(0, start - _CONTEXT_REACH)
-    words = list(_WORD.finditer(text, reach, start))
-    if words and words[-1].end() == start:
-        words.pop()
-    if len(words) < 2 or (reach and words[-2].start() == reach):
-        return ""
-    return f"{words[-2][0]} {words[-1][0]}"
+def _contexts(text: str, starts: list[int]) -> list[str]:
+    """For each start, the two words before the word that it lies in; empty if there are not two."""
+    words = [match.span() for match in _WORD.finditer(text)] if starts else []
+    begins = [begin for begin, _ in words]
+    places = [bisect_right(begins, start) - 1 for start in starts]
+    return [" ".join(text[a:b] for a, b in words[at - 2 : at]) if at >= 2 else "" for at in places]
+
+
+def _apart(taken: list[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """Tells whether a span overlaps none of ``taken``."""
+    taken = sorted(taken)
+    begins = [start for start, _ in taken]
+    reached = list(accumulate((end for _, end in taken), max))
+
+    def apart(start: int, end: int) -> bool:
+        before = bisect_left(begins, end)
+        return not before or reached[before - 1] <= start
+
+    return apart
 
 
 def _context_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,15 +116,12 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text in enumerate(batch.column("text").to_pylist()):
             own = spans_by_form(text or "")
             spans.append([{"kind": k, "start": a, "end": b} for k, a, b in own])
-            taken = sorted((a, b) for _, a, b in own)
-            for match in _LIKE.finditer(text or ""):
-                a, b = match.span()
-                if not any(a < end and start < b for start, end in taken):
-                    own.append((-1, a, b))
+            apart = _apart([(a, b) for _, a, b in own])
+            own += [(-1, *match.span()) for match in _LIKE.finditer(text or "") if apart(*match.span())]
+            contexts += _contexts(text or "", [a for _, a, _ in own])
             for kind, a, b in own:
                 value = hashlib.blake2b(text[a:b].encode("utf-8", "replace"), digest_size=8).digest()
                 finds.append((row, kind, a, b, int.from_bytes(value, "little", signed=True)))
-                contexts.append(_context(text, a))
         hashes, owner = _context_hashes(pa.array(contexts, pa.string()))
         patterns = dict(zip(owner.tolist(), hashes.tolist()))
         by_row: list[list[dict]] = [[] for _ in spans]
@@ -215,14 +222,16 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     Columns stay as they are; ``n_chars``, where there is one, is counted anew.
     """
     names = docs.columns
-    marked = spans.select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.concat("spans", "found").alias("_spans")
-    ).where(F.size("_spans") > 0).dropDuplicates(["_id", "_key"])
+    # no name of the documents' own columns starts with this
+    mark = "_" * (1 + max(map(len, names)))
+    owner, key, listed = f"{mark}id", f"{mark}key", f"{mark}spans"
+    marked = spans.select(F.col("doc_id").alias(owner), F.col("text_key").alias(key), F.concat("spans", "found").alias(listed))
+    marked = marked.where(F.size(listed) > 0).dropDuplicates([owner, key])
 
     def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, found in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist()):
+            for text, found in zip(batch.column("text").to_pylist(), batch.column(listed).to_pylist()):
                 parts, at = [], 0
                 for span in sorted(found or [], key=lambda s: (s["start"], -s["end"])):
                     if span["start"] >= at:
@@ -232,8 +241,8 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
             columns = dict(zip(batch.schema.names, batch.columns)) | {"text": pa.array(texts, pa.string())}
             yield pa.RecordBatch.from_arrays([columns[name] for name in names], names)
 
-    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    result = docs.join(marked, same, "left").drop("_id", "_key").mapInArrow(masked, docs.schema)
+    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col(owner)) & (F.xxhash64("text") == F.col(key))
+    result = docs.join(marked, same, "left").drop(owner, key).mapInArrow(masked, docs.schema)
     return result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in names else result
 
 

@@ -15,7 +15,9 @@ connect. The join loses no link and never lists all pairs of a group:
 3. *Verify.* Texts joined by index entries form a neighbourhood, in which the
    exact overlaps are counted. A text is compared with the others until all
    pairs not yet compared already are in one group. A neighbourhood too large
-   for one task is split into blocks that are verified two by two.
+   for one task is split into blocks. Each is verified together with a few texts
+   that all blocks get, which joins a large family into one group at once; only
+   the texts outside that group then meet all other blocks.
 
 Exact copies are one node throughout, so a much copied text costs no more than
 another.
@@ -52,6 +54,10 @@ from streamtables.sinks.tables import read_table, write_table
 
 FREQUENT = 64
 BLOCK_TOKENS = 1_500_000
+# Texts of a split neighbourhood that every block gets, about.
+PIVOTS = 16
+# Up to here a token's exact frequency counts; all more frequent ones rank equal.
+_COUNTED = 1_024
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -139,9 +145,9 @@ def _least_hashed(texts: DataFrame, words: int, percent: int, smallest: int) ->
                 ends = np.cumsum(length)
                 at = np.repeat(begins - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)
                 ids = block.column("doc_id").take(pa.array(np.repeat(np.arange(len(sizes)), length)))
-                yield _batch({"token": tokens[at], "doc_id": ids})
+                yield _batch({"token": tokens[at], "doc_id": ids, "size": np.repeat(sizes, length)})
 
-    return texts.mapInArrow(prefixes, "token bigint, doc_id bigint")
+    return texts.mapInArrow(prefixes, "token bigint, doc_id bigint, size bigint")
 
 
 def _full_sets(texts: DataFrame, words: int) -> DataFrame:
@@ -156,6 +162,42 @@ def _full_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(full, "doc_id bigint, size bigint, tokens array<bigint>")
 
 
+def _shared_tokens(tokens: DataFrame, most: int) -> DataFrame:
+    """Rows (token, doc_id, size) whose token other rows have too, with its frequency ``n``.
+
+    Rows are ordered by token and then by text, so a token of very many texts
+    spreads over tasks. ``n`` is at most ``most + 1``, which also stands for the
+    first and last token of a task, whose other rows may be in the next one: every
+    row of a token has the same ``n``, and no shared token is missed.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, first, passed = None, True, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+            token = table.column("token").to_numpy()
+            begins = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
+            lengths = np.diff(np.append(begins, len(token)))
+            if first or token[0] == passed:
+                lengths[0] = max(lengths[0], most + 1)
+            open_run, last = int(begins[-1]), int(token[-1])
+            whole = len(token) if lengths[-1] > most else open_run
+            first = first and last == token[0]
+            passed = last if whole > open_run else None
+            held = table.slice(whole).to_batches()[0] if whole < len(token) else None
+            yield from kept(table.slice(0, whole), np.repeat(np.minimum(lengths, most + 1), np.diff(np.append(begins, len(token))))[:whole])
+        if held is not None:
+            yield from kept(pa.Table.from_batches([held]), np.full(held.num_rows, most + 1))
+
+    def kept(table: pa.Table, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield from table.append_column("n", pa.array(n.astype(np.int64))).filter(pa.array(n > 1)).to_batches()
+
+    ordered = tokens.repartitionByRange("token", "doc_id").sortWithinPartitions("token", "doc_id")
+    return ordered.mapInArrow(counted, "token bigint, doc_id bigint, size bigint, n bigint")
+
+
 def _signatures(counted: DataFrame, percent: int, frequent: int) -> DataFrame:
     """Index entries of each set, from its size and its shared tokens with their frequencies."""
 
@@ -197,9 +239,11 @@ def _signatures(counted: DataFrame, percent: int, frequent: int) -> DataFrame:
     return counted.mapInArrow(entries, "entry bigint, doc_id bigint")
 
 
-def link_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+def link_groups(sets: list[np.ndarray], percent: int, joined: np.ndarray | None = None) -> np.ndarray:
     """The smallest index that links connect each set with, by exact overlaps.
 
+    ``joined`` flags sets that are known to be in one group.
+
     A set is compared with all others at once through the positions of its
     shingles. Sets of the largest group are left for last: once every set that
     is still to be compared lies in one group, no comparison can change it.
@@ -216,6 +260,8 @@ def link_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     rank[order] = np.repeat(np.arange(len(new)), run)
     begins = np.cumsum(sizes) - sizes
     group = np.arange(count)
+    if joined is not None and joined.any():
+        group[joined] = np.flatnonzero(joined)[0]
     waiting = np.ones(count, dtype=bool)
     while True:
         left = np.flatnonzero(waiting)
@@ -235,38 +281,80 @@ def link_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
         overlap = np.bincount(holders[at], minlength=count)
         similar = 100 * overlap >= percent * (sizes + sizes[one] - overlap)
         similar[one] = True
-        joined = np.unique(group[similar])
-        if len(joined) > 1:
-            group[np.isin(group, joined)] = joined[0]
+        linked = np.unique(group[similar])
+        if len(linked) > 1:
+            group[np.isin(group, linked)] = linked[0]
 
 
 def _verified(blocks: DataFrame, percent: int) -> DataFrame:
-    """Links that connect the groups within each block pair; rows arrive sorted by it."""
+    """Links that connect the groups within each block (place, one, two) of sets."""
 
-    def links(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
-        group = link_groups(sets, percent)
+    def links(rows: list[tuple[int, bool, np.ndarray]]) -> pa.RecordBatch:
+        ids, joined, sets = zip(*rows)
+        group = link_groups(list(sets), percent, np.array(joined))
         own = np.array(ids, dtype=np.int64)
         found = np.flatnonzero(group != np.arange(len(group)))
         return _batch({"a": own[found], "b": own[group[found]]})
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, sets = None, [], []
+        key, rows = None, []
         for batch in batches:
             lists = batch.column("tokens")
             values = lists.flatten().to_numpy()
             keys = zip(*(batch.column(name).to_pylist() for name in ("place", "one", "two")))
-            names = batch.column("doc_id").to_pylist()
-            for (row, start, end), now in zip(_slices(lists.value_lengths().to_numpy()), keys):
+            named = zip(batch.column("doc_id").to_pylist(), batch.column("joined").to_pylist())
+            for (_, start, end), now, (doc_id, joined) in zip(_slices(lists.value_lengths().to_numpy()), keys, named):
                 if now != key:
-                    if len(ids) > 1:
-                        yield links(ids, sets)
-                    key, ids, sets = now, [], []
-                ids.append(names[row])
-                sets.append(values[start:end].copy())
-        if len(ids) > 1:
-            yield links(ids, sets)
+                    if len(rows) > 1:
+                        yield links(rows)
+                    key, rows = now, []
+                rows.append((doc_id, joined, values[start:end].copy()))
+        if len(rows) > 1:
+            yield links(rows)
+
+    key = ["place", "one", "two"]
+    sets = blocks.select(*key, "doc_id", "joined", "tokens")
+    return sets.repartition(*key).sortWithinPartitions(*key).mapInArrow(verify, "a bigint, b bigint")
 
-    return blocks.mapInArrow(verify, "a bigint, b bigint")
+
+def _blocks(sets: DataFrame, block_tokens: int, name: str) -> DataFrame:
+    """Per place, how many blocks (column ``name``) its sets need, and its number of sets."""
+    needed = F.ceil(F.sum("size") / block_tokens).cast("int")
+    return sets.groupBy("place").agg(needed.alias(name), F.count("*").alias("members"))
+
+
+def _links(placed: DataFrame, percent: int, block_tokens: int, folder: str) -> DataFrame:
+    """Links that connect similar sets of each place (place, doc_id, size, tokens)."""
+    spark = placed.sparkSession
+    blocks = _blocks(placed, block_tokens, "blocks")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.col("members")) < PIVOTS)
+    everywhere = F.when(pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    dealt = placed.join(blocks, "place").select("*", F.explode(everywhere).alias("one"), F.lit(0).alias("two"), F.lit(False).alias("joined"))
+    links = read_table(spark, write_table(_verified(dealt, percent), f"{folder}/links"))
+    split = blocks.where("blocks > 1").drop("members")
+    if split.isEmpty():
+        return links
+
+    # the largest group of each split place is done; the others meet all blocks
+    large = placed.join(split, "place").withColumn("own", own)
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    grouped = large.select("place", "doc_id").join(groups, "doc_id", "left")
+    grouped = grouped.select("place", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    largest = grouped.groupBy("place", "component").agg(F.count("*").alias("n"))
+    largest = largest.groupBy("place").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    known = grouped.join(largest, "place").select("doc_id", (F.col("component") == F.col("largest")).alias("joined"))
+    large = read_table(spark, write_table(large.join(known, "doc_id"), f"{folder}/large"))
+    others = large.where("not joined")
+    rest = _blocks(others, block_tokens, "rest").drop("members")
+    inside = large.where("joined").join(rest, "place")
+    inside = inside.select("*", F.col("own").alias("one"), F.explode(F.sequence(F.lit(0), F.col("rest") - 1)).alias("two"))
+    others = others.join(rest, "place").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("rest")).cast("int"))
+    with_inside = others.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("one"), F.col("part").alias("two"))
+    each = others.select("*", F.explode(F.sequence(F.lit(0), F.col("rest") - 1)).alias("each"))
+    among = each.select(*others.columns, (-1 - F.least("part", "each")).alias("one"), F.greatest("part", "each").alias("two"))
+    columns = ["place", "one", "two", "doc_id", "joined", "tokens"]
+    return links.union(_verified(inside.select(columns).union(with_inside.select(columns)).union(among.select(columns)), percent))
 
 
 def near_duplicate_groups(
@@ -293,9 +381,7 @@ def near_duplicate_groups(
 
     # below this size, sets that differ cannot be similar
     smallest = next(n for n in range(1, 101) if 100 * n >= percent * (n + 1))
-    tokens = _least_hashed(named, words, percent, smallest)
-    repeated = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
-    shared = tokens.join(repeated, "token").groupBy("doc_id").agg(F.count("*").alias("n"))
+    shared = _shared_tokens(_least_hashed(named, words, percent, smallest), 1).groupBy("doc_id").agg(F.count("*").alias("n"))
     firsts = copies.where(F.col("size") >= smallest).groupBy(F.col("first_id").alias("doc_id"))
     firsts = firsts.agg(F.min("size").alias("size"))
     smaller = f"((size * {percent} + 99) div 100)"  # the smallest similar set
@@ -303,9 +389,8 @@ def near_duplicate_groups(
     candidates = kept(shared.join(firsts, "doc_id").where(enough).select("doc_id"), "candidates")
 
     sets = kept(_full_sets(rows_of_keys(named, candidates, "doc_id"), words).where(F.col("size") >= smallest), "sets")
-    members = sets.select("doc_id", "size", F.explode("tokens").alias("token"))
-    counts = members.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = members.join(counts, "token").groupBy("doc_id", "size")
+    members = sets.select(F.explode("tokens").alias("token"), "doc_id", "size")
+    ranked = _shared_tokens(members, _COUNTED).groupBy("doc_id", "size")
     entries = kept(
         _signatures(ranked.agg(F.collect_list(F.struct("n", "token")).alias("shared")), percent, frequent), "entries"
     )
@@ -313,21 +398,7 @@ def near_duplicate_groups(
     met = entries.join(heads, "entry").select(F.col("doc_id").alias("a"), "b").distinct()
     places = connected_components(met).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "place")
 
-    placed = sets.join(places, "doc_id")
-    blocks = placed.groupBy("place").agg(F.ceil(F.sum("size") / block_tokens).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(
-        F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-            F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != F.col("own"))
-        )
-    )
-    paired = placed.join(blocks, "place").withColumn("own", own).withColumn("other", other)
-    paired = paired.select(
-        "place", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "doc_id", "tokens"
-    )
-    key = ["place", "one", "two"]
-    links = _verified(paired.repartition(*key).sortWithinPartitions(*key), percent)
-    groups = connected_components(links)
+    groups = connected_components(_links(sets.join(places, "doc_id"), percent, block_tokens, run))
 
     first = F.coalesce("component", "first_id")
     copies = copies.join(groups, copies["first_id"] == groups["node"], "left").select(*same_set, first.alias("group_id"))

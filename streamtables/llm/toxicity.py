@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.llm.workspace import new_run_dir
-from streamtables.llm.textarrays import mix, span_hashes, text_blocks, text_bytes, window_hashes, word_spans
+from streamtables.llm.textarrays import span_hashes, text_blocks, text_bytes, window_hashes, word_spans
 from streamtables.sinks.tables import read_table, write_table
 
 # Letters of other scripts and signs that are read as a Latin letter.
@@ -44,6 +44,8 @@ LOOKALIKES = {
 _FULL_WIDTH = {chr(0xFF01 + k): chr(0x21 + k) for k in range(94)}
 _FOLD = str.maketrans(LOOKALIKES | {wide: LOOKALIKES.get(plain, plain) for wide, plain in _FULL_WIDTH.items()})
 _WORD = re.compile(r"[^\W_]+")
+_LAST_WORD = re.compile(r"[^\W_]+ $")
+_NEXT_WORD = re.compile(r"[^\W_]* [^\W_]+")
 STEM_LENGTHS = (4, 5, 6, 7)
 _BLOCK = 1 << 16
 
@@ -122,7 +124,7 @@ def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data, offsets = text_bytes(block.column("text"))
             starts, ends, owner = word_spans(data, offsets)
             windows, at = window_hashes(span_hashes(data, starts, ends), owner, 5)
-            least = mix(np.arange(block.num_rows, dtype=np.uint64) + mix(offsets[1:].astype(np.uint64)))
+            least = span_hashes(data, offsets[:-1], offsets[1:])  # shorter texts are told apart as a whole
             if len(at):
                 first = np.flatnonzero(np.diff(owner[at], prepend=-1))
                 least[owner[at[first]]] = np.minimum.reduceat(windows, first)
@@ -170,8 +172,9 @@ def _exception_counts(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> It
             folded = fold(text)
             phrases = set()
             for start, end, _ in lexicon.matches(folded):
-                before = re.search(r"[^\W_]+ $", folded[max(0, start - 40) : start])
-                after = re.match(r"[^\W_]* [^\W_]+", folded[end : end + 60])
+                spaced = folded[max(0, start - 1) : start] == " "
+                before = _LAST_WORD.search(folded, folded.rfind(" ", 0, start - 1) + 1, start) if spaced else None
+                after = _NEXT_WORD.match(folded, end)
                 if before:
                     phrases.add(before[0] + folded[start:end])
                 if after:

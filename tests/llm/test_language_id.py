@@ -45,3 +45,11 @@ def test_any_ending_of_a_host_name_is_evidence(spark):
 def test_declared_languages_of_the_tables_mostly_agree(spark, small_dir):
     rows = languages_job(spark, small_dir).collect()
     assert rows and all(r["lang"] and 0 < r["probability"] <= 1 for r in rows)
+
+
+def test_markup_that_is_never_closed_takes_linear_time():
+    assert visible_text("a<b>c</b> 1 < 2") == "a c  1 < 2"
+    assert visible_text("x<!-- y <b> --> z<SCRIPT>hidden</Script >w<nav>left") == "x  z w left"
+    for tag in ("<script>", "<!--", "<", "<style"):
+        page = f"seen {tag * 400_000}"
+        assert visible_text(page).startswith("seen ")

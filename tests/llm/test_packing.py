@@ -10,14 +10,13 @@ from streamtables.llm.packing import best_fit, default_vocabulary, empty_by_exch
 
 def test_pieces_are_the_tokenizers_ids_and_fill_sequences_without_gaps(spark):
     rng = random.Random(2)
-    words = ["Thing.", "it's", "ÉTÉ", "don't", "a1b2", "日本", "ét", "(x)", "THE", "of,", "...", "İ", "ΟΔΟΣ", " b", "<|endoftext|>"]
+    words = ["Thing.", "it's", "ÉTÉ", "don't", "a1b2", "日本", "ét", "(x)", "THE", "of,", "...", "İ", "ΟΔΟΣ", " b", "<|endoftext|>", "a<|endoftext|>b", "<|ENDOFTEXT|>"]
     texts = [rng.choice([" ", "\n", "  "]).join(rng.choices(words, k=rng.randint(0, 90))) for _ in range(80)]
     texts += [None, "", "  ", "word " * 700, "same", "same"]
     rows = list(enumerate(texts))
     docs = spark.createDataFrame([(n, t, n) for n, t in rows], "doc_id bigint, text string, piece int").repartition(3)
     placed = pack_documents(docs, default_vocabulary(), size=128).collect()
     tokenizer = Tokenizer.from_file(default_vocabulary())
-    tokenizer.encode_special_tokens = True
     found, sequences = {}, {}
     for row in placed:
         found.setdefault(row["doc_id"], {})[row["piece"]] = (row["start"], row["length"], row["ids_crc32"])
@@ -53,3 +52,36 @@ def test_exchange_empties_a_sequence_that_best_fit_leaves():
     sequence, offset = pack_lengths(lengths, 61)
     assert len(set(sequence.tolist())) == -(-int(lengths.sum()) // 61)
     assert offset.min() == 0
+
+
+def fewest(lengths, size):
+    """The least number of sequences, by trying every choice."""
+    lengths = sorted(lengths, reverse=True)
+
+    def fits(at, rooms):
+        if at == len(lengths):
+            return True
+        return any(fits(at + 1, rooms[:k] + (rooms[k] - lengths[at],) + rooms[k + 1 :])
+                   for k in {room: k for k, room in enumerate(rooms)}.values() if rooms[k] >= lengths[at])
+
+    return next(n for n in range(-(-sum(lengths) // size), len(lengths) + 1) if fits(0, (size,) * n))
+
+
+def test_small_packings_are_nearly_always_the_best():
+    rng = random.Random(7)
+    excess = []
+    for _ in range(120):
+        lengths = [rng.randint(3, 40) for _ in range(rng.randint(4, 11))]
+        sequence, _ = pack_lengths(np.array(lengths), 50)
+        excess.append(len(set(sequence.tolist())) - fewest(lengths, 50))
+    assert max(excess) <= 1 and sum(excess) <= 2
+
+
+def test_the_search_ends_only_when_every_sequence_resists():
+    rng = np.random.default_rng(3)
+    lengths = rng.integers(300, 700, size=3_000)
+    before = best_fit(lengths, 1_000)
+    after = empty_by_exchange([list(items) for items in before], lengths, 1_000)
+    assert sorted(item for items in after for item in items) == list(range(3_000)) and len(after) <= len(before)
+    again = empty_by_exchange([list(items) for items in after], lengths, 1_000)
+    assert len(again) == len(after)

@@ -77,3 +77,13 @@ def test_redaction_keeps_columns_and_counts_characters(spark):
     rows = redact(docs, find_personal_data(docs)).orderBy("kind").collect()
     assert [tuple(r) for r in rows] == [(1, "write to <EMAIL> or <IP>", 24, 7), (1, "other", 5, 8), (None, None, None, 9)]
     assert redact(docs.where("false"), find_personal_data(docs.where("false"))).collect() == []
+
+
+def test_columns_of_any_name_and_texts_full_of_addresses(spark):
+    # made-up addresses
+    text = " ".join(f"write to u{n}@example.org or 12-34-56-{n:05d} now" for n in range(30_000))
+    rows = [(1, text, "a", 2, "b"), (2, None, "c", 3, "d")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _id string, _key int, _spans string")
+    masked = {r["doc_id"]: r for r in redact(docs, find_personal_data(docs)).collect()}
+    assert masked[1]["text"].count("<EMAIL>") == 30_000 and "@" not in masked[1]["text"]
+    assert masked[1]["_id"] == "a" and tuple(masked[2]) == rows[1]

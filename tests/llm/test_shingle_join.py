@@ -1,10 +1,12 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 
+from streamtables.llm import shingle_join
 from streamtables.llm.components import connected_components
-from streamtables.llm.shingle_join import near_duplicate_groups
+from streamtables.llm.shingle_join import _shared_tokens, near_duplicate_groups
 
 
 def groups_by_hand(texts, words, percent):
@@ -74,3 +76,35 @@ def test_components_of_long_chains_and_loops(spark):
     links = spark.createDataFrame([*chain, (3, 2), (2, 3), (7, 7), (60, 10), (None, 4)], "a bigint, b bigint")
     found = dict(map(tuple, connected_components(links).collect()))
     assert found == {2: 2, 3: 2} | {k: 10 for k in range(10, 61)}
+
+
+@pytest.mark.parametrize("most", [1, 3])
+def test_token_frequencies_are_equal_wherever_a_token_stands(spark, most):
+    rng = random.Random(most)
+    rows = [(rng.choice([7, rng.randrange(-400, 400)]), n, 5) for n in range(3_000)]
+    tokens = spark.createDataFrame(rows, "token bigint, doc_id bigint, size bigint").repartition(6)
+    got, found = {}, 0
+    for r in _shared_tokens(tokens, most).collect():
+        found += 1
+        assert got.setdefault(r["token"], r["n"]) == r["n"]
+    counts = Counter(token for token, _, _ in rows)
+    assert {t for t, n in counts.items() if n > 1} <= set(got) and found == sum(counts[t] for t in got)
+    assert all(n == most + 1 or n == counts[t] for t, n in got.items())
+    assert sum(n != min(counts[t], most + 1) for t, n in got.items()) <= 2 * 8
+
+
+def test_verification_grows_with_a_family_not_with_its_square(spark, monkeypatch):
+    sent = []
+    verify = shingle_join._verified
+    monkeypatch.setattr(shingle_join, "_verified", lambda blocks, percent: sent.append(blocks.count()) or verify(blocks, percent))
+    per_text = []
+    for size in (200, 800):
+        rng = random.Random(size)
+        base = [f"w{n}" for n in range(100)]
+        texts = [" ".join(base[:k] + [f"x{n}"] + base[k:]) for n in range(size) for k in [rng.randrange(100)]]
+        sent.clear()
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+        groups = near_duplicate_groups(docs, words=4, percent=85, block_tokens=4_000).collect()
+        assert {r["component_id"] for r in groups} == {0}
+        per_text.append(sum(sent) / size)
+    assert per_text[1] < 1.5 * per_text[0]
