@@ -63,3 +63,8 @@ def format_epoch_millis(millis: Column) -> Column:
         text,
         F.when(fraction == 0, F.lit("Z")).otherwise(F.format_string(".%03dZ", fraction.cast("int"))),
     )
+
+
+def utc_day(instant: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_millis(instant) / F.lit(_DAY_MILLIS)).cast("int"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtables.functions.json import string_field, with_parsed
 from streamtables.functions.keywords import anchor, anchors, matches_term
+from streamtables.functions.time import utc_day
 from streamtables.plans.connector import created_at
 from streamtables.plans.tweets import active_terms, index_tweets_job, read_terms
 
@@ -20,7 +21,7 @@ def keyword_mentions(documents: DataFrame, terms: DataFrame) -> DataFrame:
     doc = with_parsed(documents, "doc", "_v").select(
         "id",
         string_field(F.col("_v"), "$.text").alias("text"),
-        created_at(F.try_variant_get("_v", "$.created_at", "string")).cast("date").alias("day"),
+        utc_day(created_at(F.try_variant_get("_v", "$.created_at", "string"))).alias("day"),
         string_field(F.col("_v"), "$.user.id_str").alias("author"),
     )
     anchored = active_terms(terms).select("term", anchor(F.col("term")).alias("_anchor"))

@@ -3,10 +3,10 @@
 Per account, a ``transformWithStateInPandas`` processor keeps the balance in
 a named value state (default ``aggregated-balance``) in the RocksDB state
 store of the checkpoint, and emits one changelog row per counted transaction.
-The state also holds the position ``(partition, offset)`` of the last
-transaction applied: an account's records arrive in that order, so a record
-at or before it is a copy or a replay and is skipped, which keeps every
-transaction counted once without remembering every record id.
+The state also holds, for every partition that the account occurs in, the offset
+of the last transaction applied: an account's records of one partition arrive in
+offset order, so a record at or before it is a copy or a replay and is skipped,
+which keeps every transaction counted once without remembering every record id.
 
 The changelog sink commits each micro-batch once. If the job fails while it
 writes a batch, or after that and before recording it, the restart recomputes
@@ -44,8 +44,8 @@ STATE_SCHEMA = T.StructType(
         T.StructField("count", T.LongType()),
         T.StructField("amount", T.LongType()),
         T.StructField("latest_ms", T.LongType()),
-        T.StructField("last_partition", T.IntegerType()),
-        T.StructField("last_offset", T.LongType()),
+        T.StructField("partitions", T.ArrayType(T.IntegerType())),
+        T.StructField("offsets", T.ArrayType(T.LongType())),  # the last one applied of each partition
     ]
 )
 
@@ -86,15 +86,15 @@ class BalanceProcessor(StatefulProcessor):
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         """Start an account from a balance computed by the batch job (one row
-        per account: count, amount, latest_ms, last_partition, last_offset)."""
+        per account, with the columns of ``STATE_SCHEMA``)."""
         row = initialState.iloc[-1]
         self.balance.update(
             (
                 int(row["count"]),
                 int(row["amount"]),
                 int(row["latest_ms"]),
-                int(row["last_partition"]),
-                int(row["last_offset"]),
+                [int(part) for part in row["partitions"]],
+                [int(off) for off in row["offsets"]],
             )
         )
 
@@ -114,10 +114,12 @@ class BalanceProcessor(StatefulProcessor):
                 part, off, amt, tms = part[first], off[first], amt[first], tms[first]
         state = self.balance.get()
         if state is None:
-            count, amount, latest = 0, 0, 0
+            count, amount, latest, positions = 0, 0, 0, {}
         else:
-            count, amount, latest, last_p, last_o = state
-            after = (part > last_p) | ((part == last_p) & (off > last_o))
+            count, amount, latest, partitions, offsets = state
+            positions = dict(zip(partitions, offsets))
+            known, places = np.unique(part, return_inverse=True)
+            after = off > np.array([positions.get(p, -1) for p in known.tolist()], dtype="int64")[places]
             if not after.all():
                 part, off, amt, tms = part[after], off[after], amt[after], tms[after]
         n = len(part)
@@ -126,7 +128,8 @@ class BalanceProcessor(StatefulProcessor):
         counts = count + np.arange(1, n + 1, dtype="int64")
         amounts = amount + np.cumsum(amt)
         latests = np.maximum.accumulate(np.maximum(tms, latest))
-        self.balance.update((int(counts[-1]), int(amounts[-1]), int(latests[-1]), int(part[-1]), int(off[-1])))
+        positions |= dict(zip(part.tolist(), off.tolist()))  # a partition's last row has its highest offset
+        self.balance.update((int(counts[-1]), int(amounts[-1]), int(latests[-1]), [*positions], [*positions.values()]))
         yield pd.DataFrame(
             {
                 "key": np.full(n, key[0], dtype=object),
@@ -168,29 +171,28 @@ def balance_steps(
 
 
 def balances_with_position(decoded: DataFrame) -> DataFrame:
-    """Batch balances of decoded transactions with the position of each
-    account's last counted transaction: the state a stream can start from
+    """Batch balances of decoded transactions with the offset of each account's
+    last counted transaction per partition: the state a stream can start from
     after a backfill. Runs in the JVM with map-side combining, so a long
     history is cheap to backfill."""
-    last = F.max_by(F.struct("partition", "offset"), F.struct("partition", "offset"))
-    per_key = (
+    per_partition = (
         decoded.where(F.col("valid"))
-        .groupBy("key")
+        .groupBy("key", "partition")
         .agg(
             F.count(F.lit(1)).alias("count"),
             F.sum("amount").alias("amount"),
-            F.greatest(F.max("time_ms"), F.lit(0).cast("bigint")).alias("latest_ms"),
-            last.alias("_last"),
+            F.max("time_ms").alias("latest_ms"),
+            F.max("offset").alias("offset"),
         )
     )
-    return per_key.select(
-        "key",
-        "count",
-        "amount",
-        "latest_ms",
-        F.col("_last.partition").alias("last_partition"),
-        F.col("_last.offset").alias("last_offset"),
+    balances = per_partition.groupBy("key").agg(
+        F.sum("count").alias("count"),
+        F.sum("amount").alias("amount"),
+        F.greatest(F.max("latest_ms"), F.lit(0).cast("bigint")).alias("latest_ms"),
+        F.collect_list(F.struct("partition", "offset")).alias("positions"),
     )
+    positions = [F.col("positions.partition").alias("partitions"), F.col("positions.offset").alias("offsets")]
+    return balances.select("key", "count", "amount", "latest_ms", *positions)
 
 
 def bank_balance_stream(

@@ -31,8 +31,8 @@ from streamtables.plans.favourite_color import (
 )
 from streamtables.schemas import RECORD_ID, RECORD_SCHEMA
 from streamtables.session import new_run_dir
-from streamtables.sinks.batches import COMMIT_SCHEMA, open_batches, read_batches, write_batch
-from streamtables.streaming.runner import Run, batch_sink, last_per_key, run_streams, stream_topic
+from streamtables.sinks.batches import read_batches, write_batch
+from streamtables.streaming.runner import Run, batch_follower, batch_sink, last_per_key, run_streams, stream_topic
 
 VOTE_STATE = T.StructType(
     [
@@ -135,26 +135,26 @@ def stage_through(
     """Two checkpointed stages sharing an intermediate topic.
 
     Stage one cleans the vote stream, re-keys valid votes by user and commits
-    them, each batch in vote order, to ``<work>/<name>/topic``. Stage two follows
+    them, each batch in vote order and in a folder per partition, to
+    ``<work>/<name>/topic``, so a user's votes are in one of them. Stage two follows
     the topic's commits and passes on what they hold to ``<work>/<name>/seen``.
     Returns stage two's records.
     """
     staged, seen = f"{work}/{name}/topic", f"{work}/{name}/seen"
-    open_batches(spark, staged)
     votes = parse_votes(stream_topic(spark, source, table, max_files_per_trigger)).where(F.col("outcome") == "valid")
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        write_batch(staged_votes(valid_votes(batch, dedupe=False), partitions, topic, batch_id), staged, batch_id)
+        rows = staged_votes(valid_votes(batch, dedupe=False), partitions, topic, batch_id)
+        write_batch(rows, staged, batch_id, partition_by=["partition"])
 
-    def follow(commits: DataFrame, batch_id: int) -> None:
-        records = read_batches(commits.sparkSession, staged, STAGED_SCHEMA, of=commits)
+    def pass_on(records: DataFrame, batch_id: int) -> None:
         passed = votes_from_stage(records).select(
             "user", "color", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset")
         )
         write_batch(passed, seen, batch_id)
 
     first = votes.dropDuplicates(RECORD_ID).writeStream.foreachBatch(stage)
-    second = spark.readStream.schema(COMMIT_SCHEMA).parquet(f"{staged}/commits").writeStream.foreachBatch(follow)
+    second = batch_follower(spark, staged, STAGED_SCHEMA, pass_on)
     stages = {f"{work}/checkpoints/{name}-1": first, f"{work}/checkpoints/{name}-2": second}
     if run is None or "availableNow" in run.trigger:
         for checkpoint, writer in stages.items():  # what stage one makes available is there when stage two starts

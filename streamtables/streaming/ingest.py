@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from streamtables.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from streamtables.sinks.batches import read_batches, write_batch
@@ -38,26 +39,16 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     return numbered.withColumn("number", F.col("_start") + line).drop("_at", "_split", "_start")
 
 
-def ingest_statuses(
-    spark: SparkSession,
-    landing: str,
-    work: str,
-    topic: str = "tweets.raw",
-    partitions: int = 6,
-    max_files_per_trigger: int = 1,
-    name: str = "status-ingest",
-    run: Run | None = None,
-) -> DataFrame:
-    """Land every line under ``landing`` in the topic ``<work>/<name>/topic``;
-    returns the topic's records."""
+def landing_writer(
+    spark: SparkSession, landing: str, topic_dir: str, topic: str, partitions: int = 6, max_files_per_trigger: int = 1
+) -> DataStreamWriter:
+    """Appends every line that lands under ``landing`` to the topic in ``topic_dir``, each once."""
     lines = (
         spark.readStream.option("lineSep", "\n")
         .option("maxFilesPerTrigger", int(max_files_per_trigger))
         .text(landing)
     )
 
-    topic_dir = f"{work}/{name}/topic"
-
     def append(batch: DataFrame, batch_id: int) -> None:
         held = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -73,5 +64,22 @@ def ingest_statuses(
         finally:
             held.unpersist()
 
-    run_streams(spark, {f"{work}/checkpoints/{name}": lines.writeStream.foreachBatch(append)}, run)
+    return lines.writeStream.foreachBatch(append)
+
+
+def ingest_statuses(
+    spark: SparkSession,
+    landing: str,
+    work: str,
+    topic: str = "tweets.raw",
+    partitions: int = 6,
+    max_files_per_trigger: int = 1,
+    name: str = "status-ingest",
+    run: Run | None = None,
+) -> DataFrame:
+    """Land every line under ``landing`` in the topic ``<work>/<name>/topic``;
+    returns the topic's records."""
+    topic_dir = f"{work}/{name}/topic"
+    landed = landing_writer(spark, landing, topic_dir, topic, partitions, max_files_per_trigger)
+    run_streams(spark, {f"{work}/checkpoints/{name}": landed}, run)
     return read_batches(spark, topic_dir, RECORD_SCHEMA).select(*RECORD_COLUMNS)

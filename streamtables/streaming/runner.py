@@ -7,11 +7,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamtables.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from streamtables.session import ensure_rocksdb_state, ship_package
-from streamtables.sinks.batches import write_batch
+from streamtables.sinks.batches import COMMIT_SCHEMA, open_batches, read_batches, write_batch
 
 # Bytes of new files per micro-batch when a job is not told otherwise: what a
 # hot key's rows of one batch can take in the memory of one state function.
@@ -77,28 +78,50 @@ def topic_writer(records: DataFrame, topic_dir: str) -> DataStreamWriter:
     return records.writeStream.format("parquet").partitionBy("partition").option("path", topic_dir)
 
 
-def run_streams(spark: SparkSession, writers: Mapping[str, DataStreamWriter], run: Run | None = None) -> None:
-    """Run the queries side by side, each under its checkpoint folder, until all
-    have ended; when one fails, the others are stopped and its error is raised.
+def batch_follower(
+    spark: SparkSession, folder: str, schema: T.StructType | str, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Gives every batch committed to ``folder`` (see ``sinks.batches``) to ``handle`` once, as it appears."""
+    open_batches(spark, folder)
+
+    def follow(found: DataFrame, batch_id: int) -> None:
+        first = found.agg(F.min("batch")).first()[0]
+        handle(read_batches(found.sparkSession, folder, schema, of=found, after=-1 if first is None else first - 1), batch_id)
+
+    return spark.readStream.schema(COMMIT_SCHEMA).parquet(f"{folder}/commits").writeStream.foreachBatch(follow)
+
+
+def start_streams(spark: SparkSession, writers: Mapping[str, DataStreamWriter], run: Run) -> list[StreamingQuery]:
+    """Start the queries, each under its checkpoint folder; if one cannot start, none goes on.
 
     State is kept in RocksDB. The session's own number of shuffle partitions is
     as it was once the queries have started.
     """
-    run = run or Run()
     ensure_rocksdb_state(spark)
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key, None)
     started: list[StreamingQuery] = []
+    spark.conf.set(key, str(run.state_partitions))
+    try:
+        for checkpoint, writer in writers.items():
+            started.append(writer.option("checkpointLocation", checkpoint).trigger(**run.trigger).start())
+    except Exception:
+        for query in started:
+            query.stop()
+        raise
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    return started
+
+
+def run_streams(spark: SparkSession, writers: Mapping[str, DataStreamWriter], run: Run | None = None) -> None:
+    """Run the queries side by side until all have ended; when one fails, the
+    others are stopped and its error is raised."""
+    started = start_streams(spark, writers, run or Run())
     try:
-        spark.conf.set(key, str(run.state_partitions))
-        try:
-            for checkpoint, writer in writers.items():
-                started.append(writer.option("checkpointLocation", checkpoint).trigger(**run.trigger).start())
-        finally:
-            if before is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, before)
         waiting = list(started)
         while waiting:
             waiting = [query for query in waiting if not query.awaitTermination(1)]

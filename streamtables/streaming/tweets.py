@@ -45,6 +45,23 @@ def popular_tweets_stream(
     return read_topic(spark, f"{work}/{name}/topic").select("key", "value", "partition", "offset")
 
 
+def index_batch(records: DataFrame, terms: DataFrame, out: str, batch_id: int) -> None:
+    """Upsert records that mention a tracked term into ``<out>/index``; matches without an id go to ``<out>/quarantine``."""
+    matched = keyword_matches(status_fields(records), terms).drop("_v").persist()
+    try:
+        _quarantine(matched, f"{out}/quarantine", batch_id)
+        upsert_batch(matched.where(F.col("id").isNotNull()), f"{out}/index", batch_id)
+    finally:
+        matched.unpersist()
+
+
+def terms_at_start(terms: DataFrame, out: str) -> DataFrame:
+    """The active terms as they are now, kept as a table of this start."""
+    terms_dir = f"{out}/terms/{uuid.uuid4().hex}"
+    write_table(active_terms(terms), terms_dir)
+    return read_table(terms.sparkSession, terms_dir).withColumn("active", F.lit(True))
+
+
 def _quarantine(batch: DataFrame, path: str, batch_id: int) -> None:
     rejected = batch.where(F.col("id").isNull()).select(*RECORD_COLUMNS).distinct()
     write_batch(rejected, path, batch_id)
@@ -90,17 +107,10 @@ def index_tweets_stream(
     """Keep the keyword index ``<work>/<name>/index`` current. The tracked terms
     are read once at start into ``<work>/<name>/terms``; matching tweets without
     an id go to ``<work>/<name>/quarantine``."""
-    terms_dir = f"{work}/{name}/terms/{uuid.uuid4().hex}"
-    write_table(active_terms(terms), terms_dir)
-    snapshot = read_table(spark, terms_dir).withColumn("active", F.lit(True))
+    snapshot = terms_at_start(terms, f"{work}/{name}")
 
     def index(batch: DataFrame, batch_id: int) -> None:
-        matched = keyword_matches(status_fields(batch), snapshot).drop("_v").persist()
-        try:
-            _quarantine(matched, f"{work}/{name}/quarantine", batch_id)
-            upsert_batch(matched.where(F.col("id").isNotNull()), f"{work}/{name}/index", batch_id)
-        finally:
-            matched.unpersist()
+        index_batch(batch, snapshot, f"{work}/{name}", batch_id)
 
     records = stream_topic(spark, source, table, max_files_per_trigger)
     run_streams(spark, {f"{work}/checkpoints/{name}": records.writeStream.foreachBatch(index)}, run)
