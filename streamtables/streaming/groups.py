@@ -3,7 +3,7 @@
 A group's read progress is the checkpoint ``<work>/groups/<group>``: a group
 never seen before starts at the earliest file, and every later run delivers
 only what arrived since the group's last run. Records repeated in the log are
-delivered once (the de-duplication state lives in the same checkpoint).
+delivered once; the offsets seen are remembered in the same checkpoint.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.schemas import RECORD_COLUMNS, RECORD_ID, RECORD_SCHEMA
+from streamtables.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from streamtables.sinks.batches import read_batches
 from streamtables.streaming.runner import Run, batch_sink, run_streams, stream_topic
+from streamtables.streaming.seen import first_deliveries
 
 
 def consume(
@@ -26,7 +27,7 @@ def consume(
 ) -> None:
     """One run of ``group``: deliver every record it has not delivered yet to
     ``<work>/delivered/<group>``, each micro-batch once."""
-    records = stream_topic(spark, source, max_files_per_trigger=max_files_per_trigger).dropDuplicates(RECORD_ID)
+    records = first_deliveries(stream_topic(spark, source, max_files_per_trigger=max_files_per_trigger))
     writer = records.writeStream.foreachBatch(batch_sink(f"{work}/delivered/{group}"))
     run_streams(spark, {f"{work}/groups/{group}": writer}, run)
 

@@ -11,14 +11,14 @@ from streamtables.schemas import RECORD_ID
 from streamtables.session import new_run_dir
 from streamtables.sinks.batches import read_batches
 from streamtables.streaming.runner import Run, batch_sink, last_per_key, run_streams, stream_topic
+from streamtables.streaming.seen import first_deliveries
 
 CHANGE_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
 
 def word_count_changes(records: DataFrame) -> DataFrame:
-    """Streaming word totals. A record counts once even when the log repeats
-    it: de-duplication state keeps the ids of records seen."""
-    lines = records.dropDuplicates(RECORD_ID).where(F.col("value").isNotNull())
+    """Streaming word totals. A record counts once even when the log repeats it."""
+    lines = first_deliveries(records.select(*RECORD_ID, "value").where(F.col("value").isNotNull()))
     return lines.select(F.explode(words(F.col("value"))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )
