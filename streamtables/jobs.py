@@ -50,6 +50,7 @@ JOBS: dict[str, Job] = {
     "filter_keywords": tweets.filter_keywords_job,
     "index_tweets": tweets.index_tweets_job,
     "upsert_documents": tweets.upsert_documents_job,
+    "lookup_documents": tweets.lookup_documents_job,
     "route_statuses": tweets.route_statuses_job,
     "envelope_unwrap": connector.envelope_unwrap_job,
     "connector_deletes": connector.connector_deletes_job,

@@ -21,6 +21,7 @@ from streamtables.functions.json import (
 )
 from streamtables.functions.keywords import anchor, anchors, matches_term, normalize_term
 from streamtables.session import new_run_dir
+from streamtables.sinks.buckets import DocumentBuckets
 from streamtables.sinks.documents import read_documents, upsert_batch
 from streamtables.sinks.tables import read_table, write_table
 from streamtables.sinks.topics import publish_records, read_topic
@@ -167,6 +168,15 @@ def upsert_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_documents(spark, f"{run}/documents")
 
 
+def lookup_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the feed's documents in buckets, then fetch those that quotes and delete notices refer to."""
+    fields = status_fields(read_tweets(spark, tables_dir))
+    table = DocumentBuckets(spark, f"{new_run_dir(spark, 'lookup_documents')}/documents")
+    table.upsert(fields.where(F.col("id").isNotNull()), batch_id=0)
+    referred = F.array(string_field(F.col("_v"), "$.quoted_status.id_str"), deleted_ids())
+    return table.lookup(fields.select(F.explode(referred).alias("id")))
+
+
 def route_statuses_job(
     spark: SparkSession,
     tables_dir: str,
@@ -217,3 +227,13 @@ SELECT 'tweets.statuses' AS topic, "partition", "offset", key, value FROM s WHER
 UPSERT_DOCUMENTS_SQL = _TWEET_FIELDS + """
 SELECT id, arg_max(value, ("timestamp", "partition", "offset")) AS doc FROM s WHERE id IS NOT NULL GROUP BY id
 """
+
+LOOKUP_DOCUMENTS_SQL = _TWEET_FIELDS + """
+, stored AS (SELECT id, arg_max(value, ("timestamp", "partition", "offset")) AS doc FROM s WHERE id IS NOT NULL GROUP BY id),
+wanted AS (
+  SELECT doc->>'$.quoted_status.id_str' AS id FROM f WHERE json_type(doc, '$.quoted_status.id_str') = 'VARCHAR'
+  UNION
+  SELECT doc->>'$.delete.status.id_str' FROM f WHERE json_type(doc, '$.delete.status.id_str') = 'VARCHAR'
+)
+SELECT id, doc IS NOT NULL AS found, doc FROM wanted LEFT JOIN stored USING (id)
+"""

@@ -10,7 +10,7 @@ starts afresh. Nothing is deleted or replaced.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +28,16 @@ def commits(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
+def write_batch(
+    df: DataFrame,
+    folder: str,
+    batch_id: int,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> bool:
     """Write ``df`` as batch ``batch_id`` unless that batch is committed already;
-    returns whether it wrote. ``partition_by`` columns get folders of their own.
+    returns whether it wrote. ``partition_by`` columns get folders of their own;
+    ``options`` are those of Spark's Parquet writer.
 
     A replayed batch still runs its plan into Spark's ``noop`` sink, so stateful
     operators upstream commit their state as they did the first time.
@@ -40,7 +47,7 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: Sequenc
         df.write.format("noop").mode("append").save()
         return False
     attempt = uuid.uuid4().hex
-    df.write.partitionBy(*partition_by).parquet(f"{folder}/data/batch={batch_id}/attempt={attempt}")
+    df.write.options(**(options or {})).partitionBy(*partition_by).parquet(f"{folder}/data/batch={batch_id}/attempt={attempt}")
     commit = spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
     commit.write.mode("append").parquet(f"{folder}/commits/batch={batch_id}")
     return True

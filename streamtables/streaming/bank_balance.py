@@ -268,10 +268,16 @@ def backfilled_balances(
     return latest.unionByName(untouched.select("key", "count", "amount", balance_time(F.col("latest_ms")).alias("time")))
 
 
-def read_balance_state(spark: SparkSession, checkpoint: str, state_name: str = STATE_NAME) -> DataFrame:
+def read_balance_state(
+    spark: SparkSession, checkpoint: str, state_name: str = STATE_NAME, batch: int | None = None
+) -> DataFrame:
     """The named balance state of a stopped (or running) job, read from its
-    checkpoint as a table: ``key, count, amount, time``."""
-    state = spark.read.format("statestore").option("stateVarName", state_name).load(checkpoint)
+    checkpoint as a table: ``key, count, amount, time``.
+
+    ``batch`` reads it as it was after that micro-batch, as far back as the
+    checkpoint keeps state (``spark.sql.streaming.minBatchesToRetain``)."""
+    reader = spark.read.format("statestore").option("stateVarName", state_name)
+    state = (reader if batch is None else reader.option("batchId", batch)).load(checkpoint)
     return state.select(
         F.col("key.key").alias("key"),
         F.col("value.count").alias("count"),
