@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from streamtables.functions.text import lowercase
 from streamtables.operators.aggregates import count_current_values, last_by_key
-from streamtables.operators.transforms import delimited_field
+from streamtables.operators.transforms import delimited_field, filter_allowed, filter_contains, map_values, select_key
 from streamtables.operators.running import running_aggregates
 from streamtables.schemas import RECORD_COLUMNS
 from streamtables.session import new_run_dir
@@ -67,7 +67,8 @@ def valid_votes(parsed: DataFrame, dedupe: bool = True) -> DataFrame:
     these narrow columns of valid votes travel through the de-duplication
     shuffle (copies are equal rows, so filtering first changes nothing).
     Streams pass ``dedupe=False``: their per-user state ignores copies."""
-    valid = parsed.where(F.col("outcome") == "valid").select("user", "color", "topic", *VOTE_ORDER)
+    named = filter_allowed(filter_contains(parsed, ","), ALLOWED_COLOURS, "color")
+    valid = named.select("user", "color", "topic", *VOTE_ORDER)
     if dedupe:
         valid = distinct_records(valid)
     return valid.drop("topic")
@@ -133,9 +134,9 @@ def staged_votes(votes: DataFrame, partitions: int, topic: str, batch_id: int =
     Offsets number a target partition's votes of the batch in their order
     ``(timestamp, partition, offset)``, with the batch in the high bits, so a
     reader of the topic sees every user's votes of a batch in that order."""
-    keyed = votes.select(
-        F.col("user").alias("key"),
-        F.col("color").alias("value"),
+    keyed = select_key(map_values(votes, F.col("color")), F.col("user")).select(
+        "key",
+        "value",
         F.lit(topic).alias("topic"),
         key_partition("user", partitions).alias("partition"),
         "timestamp",

@@ -20,6 +20,7 @@ from streamtables.functions.json import (
     with_parsed,
 )
 from streamtables.functions.keywords import anchor, anchors, matches_term, normalize_term
+from streamtables.operators.transforms import filter_threshold
 from streamtables.session import new_run_dir
 from streamtables.sinks.buckets import DocumentBuckets
 from streamtables.sinks.documents import read_documents, upsert_batch
@@ -56,7 +57,7 @@ def deleted_ids(parsed: str = "_v") -> Column:
 def popular_tweets(records: DataFrame, threshold: int = FOLLOWER_THRESHOLD) -> DataFrame:
     """Records whose author has more than ``threshold`` followers."""
     fields = status_fields(records)
-    return fields.where(F.col("followers") > F.lit(threshold)).drop(
+    return filter_threshold(fields, F.col("followers"), threshold).drop(
         "_v", "id", "followers", "is_delete", "is_object", "text"
     )
 

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtables.functions.text import unicode_words, words
 from streamtables.functions.wire import bytes_long, bytes_text, is_long_bytes, is_utf8, long_bytes, text_bytes
-from streamtables.session import new_run_dir, ship_package
+from streamtables.operators.transforms import flat_map_values
+from streamtables.session import new_run_dir
 from streamtables.sinks.tables import read_table, write_table
 from streamtables.sources.records import distinct_records, read_topic_table
 
@@ -36,7 +36,7 @@ def rejected_lines(records: DataFrame) -> DataFrame:
 
 def tokens(lines: DataFrame, tokenizer=words) -> DataFrame:
     """One row per word occurrence."""
-    return lines.select(F.explode(tokenizer(F.col("value"))).alias("word"))
+    return flat_map_values(lines.select("value"), tokenizer(F.col("value"))).toDF("word")
 
 
 def word_count(lines: DataFrame, tokenizer=words) -> DataFrame:
@@ -58,46 +58,13 @@ def top_words(counts: DataFrame, k: int = 20) -> DataFrame:
     return first.select(rank.cast("int").alias("rank"), "word", "count")
 
 
-def _frequent_items_summary(capacity: int):
-    """Per task, a Misra-Gries summary of the words it sees.
-
-    Each Arrow batch is counted exactly (vectorised ``value_counts``), added to
-    the running summary, and whenever the summary holds more than ``capacity``
-    words the (capacity+1)-th largest count is subtracted from all of them and
-    non-positive ones are dropped. Every estimate is an undercount by at most
-    (words seen by the task) / (capacity + 1); summing the task summaries keeps
-    that bound for the whole log.
-    """
-
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            column = batch["word"]
-            summary = summary.add(column.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame(
-            {"word": summary.index.astype(object), "est_count": summary.values.astype("int64")}
-        )
-
-    return summarize
-
-
 def approx_top_words(lines: DataFrame, k: int = 20, eps: float = 0.0005) -> DataFrame:
     """The most frequent words with counts within ``eps * N`` (N = all word
-    occurrences), from one pass that keeps at most ``ceil(1/eps)`` counters per
-    task. Task summaries are summed by word (a shuffle of at most that many
-    rows per task) and the ``k`` largest estimates are returned."""
-    capacity = math.ceil(1.0 / eps)
-    ship_package(lines.sparkSession)
-    summaries = tokens(lines).mapInPandas(
-        _frequent_items_summary(capacity), "word string, est_count bigint"
-    )
-    merged = summaries.groupBy("word").agg(
-        F.sum("est_count").alias("est_count")
-    )
-    return merged.orderBy(F.col("est_count").desc(), F.col("word").asc()).limit(k)
+    occurrences), from one pass with Spark's ``approx_top_k``. Its sketch of M
+    tracked words is off by at most ``3.5 * N / M``; tasks merge sketches, not words."""
+    tracked = max(k, math.ceil(3.5 / eps))
+    found = tokens(lines).agg(F.expr(f"approx_top_k(word, {int(k)}, {tracked})").alias("top"))
+    return found.select(F.inline("top")).toDF("word", "est_count")
 
 
 def approx_distinct_words(lines: DataFrame, relative_sd: float = 0.005) -> DataFrame:
