@@ -10,7 +10,7 @@ starts afresh. Nothing is deleted or replaced.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,14 +43,52 @@ def write_batch(
     operators upstream commit their state as they did the first time.
     """
     spark, batch_id = df.sparkSession, int(batch_id)
-    if not commits(spark, folder).where(F.col("batch") == batch_id).isEmpty():
+    if _committed(spark, folder, batch_id):
         df.write.format("noop").mode("append").save()
         return False
     attempt = uuid.uuid4().hex
     df.write.options(**(options or {})).partitionBy(*partition_by).parquet(f"{folder}/data/batch={batch_id}/attempt={attempt}")
+    _commit(spark, folder, batch_id, attempt)
+    return True
+
+
+def _committed(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    return not commits(spark, folder).where(F.col("batch") == batch_id).isEmpty()
+
+
+def _commit(spark: SparkSession, folder: str, batch_id: int, attempt: str) -> None:
     commit = spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
     commit.write.mode("append").parquet(f"{folder}/commits/batch={batch_id}")
-    return True
+
+
+def write_together(
+    outputs: Mapping[str, DataFrame], folder: str, batch_id: int, after_write: Callable[[str, int], None] | None = None
+) -> bool:
+    """Write several tables as one batch: readers see it in all of them or in none.
+
+    Each output is a table of its own below ``folder``; one commit, written last,
+    names the attempt of all. Read them with ``read_together``. As in
+    ``write_batch``, a batch counts once. ``after_write`` runs after each table
+    (a hook for failure tests)."""
+    spark, batch_id = next(iter(outputs.values())).sparkSession, int(batch_id)
+    done, attempt = _committed(spark, folder, batch_id), uuid.uuid4().hex
+    for name, df in outputs.items():
+        if done:
+            df.write.format("noop").mode("append").save()
+            continue
+        df.write.parquet(f"{folder}/{name}/data/batch={batch_id}/attempt={attempt}")
+        if after_write is not None:
+            after_write(name, batch_id)
+    if not done:
+        _commit(spark, folder, batch_id, attempt)
+    return not done
+
+
+def read_together(spark: SparkSession, folder: str, schemas: Mapping[str, T.StructType | str]) -> dict[str, DataFrame]:
+    """The outputs of ``write_together`` by name, all as of the same last batch."""
+    last = commits(spark, folder).agg(F.max("batch")).first()[0]
+    known = commits(spark, folder).where(F.col("batch") <= (-1 if last is None else last))
+    return {name: read_batches(spark, f"{folder}/{name}", schema, of=known) for name, schema in schemas.items()}
 
 
 def open_batches(spark: SparkSession, folder: str) -> None:
