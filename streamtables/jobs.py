@@ -11,9 +11,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtables.plans import bank_balance, connector, favourite_color, mentions, records, staff, tweets, word_count
+from streamtables.plans import (
+    bank_balance,
+    connector,
+    favourite_color,
+    mentions,
+    records,
+    staff,
+    strict,
+    tweets,
+    word_count,
+)
 from streamtables.streaming import bank_balance as bank_balance_stream
+from streamtables.streaming import connector as connector_stream
 from streamtables.streaming import favourite_color as favourite_color_stream
+from streamtables.streaming import fold as fold_stream
 from streamtables.streaming import tweets as tweet_streams
 from streamtables.streaming import word_count as word_count_stream
 
@@ -67,4 +79,7 @@ JOBS: dict[str, Job] = {
     "popular_tweets_stream": tweet_streams.popular_tweets_stream_job,
     "index_tweets_stream": tweet_streams.index_tweets_stream_job,
     "upsert_documents_stream": tweet_streams.upsert_documents_stream_job,
+    "connector_ingest_stream": connector_stream.connector_ingest_stream_job,
+    "overdrafts_stream": fold_stream.overdrafts_stream_job,
+    "strict_jobs": strict.strict_jobs,
 }
