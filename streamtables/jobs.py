@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamtables.plans import (
     bank_balance,
+    bookings,
     connector,
     favourite_color,
     mentions,
@@ -69,6 +70,7 @@ JOBS: dict[str, Job] = {
     "connector_ingest": connector.connector_ingest_job,
     "xml_element_names": staff.xml_element_names_job,
     "staff_records": staff.staff_records_job,
+    "double_bookings": bookings.double_bookings_job,
     "account_statements": bank_balance.account_statements_job,
     "keyword_mentions": mentions.keyword_mentions_job,
     "word_count_stream": word_count_stream.word_count_stream_job,

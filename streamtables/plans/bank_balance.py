@@ -314,6 +314,15 @@ TRANSACTION_REJECTS_SQL = _TYPED_TRANSACTIONS + r"""
 SELECT key, "partition", "offset", value, reason FROM typed WHERE key IS NOT NULL AND reason IS NOT NULL
 """
 
+DOUBLE_BOOKINGS_SQL = _TYPED_TRANSACTIONS + r""", c AS (
+  SELECT key, amount, row_number() OVER (PARTITION BY key, value ORDER BY "partition", "offset") > 1 AS again
+  FROM typed WHERE key IS NOT NULL AND reason IS NULL
+)
+SELECT key, count(*)::BIGINT AS count, sum(amount)::BIGINT AS amount, (count(*) FILTER (again))::BIGINT AS repeats,
+  coalesce(sum(amount) FILTER (NOT again), 0)::BIGINT AS corrected_amount
+FROM c GROUP BY key
+"""
+
 
 # Balances as a caller-defined fold ------------------------------------------
 
