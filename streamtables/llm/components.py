@@ -17,7 +17,7 @@ from streamtables.sinks.tables import read_table, write_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node, component`` for every node of ``links`` (bigint columns ``a`` and ``b``).
+    """``node, component`` for every node of ``links`` (columns ``a`` and ``b`` of one type that can be ordered).
 
     The component is its smallest node. Links to oneself, repeated links and
     either direction are allowed; nodes that only link to themselves and links

@@ -16,7 +16,10 @@ The axes are fitted on a bounded sample (``AXIS_SAMPLE``). They decide how much
 is skipped, never what is found.
 
 Defined results: vectors without a label, that are null, zero, or hold null or
-non-finite components link with nothing and are their own group.
+non-finite components link with nothing and are their own group. So do rows
+without an id. Every row is a vector of its own, also where rows repeat an id: a
+copy of a row is one more vector to link with, and rows that give one id different
+vectors each have their own links and group. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -30,7 +33,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.llm.components import connected_components
-from streamtables.operators.running import running_aggregates
 from streamtables.llm.workspace import new_run_dir
 from streamtables.sinks.tables import read_table, write_table
 
@@ -40,6 +42,7 @@ BLOCK_VECTORS = 2_048
 _FAN = 16
 _SMALL = 256
 _SPACE = ["label", "size"]
+_NODE = ["first_id", "twin"]  # equal vectors' smallest id, and what tells its different vectors apart
 
 
 def principal_axes(vectors: DataFrame, axes: int, sample: int) -> dict[int, np.ndarray]:
@@ -71,6 +74,8 @@ def _project(unit: np.ndarray, axes: dict[int, np.ndarray], count: int) -> np.nd
 
 
 def _placed(vectors: DataFrame, axes: dict[int, np.ndarray], count: int) -> DataFrame:
+    names = [*_SPACE, *_NODE]
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("vector")
@@ -81,9 +86,36 @@ def _placed(vectors: DataFrame, axes: dict[int, np.ndarray], count: int) -> Data
                 rows = np.flatnonzero(sizes == size)
                 places[rows] = _project(_unit(values[begins[rows][:, None] + np.arange(size)]), axes, count)
             column = pa.FixedSizeListArray.from_arrays(pa.array(places.ravel()), count).cast(pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column("first_id"), column], ["first_id", "place"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), column], [*names, "place"])
+
+    types = ", ".join(f"{name} bigint" for name in names)
+    return vectors.select(*names, "vector").mapInArrow(place, f"{types}, place array<double>")
 
-    return vectors.select("first_id", "vector").mapInArrow(place, "first_id bigint, place array<double>")
+
+def grid_order(places: DataFrame, epsilon: float, axes: int) -> DataFrame:
+    """Places with their ``part`` and ``number`` (from 0 in each part) in the order of their grid cells.
+
+    Parts are ranges of the whole order, in which ids come last, so that vectors
+    that share all their cells still spread over several tasks.
+    """
+    cells = [F.floor(F.col("place")[k] / epsilon) for k in range(axes)]
+    order = [*map(F.col, _SPACE), *cells, *map(F.col, _NODE)]
+    row = places.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id())
+    part, number = F.shiftright("row", 33).alias("part"), F.col("row").bitwiseAND((1 << 33) - 1).alias("number")
+    return row.select(*places.columns, part, number)
+
+
+def in_blocks(ordered: DataFrame, block_vectors: int) -> DataFrame:
+    """Number the blocks throughout the parts of ``grid_order``'s result, read from a written table.
+
+    One count per part is collected.
+    """
+    rows = ordered.groupBy("part").agg(F.max("number").alias("last")).orderBy("part").collect()
+    begins = np.cumsum([0, *[row["last"] // block_vectors + 1 for row in rows]]).tolist()
+    parts = [(row["part"], begin) for row, begin in zip(rows, begins)]
+    first = ordered.sparkSession.createDataFrame(parts, "part bigint, begin bigint")
+    block = (F.col("begin") + F.floor(F.col("number") / block_vectors)).alias("block")
+    return ordered.join(F.broadcast(first), "part").select(*ordered.columns, block)
 
 
 def close_blocks(boxes: DataFrame, epsilon: float, axes: int, levels: int) -> DataFrame:
@@ -118,7 +150,7 @@ def close_blocks(boxes: DataFrame, epsilon: float, axes: int, levels: int) -> Da
 class _Side:
     """A block's vectors in grid order."""
 
-    def __init__(self, ids: list[int], copies: list[int], vectors: list, places: list):
+    def __init__(self, ids: list[tuple[int, int]], copies: list[int], vectors: list, places: list):
         self.ids, self.copies = np.array(ids, dtype=np.int64), np.array(copies, dtype=np.int64)
         self.unit, self.places = _unit(np.array(vectors, dtype=float)), np.array(places, dtype=float)
 
@@ -143,8 +175,11 @@ def similar_pairs(one: _Side, two: _Side, least_cosine: float, epsilon: float) -
             todo += [(a, b, c, middle), (a, b, middle, d)]
 
 
+_LINK = [*_NODE, "n", "least_id", "least_twin"]
+
+
 def _joined(one: _Side, two: _Side | None, least_cosine: float, epsilon: float) -> pa.RecordBatch:
-    """Per vector the number of vectors it links with here and the smallest id it is connected with."""
+    """Per vector the number of vectors it links with here and the smallest one it is connected with."""
     other = two or one
     found = list(similar_pairs(one, other, least_cosine, epsilon))
     x = np.concatenate([pair[0] for pair in found]) if found else np.zeros(0, dtype=np.int64)
@@ -159,7 +194,8 @@ def _joined(one: _Side, two: _Side | None, least_cosine: float, epsilon: float)
             [np.bincount(x, two.copies[y], len(one.ids)), np.bincount(y, one.copies[x], len(two.ids))]
         )
         y = y + len(one.ids)
-    least = ids.copy()
+    order = np.lexsort((ids[:, 1], ids[:, 0]))
+    least = np.argsort(order)
     while True:
         now = least.copy()
         np.minimum.at(now, x, least[y])
@@ -168,9 +204,8 @@ def _joined(one: _Side, two: _Side | None, least_cosine: float, epsilon: float)
             break
         least = now
     rows = np.flatnonzero(links)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(ids[rows]), pa.array(links[rows].astype(np.int64)), pa.array(least[rows])], ["id", "n", "least"]
-    )
+    found = [*ids[rows].T, links[rows].astype(np.int64), *ids[order[least[rows]]].T]
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(column)) for column in found], _LINK)
 
 
 def _compared(rows: DataFrame, least_cosine: float, epsilon: float) -> DataFrame:
@@ -186,8 +221,9 @@ def _compared(rows: DataFrame, least_cosine: float, epsilon: float) -> DataFrame
 
         for batch in batches:
             keys = zip(*(batch.column(name).to_pylist() for name in names))
-            columns = [batch.column(name) for name in ("block", "first_id", "copies", "vector", "place")]
-            blocks, ids, copies = (column.to_pylist() for column in columns[:3])
+            blocks, copies = (batch.column(name).to_pylist() for name in ("block", "copies"))
+            ids = list(zip(*(batch.column(name).to_pylist() for name in _NODE)))
+            vectors, places = batch.column("vector"), batch.column("place")
             for row, now in enumerate(keys):
                 if now != key:
                     yield from result()
@@ -195,11 +231,11 @@ def _compared(rows: DataFrame, least_cosine: float, epsilon: float) -> DataFrame
                 side = sides.setdefault(blocks[row], ([], [], [], []))
                 side[0].append(ids[row])
                 side[1].append(copies[row])
-                side[2].append(columns[3][row].values.to_numpy())
-                side[3].append(columns[4][row].values.to_numpy())
+                side[2].append(vectors[row].values.to_numpy())
+                side[3].append(places[row].values.to_numpy())
         yield from result()
 
-    return rows.mapInArrow(compare, "id bigint, n bigint, least bigint")
+    return rows.mapInArrow(compare, ", ".join(f"{name} bigint" for name in _LINK))
 
 
 def link_embeddings(vectors: DataFrame, *, least_cosine: float = 0.98, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
@@ -220,17 +256,11 @@ def link_embeddings(vectors: DataFrame, *, least_cosine: float = 0.98, block_vec
     same = ["label", "d1", "d2"]
     nodes = given.where(usable).select("*", *digest).groupBy(*same)
     nodes = nodes.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    nodes = kept(nodes.withColumn("size", F.size("vector").cast("bigint")), "nodes")
+    size, twin = F.size("vector").cast("bigint"), F.xxhash64(*same)
+    nodes = kept(nodes.withColumns({"size": size, "twin": twin}), "nodes")
 
     places = _placed(nodes, principal_axes(nodes, AXES, AXIS_SAMPLE), AXES)
-    cells = [F.floor(F.col("place")[k] / epsilon).alias(f"cell{k}") for k in range(AXES)]
-    order = [f"cell{k}" for k in range(AXES)]
-    narrow = nodes.select(*_SPACE, "first_id").join(places, "first_id").select(*_SPACE, "first_id", "place", *cells)
-    numbered = running_aggregates(
-        narrow, _SPACE, [*order, "first_id"], [F.col(c) for c in order[:2]], [("number", "count", F.lit(1))]
-    )
-    block = F.floor((F.col("number") - 1) / block_vectors).alias("block")
-    placed = kept(numbered.select(*_SPACE, "first_id", "place", "number", block), "places")
+    placed = in_blocks(kept(grid_order(places, epsilon, AXES), "places"), block_vectors)
 
     low = [F.min(F.col("place")[k]).alias(f"low{k}") for k in range(AXES)]
     high = [F.max(F.col("place")[k]).alias(f"high{k}") for k in range(AXES)]
@@ -238,16 +268,17 @@ def link_embeddings(vectors: DataFrame, *, least_cosine: float = 0.98, block_vec
     most = boxes.agg(F.max("block")).first()[0] or 0
     pairs = kept(close_blocks(boxes, epsilon, AXES, math.ceil(math.log(most + 1, _FAN))), "pairs")
 
-    full = placed.join(nodes.select("first_id", "copies", "vector"), "first_id")
+    full = placed.join(nodes.select(*_NODE, "copies", "vector"), _NODE)
     sides = pairs.select("*", F.explode(F.array_distinct(F.array("one", "two"))).alias("block"))
     key = [*_SPACE, "one", "two"]
     rows = full.join(sides, [*_SPACE, "block"]).repartition(*key).sortWithinPartitions(*key, "block", "number")
     links = kept(_compared(rows, least_cosine, epsilon), "links")
 
-    counts = links.groupBy(F.col("id").alias("first_id")).agg(F.sum("n").alias("n"))
-    groups = connected_components(links.select(F.col("id").alias("a"), F.col("least").alias("b")))
-    classes = nodes.select(*same, "first_id", "copies").join(counts, "first_id", "left")
-    classes = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
+    counts = links.groupBy(*_NODE).agg(F.sum("n").alias("n"))
+    least = F.struct(F.col("least_id").alias("first_id"), F.col("least_twin").alias("twin"))
+    groups = connected_components(links.select(F.struct(*_NODE).alias("a"), least.alias("b")))
+    groups = groups.select("node.*", F.col("component.first_id").alias("component"))
+    classes = nodes.select(*same, *_NODE, "copies").join(counts, _NODE, "left").join(groups, _NODE, "left").select(
         *same,
         (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "first_id").alias("component_id"),

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from streamtables.llm.grid_join import link_embeddings
+from streamtables.llm.grid_join import grid_order, in_blocks, link_embeddings
+from streamtables.sinks.tables import read_table, write_table
 
 
 @pytest.mark.parametrize("block", [7, 2048])
@@ -46,3 +47,31 @@ def test_links_equal_those_of_all_pairs(spark, block):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
     assert link_embeddings(empty).collect() == []
+
+
+def test_rows_that_repeat_an_id_are_vectors_of_their_own(spark):
+    east, north, west = [1.0, 0.0], [0.0, 1.0], [-1.0, 0.0]
+    rows = [(5, east), (5, north), (5, north), (5, west), (2, [1.0, 0.01]), (7, [0.01, 1.0]), (None, east)]
+    vectors = spark.createDataFrame([(*row, 1) for row in rows], "vec_id bigint, embedding array<double>, label int")
+    found = link_embeddings(vectors, block_vectors=2).collect()
+    want = [(2, 1, 2), (5, 0, 5), (5, 1, 2), (5, 2, 5), (5, 2, 5), (7, 2, 5), (None, 0, None)]
+    assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
+
+
+def test_vectors_of_one_grid_cell_spread_over_tasks(spark, scratch):
+    rows = [(1, 2, number, 0, [0.5, 0.5]) for number in range(4000)]
+    places = spark.createDataFrame(rows, "label long, size long, first_id long, twin long, place array<double>")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_table(grid_order(places, 0.2, 2), f"{scratch}/ordered")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    placed = in_blocks(read_table(spark, f"{scratch}/ordered"), 100).collect()
+    parts, blocks = {}, {}
+    for row in placed:
+        parts.setdefault(row["part"], []).append(row)
+        blocks.setdefault(row["block"], []).append(row["first_id"])
+    assert len(placed) == 4000 and len(parts) == 8 and max(map(len, parts.values())) < 1000
+    assert sorted(blocks) == list(range(len(blocks))) and max(map(len, blocks.values())) <= 100
+    assert [number for block in sorted(blocks) for number in sorted(blocks[block])] == list(range(4000))
