@@ -9,21 +9,30 @@ the chunked framing, and compares each payload with its declared digest.
 
 Archives are gzip files written and read by Spark, so they can lie on any file
 system that Spark knows. An archive holds at most ``pages_per_archive`` records.
+A task reads an archive in one piece, so one from elsewhere may take up to 2 GB.
+
+Archives of other programs can be read too: records of every type, bodies sent
+whole or in chunks, and digests by MD5, SHA-1, SHA-256 or SHA-512, in hexadecimal
+or base 32. Digests of other kinds are returned but not verified.
 
 Defined results: a null payload counts as an empty one. A row that repeats
-another's page id and payload is stored and returned once more.
+another's page id and payload is stored and returned once more; one without a page
+id is stored and returned without one. No pages give no records.
 """
 
 from __future__ import annotations
 
+import base64
+import binascii
 import gzip
 import hashlib
 import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from streamtables.llm.workspace import new_run_dir
 from streamtables.sinks.tables import read_table, write_table
@@ -34,6 +43,7 @@ REVISIT_BYTES = 100
 _CHUNK = 8 << 10
 _HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 
 
 def chunked(payload: bytes, size: int = _CHUNK) -> bytes:
@@ -69,16 +79,66 @@ def record(fields: dict[str, object], block: bytes) -> bytes:
     return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _fields(lines: Iterable[bytes]) -> dict[str, str]:
+    """Header fields by their names in lower case; a line that starts with white space continues the last one."""
+    fields, name = {}, ""
+    for line in lines:
+        text = line.decode(errors="replace")
+        if text[0] in " \t" and name:
+            fields[name] += " " + text.strip()
+        else:
+            name, _, value = text.partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields
+
+
+def has_digest(data: bytes, declared: str | None) -> bool | None:
+    """Whether ``data`` has the digest ``algorithm:value``; None where there is none that can be verified."""
+    algorithm, _, value = (declared or "").partition(":")
+    algorithm = algorithm.lower().replace("-", "")
+    if algorithm not in _DIGESTS:
+        return None
+    found = hashlib.new(algorithm, data, usedforsecurity=False).digest()
+    if len(value) == 2 * len(found):
+        return value.lower() == found.hex()
+    try:
+        return base64.b32decode(value.upper() + "=" * (-len(value) % 8)) == found
+    except binascii.Error:
+        return False
+
+
+def payload_of(block: bytes, content_type: str | None, digest: str | None = None, truncated: bool = False) -> bytes:
+    """What a record's block carries: the body of an HTTP message, otherwise all of it.
+
+    A chunked body is decoded. Some programs keep the header that announces chunks
+    but store the decoded body; its digest tells. A digest may be that of the body
+    as sent, too. Raises ``ValueError`` for broken chunks and wrong digests, but
+    takes what there is of a record that is marked as truncated.
+    """
+    body, chunks = block, False
+    if (content_type or "application/http").lower().startswith("application/http") and b"HTTP/" in block.split(b"\n", 1)[0]:
+        head, _, body = block.partition(b"\r\n\r\n")
+        chunks = "chunked" in _fields(filter(None, head.split(b"\r\n")[1:])).get("transfer-encoding", "").lower()
+    payload = body
+    if chunks:
+        try:
+            payload = dechunked(body)
+        except ValueError:
+            if not truncated and not has_digest(body, digest):
+                raise
+    if not truncated and has_digest(payload, digest) is False and (payload is body or not has_digest(body, digest)):
+        raise ValueError("a payload does not have its declared digest")
+    return payload
+
+
 def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields (names in lower case) and block of every record of a gzipped archive."""
     with gzip.GzipFile(fileobj=io.BytesIO(archive)) as stream:
         while line := stream.readline():
-            if line.strip() != b"WARC/1.1":
+            if not line.startswith(b"WARC/"):
                 raise ValueError(f"a record should start here, not {line[:40]!r}")
-            fields = {}
-            while (line := stream.readline().rstrip(b"\r\n")):
-                name, _, value = line.decode().partition(":")
-                fields[name.lower()] = value.strip()
+            fields = _fields(iter(lambda: stream.readline().rstrip(b"\r\n"), b""))
             block = stream.read(int(fields["content-length"]))
             if len(block) != int(fields["content-length"]) or stream.read(4) != b"\r\n\r\n":
                 raise ValueError("a record is not as long as declared")
@@ -153,36 +213,76 @@ def write_archives(
     lines.write.options(**options).text(folder)
 
 
+_RECORD = pa.schema(
+    [
+        ("origin", pa.string()),
+        ("number", pa.int64()),
+        ("total", pa.int64()),
+        ("page_id", pa.int64()),
+        ("url", pa.string()),
+        ("record_type", pa.string()),
+        ("refers_to", pa.int64()),
+        ("digest", pa.string()),
+        ("refers_to_record", pa.string()),
+        ("content_type", pa.string()),
+        ("truncated", pa.string()),
+        ("block", pa.binary()),
+    ]
+)
+_LEAD = _RECORD.names[3:-1]
+
+
+def _whole(value: str | None) -> int | None:
+    return None if value is None or value == "None" else int(value)
+
+
+def _record_row(fields: dict[str, str], block: bytes) -> tuple:
+    return (
+        fields.get("warc-segment-origin-id", fields["warc-record-id"]),
+        _whole(fields.get("warc-segment-number", "1")),
+        _whole(fields.get("warc-segment-total-length")),
+        _whole(fields.get("page-id")),
+        fields.get("warc-target-uri"),
+        fields["warc-type"],
+        _whole(fields.get("warc-refers-to-page")),
+        fields.get("warc-payload-digest"),
+        fields.get("warc-refers-to"),
+        fields.get("content-type"),
+        fields.get("warc-truncated"),
+        block,
+    )
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page of the archives: ``page_id, url, record_type, refers_to, digest, payload``.
+    """Every record of the archives, put together from its segments.
 
-    The payload of a revisit is null; ``digest`` is its SHA-256. Raises an error
-    for missing segments, wrong lengths or digests.
+    Columns are ``page_id, url, record_type, refers_to, digest, payload``, then
+    ``record_id`` and ``refers_to_record``, which identify records of any program;
+    page ids are those of ``write_archives`` only. The payload of a revisit is null.
+    ``digest`` is as declared, without the name of the algorithm for SHA-256. Raises
+    an error for missing segments, wrong lengths or digests.
     """
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["origin", "number", "total", "page_id", "url", "type", "refers_to", "digest", "block"]
-        kinds = [pa.string(), *[pa.int64()] * 3, pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary()]
-        whole = lambda value: None if value is None or value == "None" else int(value)
+        def packed(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _RECORD)], schema=_RECORD)
+
         rows: list[tuple] = []
         for batch in batches:
             for archive in batch.column("content"):
                 for fields, block in read_records(archive.as_py()):
-                    origin = fields.get("warc-segment-origin-id", fields["warc-record-id"])
-                    numbers = [fields.get("warc-segment-number", "1"), fields.get("warc-segment-total-length")]
-                    digest = fields.get("warc-payload-digest", "").removeprefix("sha256:") or None
-                    page = [whole(fields.get("page-id")), fields.get("warc-target-uri"), fields["warc-type"]]
-                    rows.append((origin, *map(whole, numbers), *page, whole(fields.get("warc-refers-to-page")), digest, block))
+                    rows.append(_record_row(fields, block))
                     if len(rows) == 256:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+                        yield packed(rows)
                         rows = []
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+            yield packed(rows)
 
     def reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["page_id", "url", "record_type", "refers_to", "digest", "payload", "record_id", "refers_to_record"]
         for batch in batches:
             payloads = []
-            for row in batch.select(["segments", "record_type", "digest"]).to_pylist():
+            for row in batch.select(["segments", "record_type", "digest", "content_type", "truncated"]).to_pylist():
                 segments = sorted(row["segments"], key=lambda segment: segment["number"])
                 block = b"".join(segment["block"] for segment in segments)
                 if [segment["number"] for segment in segments] != list(range(1, len(segments) + 1)):
@@ -191,31 +291,23 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     raise ValueError("segments do not add up to the declared length")
                 if row["record_type"] == "revisit":
                     payloads.append(None)
-                    continue
-                payload = dechunked(block[block.index(b"\r\n\r\n") + 4 :])
-                if hashlib.sha256(payload).hexdigest() != row["digest"]:
-                    raise ValueError("a payload does not have its declared digest")
-                payloads.append(payload)
-            columns = [batch.column(name) for name in ("page_id", "url", "record_type", "refers_to", "digest")]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(payloads, pa.binary())],
-                ["page_id", "url", "record_type", "refers_to", "digest", "payload"],
-            )
+                else:
+                    payloads.append(payload_of(block, row["content_type"], row["digest"], row["truncated"] is not None))
+            columns = {name: batch.column(name) for name in names if name != "payload"} | {"payload": pa.array(payloads, pa.binary())}
+            yield pa.RecordBatch.from_arrays([columns[name] for name in names], names)
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
-    records = archives.mapInArrow(
-        parsed,
-        "origin string, number bigint, total bigint, page_id bigint, url string, type string, refers_to bigint, "
-        "digest string, block binary",
-    )
-    lead = F.when(F.col("number") == 1, F.struct("page_id", "url", F.col("type").alias("record_type"), "refers_to", "digest"))
-    pages = records.groupBy("origin").agg(
+    records = archives.mapInArrow(parsed, from_arrow_schema(_RECORD))
+    lead = F.when(F.col("number") == 1, F.struct(*_LEAD))
+    whole = records.groupBy(F.col("origin").alias("record_id")).agg(
         F.max(lead).alias("lead"), F.collect_list(F.struct("number", "total", "block")).alias("segments")
     )
-    return pages.select("lead.*", "segments").mapInArrow(
+    found = whole.select("record_id", "lead.*", "segments").mapInArrow(
         reassembled,
-        "page_id bigint, url string, record_type string, refers_to bigint, digest string, payload binary",
+        "page_id bigint, url string, record_type string, refers_to bigint, digest string, payload binary, "
+        "record_id string, refers_to_record string",
     )
+    return found.withColumn("digest", F.regexp_replace("digest", "^(?i)sha-?256:", ""))
 
 
 def archives_job(spark: SparkSession, tables_dir: str) -> DataFrame:

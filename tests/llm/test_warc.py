@@ -1,9 +1,20 @@
+import base64
 import gzip
 import hashlib
+import os
 
 import pytest
 
-from streamtables.llm.warc import archives_job, chunked, dechunked, read_archives, read_records, record, write_archives
+from streamtables.llm.warc import (
+    archives_job,
+    chunked,
+    dechunked,
+    payload_of,
+    read_archives,
+    read_records,
+    record,
+    write_archives,
+)
 
 
 def made_pages():
@@ -33,9 +44,6 @@ def test_missing_segment_is_an_error(spark, scratch):
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(f"{scratch}/archives").collect()
     records = [one for file in files for one in read_records(file["content"])]
     assert len(records) == 5
-    spark.sparkContext.parallelize([0])
-    import os
-
     os.mkdir(f"{scratch}/broken")
     with gzip.open(f"{scratch}/broken/part.gz", "wb") as out:
         for fields, block in records[:2] + records[3:]:
@@ -59,4 +67,63 @@ def test_every_page_of_the_tables(spark, small_dir):
     assert {r["page_id"]: (r["payload_bytes"], r["payload_digest"]) for r in rows} == {
         number: (len(payload), hashlib.sha256(payload).hexdigest()) for number, payload in pages.items()
     }
-    assert archives_job(spark, small_dir).schema == archives_job(spark, small_dir).schema
+    stored = {}
+    for number in sorted(pages):
+        stored.setdefault(pages[number], number)
+    for row in rows:
+        payload, number = pages[row["page_id"]], row["page_id"]
+        revisit = len(payload) >= 100 and stored[payload] != number
+        assert (row["record_type"], row["refers_to"]) == (("revisit", stored[payload]) if revisit else ("response", None))
+
+
+def http(body, *lines):
+    return "\r\n".join(["HTTP/1.1 200 OK", *lines, "", ""]).encode() + body
+
+
+def test_archives_of_other_programs(spark, scratch):
+    body = b"<p>plain body</p>"
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(body).digest()).decode()
+    md5 = "md5:" + hashlib.md5(body).hexdigest()
+    sent = chunked(body)
+    chunks = "Transfer-Encoding: chunked"
+    # records made up for this test: type, content type, digest, further fields, block, expected payload
+    made = [
+        ("warcinfo", "application/warc-fields", None, {}, b"software: test\r\n", b"software: test\r\n"),
+        ("request", "application/http; msgtype=request", None, {}, b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", b""),
+        ("response", "application/http; msgtype=response", sha1, {}, http(body, "Server: x"), body),
+        ("response", "application/http", md5, {}, http(sent, chunks), body),
+        ("response", "application/http", "sha1:" + hashlib.sha1(sent).hexdigest(), {}, http(sent, chunks.lower()), body),
+        ("response", "application/http", sha1, {}, http(body, chunks), body),
+        ("response", "application/http", sha1, {"WARC-Truncated": "length"}, http(body[:5]), body[:5]),
+        ("response", "text/dns", "blake3:zz", {}, b"20260101\r\nhost A", b"20260101\r\nhost A"),
+        ("resource", "text/html", sha1, {}, body, body),
+        ("metadata", None, None, {}, b"", b""),
+        ("revisit", "application/http", sha1, {"WARC-Refers-To": "<urn:2>"}, http(b""), None),
+    ]
+    os.mkdir(f"{scratch}/others")
+    with open(f"{scratch}/others/crawl.warc.gz", "wb") as out:
+        for number, (kind, content_type, digest, more, block, _) in enumerate(made):
+            fields = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:{number}>", "Content-Type": content_type}
+            one = record({**fields, "WARC-Payload-Digest": digest, **more}, block)
+            out.write(gzip.compress(one.replace(b"WARC/1.1", b"WARC/1.0", 1)))
+    found = {row["record_id"]: row for row in read_archives(spark, f"{scratch}/others").collect()}
+    assert len(found) == len(made)
+    for number, (kind, _, digest, more, _, payload) in enumerate(made):
+        row = found[f"<urn:{number}>"]
+        assert (row["record_type"], row["digest"], row["payload"]) == (kind, digest, payload)
+        assert row["refers_to_record"] == more.get("WARC-Refers-To") and row["page_id"] is None
+
+
+def test_wrong_digests_and_broken_chunks():
+    good = "sha-256:" + hashlib.sha256(b"abc").hexdigest()
+    assert payload_of(http(b"abc"), None, good) == b"abc"
+    for block in (http(b"abd"), http(b"3\r\nabc", "Transfer-Encoding: chunked")):
+        with pytest.raises(ValueError):
+            payload_of(block, "application/http", good)
+    with pytest.raises(ValueError):
+        payload_of(http(b"abc"), None, "sha1:not base 32")
+
+
+def test_no_pages(spark, scratch):
+    write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), f"{scratch}/archives")
+    assert read_archives(spark, f"{scratch}/archives").collect() == []
