@@ -27,6 +27,7 @@ from streamtables.streaming import bank_balance as bank_balance_stream
 from streamtables.streaming import connector as connector_stream
 from streamtables.streaming import favourite_color as favourite_color_stream
 from streamtables.streaming import fold as fold_stream
+from streamtables.streaming import replay
 from streamtables.streaming import tweets as tweet_streams
 from streamtables.streaming import word_count as word_count_stream
 
@@ -50,6 +51,7 @@ JOBS: dict[str, Job] = {
     "current_votes": favourite_color.current_votes_job,
     "color_deltas": favourite_color.color_deltas_job,
     "scan_records": records.scan_records_job,
+    "replay_topic_stream": replay.replay_topic_stream_job,
     "seek_partition": records.seek_partition_job,
     "take_from_offset": records.take_from_offset_job,
     "count_by_key": records.count_by_key_job,
