@@ -6,7 +6,9 @@ sorted by their grid cell (edge epsilon) on a few leading principal axes, and
 the sorted sequence is cut into intervals of ``BLOCK_VECTORS``. Intervals are
 joined recursively: two long intervals are looked into only if their bounding
 boxes come within epsilon, down to pairs of blocks, and within a pair down to
-a few rows. Whatever survives is compared exactly, in double precision.
+a few rows. A vector travels to a pair of blocks only if it comes within epsilon
+of the other block's box. Whatever survives is compared exactly, in double
+precision. Boxes have more axes than the order: each further one skips more.
 
 Only vectors of equal label and dimension are compared. Equal vectors are one
 node with a count, and tasks return counts and a spanning set of links, so a
@@ -36,7 +38,8 @@ from streamtables.llm.components import connected_components
 from streamtables.llm.workspace import new_run_dir
 from streamtables.sinks.tables import read_table, write_table
 
-AXES = 4
+ORDER_AXES = 4
+AXES = 12
 AXIS_SAMPLE = 5_000
 BLOCK_VECTORS = 2_048
 _FAN = 16
@@ -175,6 +178,17 @@ def similar_pairs(one: _Side, two: _Side, least_cosine: float, epsilon: float) -
             todo += [(a, b, c, middle), (a, b, middle, d)]
 
 
+def sent_to_pairs(placed: DataFrame, boxes: DataFrame, pairs: DataFrame, epsilon: float, axes: int) -> DataFrame:
+    """Rows of ``placed`` once per pair of blocks in which they can have a partner."""
+    ways = F.array(*[F.struct(F.col(a).alias("block"), F.col(b).alias("other")) for a, b in (("one", "two"), ("two", "one"))])
+    sides = pairs.select("*", F.explode(F.array_distinct(ways)).alias("way")).select(*pairs.columns, "way.*")
+    sides = sides.join(boxes.withColumnRenamed("block", "other"), [*_SPACE, "other"])
+    near = F.lit(True)
+    for k in range(axes):
+        near &= F.col("place")[k].between(F.col(f"low{k}") - epsilon, F.col(f"high{k}") + epsilon)
+    return placed.join(sides, [*_SPACE, "block"]).where(near).select(*placed.columns, "one", "two")
+
+
 _LINK = [*_NODE, "n", "least_id", "least_twin"]
 
 
@@ -215,7 +229,7 @@ def _compared(rows: DataFrame, least_cosine: float, epsilon: float) -> DataFrame
         key, sides = None, {}
 
         def result() -> Iterator[pa.RecordBatch]:
-            if sides:
+            if sides and len(sides) == len(set(key[2:])):  # else no vector of the other block came near
                 first, *rest = [_Side(*columns) for _, columns in sorted(sides.items())]
                 yield _joined(first, rest[0] if rest else None, least_cosine, epsilon)
 
@@ -260,7 +274,7 @@ def link_embeddings(vectors: DataFrame, *, least_cosine: float = 0.98, block_vec
     nodes = kept(nodes.withColumns({"size": size, "twin": twin}), "nodes")
 
     places = _placed(nodes, principal_axes(nodes, AXES, AXIS_SAMPLE), AXES)
-    placed = in_blocks(kept(grid_order(places, epsilon, AXES), "places"), block_vectors)
+    placed = in_blocks(kept(grid_order(places, epsilon, ORDER_AXES), "places"), block_vectors)
 
     low = [F.min(F.col("place")[k]).alias(f"low{k}") for k in range(AXES)]
     high = [F.max(F.col("place")[k]).alias(f"high{k}") for k in range(AXES)]
@@ -269,9 +283,9 @@ def link_embeddings(vectors: DataFrame, *, least_cosine: float = 0.98, block_vec
     pairs = kept(close_blocks(boxes, epsilon, AXES, math.ceil(math.log(most + 1, _FAN))), "pairs")
 
     full = placed.join(nodes.select(*_NODE, "copies", "vector"), _NODE)
-    sides = pairs.select("*", F.explode(F.array_distinct(F.array("one", "two"))).alias("block"))
     key = [*_SPACE, "one", "two"]
-    rows = full.join(sides, [*_SPACE, "block"]).repartition(*key).sortWithinPartitions(*key, "block", "number")
+    rows = sent_to_pairs(full, boxes, pairs, epsilon, AXES)
+    rows = rows.repartition(*key).sortWithinPartitions(*key, "block", "number")
     links = kept(_compared(rows, least_cosine, epsilon), "links")
 
     counts = links.groupBy(*_NODE).agg(F.sum("n").alias("n"))

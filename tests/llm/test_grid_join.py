@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from streamtables.llm.grid_join import grid_order, in_blocks, link_embeddings
+from streamtables.llm.grid_join import grid_order, in_blocks, link_embeddings, sent_to_pairs
 from streamtables.sinks.tables import read_table, write_table
 
 
@@ -75,3 +75,12 @@ def test_vectors_of_one_grid_cell_spread_over_tasks(spark, scratch):
     assert len(placed) == 4000 and len(parts) == 8 and max(map(len, parts.values())) < 1000
     assert sorted(blocks) == list(range(len(blocks))) and max(map(len, blocks.values())) <= 100
     assert [number for block in sorted(blocks) for number in sorted(blocks[block])] == list(range(4000))
+
+
+def test_vectors_travel_only_to_pairs_they_can_link_in(spark):
+    rows = [(1, 2, 0, 1, [0.0]), (1, 2, 0, 2, [0.9]), (1, 2, 1, 3, [1.0]), (1, 2, 1, 4, [2.0])]
+    placed = spark.createDataFrame(rows, "label long, size long, block long, first_id long, place array<double>")
+    boxes = spark.createDataFrame([(1, 2, 0, 0.0, 0.9), (1, 2, 1, 1.0, 2.0)], "label long, size long, block long, low0 double, high0 double")
+    pairs = spark.createDataFrame([(1, 2, 0, 0), (1, 2, 0, 1), (1, 2, 1, 1)], "label long, size long, one long, two long")
+    sent = sent_to_pairs(placed, boxes, pairs, 0.2, 1).select("one", "two", "first_id").collect()
+    assert sorted(map(tuple, sent)) == [(0, 0, 1), (0, 0, 2), (0, 1, 2), (0, 1, 3), (1, 1, 3), (1, 1, 4)]
