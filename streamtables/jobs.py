@@ -19,6 +19,7 @@ from streamtables.plans import (
     mentions,
     records,
     staff,
+    statuses,
     strict,
     tweets,
     word_count,
@@ -70,6 +71,7 @@ JOBS: dict[str, Job] = {
     "envelope_unwrap": connector.envelope_unwrap_job,
     "connector_deletes": connector.connector_deletes_job,
     "connector_ingest": connector.connector_ingest_job,
+    "unified_statuses": statuses.unified_statuses_job,
     "xml_element_names": staff.xml_element_names_job,
     "staff_records": staff.staff_records_job,
     "double_bookings": bookings.double_bookings_job,

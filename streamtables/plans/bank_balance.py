@@ -254,7 +254,7 @@ def envelope_wrap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Typed transactions: amounts by JSON type, times of the accepted form only,
 # and the first reason a keyed record cannot be counted.
-_TYPED_TRANSACTIONS = r"""
+TYPED_TRANSACTIONS_SQL = r"""
 WITH rec AS (
   SELECT DISTINCT key, topic, "partition", "offset", value FROM txn_log
 ), j AS (
@@ -286,17 +286,17 @@ WITH rec AS (
 )
 """
 
-DECODE_TRANSACTIONS_SQL = _TYPED_TRANSACTIONS + r"""
+DECODE_TRANSACTIONS_SQL = TYPED_TRANSACTIONS_SQL + r"""
 SELECT key, "partition", "offset", name, amount, time, (key IS NOT NULL AND reason IS NULL) AS valid FROM typed
 """
 
-BANK_BALANCE_SQL = _TYPED_TRANSACTIONS + r"""
+BANK_BALANCE_SQL = TYPED_TRANSACTIONS_SQL + r"""
 SELECT key, count(*)::BIGINT AS count, sum(amount)::BIGINT AS amount,
   replace(strftime(greatest(max(time), TIMESTAMP '1970-01-01 00:00:00'), '%Y-%m-%dT%H:%M:%S.%g'), '.000', '') || 'Z' AS time
 FROM typed WHERE key IS NOT NULL AND reason IS NULL GROUP BY key
 """
 
-BANK_BALANCE_CHANGELOG_SQL = _TYPED_TRANSACTIONS + r""", r AS (
+BANK_BALANCE_CHANGELOG_SQL = TYPED_TRANSACTIONS_SQL + r""", r AS (
   SELECT key, "partition", "offset",
     count(*) OVER w AS count, sum(amount) OVER w AS amount,
     greatest(max(time) OVER w, TIMESTAMP '1970-01-01 00:00:00') AS latest
@@ -310,11 +310,11 @@ SELECT key, "partition", "offset", count::BIGINT AS count, amount::BIGINT AS amo
 FROM s
 """
 
-TRANSACTION_REJECTS_SQL = _TYPED_TRANSACTIONS + r"""
+TRANSACTION_REJECTS_SQL = TYPED_TRANSACTIONS_SQL + r"""
 SELECT key, "partition", "offset", value, reason FROM typed WHERE key IS NOT NULL AND reason IS NOT NULL
 """
 
-DOUBLE_BOOKINGS_SQL = _TYPED_TRANSACTIONS + r""", c AS (
+DOUBLE_BOOKINGS_SQL = TYPED_TRANSACTIONS_SQL + r""", c AS (
   SELECT key, amount, row_number() OVER (PARTITION BY key, value ORDER BY "partition", "offset") > 1 AS again
   FROM typed WHERE key IS NOT NULL AND reason IS NULL
 )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtables.functions.envelope import connect_schema, payload, wrap
-from streamtables.functions.json import field, json_type, with_parsed
+from streamtables.functions.json import field, json_type, string_field, with_parsed
 from streamtables.plans.tweets import keyword_matches, read_terms, read_tweets, status_fields
 from streamtables.session import new_run_dir
 from streamtables.sinks.tables import write_table
@@ -68,12 +68,9 @@ def envelope_rejects(records: DataFrame) -> DataFrame:
     return with_payload(records).where(F.col("_p").isNull()).drop("_p")
 
 
-def unwrap_statuses(records: DataFrame) -> DataFrame:
-    """Typed status columns from valid status envelopes."""
-    p = F.col("_p")
-    return with_payload(records).where(p.isNotNull()).select(
-        "partition",
-        "offset",
+def payload_columns(p: Column) -> list[Column]:
+    """Typed status columns of a status payload as a variant."""
+    return [
         F.try_variant_get(p, "$.Id", "bigint").alias("id"),
         F.timestamp_millis(F.try_variant_get(p, "$.CreatedAt", "bigint")).alias("created_at"),
         F.try_variant_get(p, "$.Text", "string").alias("text"),
@@ -83,7 +80,13 @@ def unwrap_statuses(records: DataFrame) -> DataFrame:
         F.try_variant_get(p, "$.User.ScreenName", "string").alias("screen_name"),
         F.try_variant_get(p, "$.User.FollowersCount", "int").alias("followers"),
         F.try_variant_get(p, "$.Hashtags", "array<string>").alias("hashtags"),
-    )
+    ]
+
+
+def unwrap_statuses(records: DataFrame) -> DataFrame:
+    """Typed status columns from valid status envelopes."""
+    p = F.col("_p")
+    return with_payload(records).where(p.isNotNull()).select("partition", "offset", *payload_columns(p))
 
 
 def unwrap_deletes(records: DataFrame) -> DataFrame:
@@ -110,7 +113,7 @@ def status_payload(fields: DataFrame) -> DataFrame:
     created_ms = F.coalesce(F.unix_millis(created), F.try_variant_get(v, "$.timestamp_ms", "bigint"))
     hashtags = F.transform(
         F.try_variant_get(v, "$.entities.hashtags", "array<variant>"),
-        lambda h: F.try_variant_get(h, "$.text", "string"),
+        lambda h: F.coalesce(string_field(h, "$.text"), string_field(h, "$")),  # an object with a text, or just the text
     )
     body = F.struct(
         created_ms.alias("CreatedAt"),

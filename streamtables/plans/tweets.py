@@ -196,7 +196,7 @@ def route_statuses_job(
 
 # The same results as SQL (DuckDB dialect) over the landed tables, for the tests ----------
 
-_TWEET_FIELDS = r"""
+TWEET_FIELDS_SQL = r"""
 WITH rec AS (SELECT DISTINCT * FROM tweet_log),
 j AS (
   SELECT *, CASE WHEN json_valid(value) AND json_type(value::JSON) = 'OBJECT' THEN value::JSON END AS doc FROM rec
@@ -217,19 +217,19 @@ j AS (
 )
 """
 
-STATUS_FIELDS_SQL = _TWEET_FIELDS + 'SELECT "partition", "offset", id, followers, is_delete FROM s'
+STATUS_FIELDS_SQL = TWEET_FIELDS_SQL + 'SELECT "partition", "offset", id, followers, is_delete FROM s'
 
-POPULAR_TWEETS_SQL = _TWEET_FIELDS + 'SELECT key, value, "partition", "offset" FROM s WHERE followers > 1000'
+POPULAR_TWEETS_SQL = TWEET_FIELDS_SQL + 'SELECT key, value, "partition", "offset" FROM s WHERE followers > 1000'
 
-ROUTE_STATUSES_SQL = _TWEET_FIELDS + """
+ROUTE_STATUSES_SQL = TWEET_FIELDS_SQL + """
 SELECT 'tweets.statuses' AS topic, "partition", "offset", key, value FROM s WHERE doc IS NOT NULL AND NOT is_delete
 """
 
-UPSERT_DOCUMENTS_SQL = _TWEET_FIELDS + """
+UPSERT_DOCUMENTS_SQL = TWEET_FIELDS_SQL + """
 SELECT id, arg_max(value, ("timestamp", "partition", "offset")) AS doc FROM s WHERE id IS NOT NULL GROUP BY id
 """
 
-LOOKUP_DOCUMENTS_SQL = _TWEET_FIELDS + """
+LOOKUP_DOCUMENTS_SQL = TWEET_FIELDS_SQL + """
 , stored AS (SELECT id, arg_max(value, ("timestamp", "partition", "offset")) AS doc FROM s WHERE id IS NOT NULL GROUP BY id),
 wanted AS (
   SELECT doc->>'$.quoted_status.id_str' AS id FROM f WHERE json_type(doc, '$.quoted_status.id_str') = 'VARCHAR'

@@ -4,7 +4,7 @@ import json
 import pytest
 
 from streamtables.sinks.batches import read_together, write_together
-from streamtables.streaming.ledger import ledger_tables, run_ledger
+from streamtables.streaming.ledger import ledger_progress, ledger_tables, run_ledger
 
 DDL = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
 
@@ -47,3 +47,13 @@ def test_a_batch_written_again_changes_nothing(spark, scratch):
     assert write_together({"x": one, "y": two}, scratch, 0) and not write_together({"x": two, "y": one}, scratch, 0)
     tables = read_together(spark, scratch, {"x": "n bigint", "y": "n bigint"})
     assert (tables["x"].count(), tables["y"].count()) == (3, 5)
+
+
+def test_progress_continues_after_a_restart(spark, scratch):
+    log = [txn("a", 1, 5), txn(None, 2, 1), txn("a", 1, 5), txn("b", 3, 1, time="never"), txn("b", 7, 2), txn("b", 9, 2)]
+    for number, rows in enumerate([log[:3], log[2:5]]):
+        spark.createDataFrame(rows, DDL).coalesce(1).write.parquet(f"{scratch}/landing/{number}")
+        run_ledger(spark, f"{scratch}/landing/*", scratch)
+    found = ledger_progress(spark, scratch, spark.createDataFrame(log, DDL)).orderBy("batch").drop("topic", "partition")
+    columns = ["records", "counted", "rejected", "skipped", "last_offset", "behind"]
+    assert [tuple(row[c] for c in columns) for row in found.collect()] == [(2, 1, 0, 1, 2, 3), (2, 1, 1, 0, 7, 1)]
