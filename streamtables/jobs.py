@@ -18,6 +18,7 @@ from streamtables.plans import (
     favourite_color,
     mentions,
     records,
+    search,
     staff,
     statuses,
     strict,
@@ -28,7 +29,7 @@ from streamtables.streaming import bank_balance as bank_balance_stream
 from streamtables.streaming import connector as connector_stream
 from streamtables.streaming import favourite_color as favourite_color_stream
 from streamtables.streaming import fold as fold_stream
-from streamtables.streaming import replay
+from streamtables.streaming import replay, trends
 from streamtables.streaming import tweets as tweet_streams
 from streamtables.streaming import word_count as word_count_stream
 
@@ -72,6 +73,8 @@ JOBS: dict[str, Job] = {
     "connector_deletes": connector.connector_deletes_job,
     "connector_ingest": connector.connector_ingest_job,
     "unified_statuses": statuses.unified_statuses_job,
+    "trending_hashtags": trends.trending_hashtags_job,
+    "search_documents": search.search_documents_job,
     "xml_element_names": staff.xml_element_names_job,
     "staff_records": staff.staff_records_job,
     "double_bookings": bookings.double_bookings_job,

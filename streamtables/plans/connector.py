@@ -106,15 +106,17 @@ def created_at(text: Column) -> Column:
     return F.try_to_timestamp(text.substr(F.lit(5), F.length(text)), F.lit(CREATED_AT_PATTERN))
 
 
+def hashtags(parsed: Column) -> Column:
+    """A raw status's hashtags in order; each is an object with a text, or just the text."""
+    tags = F.try_variant_get(parsed, "$.entities.hashtags", "array<variant>")
+    return F.transform(tags, lambda tag: F.coalesce(string_field(tag, "$.text"), string_field(tag, "$")))
+
+
 def status_payload(fields: DataFrame) -> DataFrame:
     """The connector's status payload built from a raw status."""
     v = F.col("_v")
     created = created_at(F.try_variant_get(v, "$.created_at", "string"))
     created_ms = F.coalesce(F.unix_millis(created), F.try_variant_get(v, "$.timestamp_ms", "bigint"))
-    hashtags = F.transform(
-        F.try_variant_get(v, "$.entities.hashtags", "array<variant>"),
-        lambda h: F.coalesce(string_field(h, "$.text"), string_field(h, "$")),  # an object with a text, or just the text
-    )
     body = F.struct(
         created_ms.alias("CreatedAt"),
         F.try_variant_get(v, "$.id", "bigint").alias("Id"),
@@ -129,7 +131,7 @@ def status_payload(fields: DataFrame) -> DataFrame:
                 F.col("followers").try_cast("int").alias("FollowersCount"),
             ),
         ).alias("User"),
-        hashtags.alias("Hashtags"),
+        hashtags(v).alias("Hashtags"),
     )
     return fields.select("*", body.alias("_payload"))
 
