@@ -1,4 +1,17 @@
-from streamtables.llm.language_id import declared_language, identify_languages, languages_job, visible_text
+import random
+
+import numpy as np
+import pytest
+
+from streamtables.llm.language_id import (
+    HOST_WEIGHT,
+    declared_language,
+    fit_trigrams,
+    identify_languages,
+    languages_job,
+    page_evidence,
+    visible_text,
+)
 
 
 def test_visible_text():
@@ -53,3 +66,44 @@ def test_markup_that_is_never_closed_takes_linear_time():
     for tag in ("<script>", "<!--", "<", "<style"):
         page = f"seen {tag * 400_000}"
         assert visible_text(page).startswith("seen ")
+
+
+def test_fused_probabilities_equal_bayes_rule_page_by_page(spark):
+    # invented texts in three made-up languages
+    rng = random.Random(3)
+    words = {"aa": ["lorem", "dolor", "amet"], "bb": ["zikka", "wuzzo", "kwixx"], "cc": ["lorem", "zikka", "pohju"]}
+    texts = spark.createDataFrame([(" ".join(rng.choices(known, k=40)), lang) for lang, known in words.items()], "text string, lang string")
+    rows = []
+    for number in range(120):
+        lang = rng.choice(list(words))
+        said = rng.choice([lang, lang, "aa", ""])
+        address = f"http://{rng.choice('wxy')}.site{rng.randint(1, 3)}.{rng.choice(['com', lang + 'z'])}/{rng.choice([lang, 'page'])}/"
+        shown = " ".join(rng.choices(words[lang], k=rng.randint(0, 3)))
+        rows.append((number, rng.choice([address, address, None]), f"<html lang='{said}'>{shown}</html>"))
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    languages, table = fit_trigrams(texts)
+    found = [row.asDict() for row in page_evidence(pages, languages, table).collect()]
+    text = np.array([row["text"] for row in found])
+    text /= text.sum(axis=1, keepdims=True)
+    corpus = (text.sum(axis=0) + 1) / (len(found) + len(languages))
+
+    def like(column, k):
+        return [other[column] == found[k][column] for other in found]
+
+    page = text.copy()
+    for k, row in enumerate(found):
+        for column in ("declared", "named", "ending"):
+            if row[column]:
+                page[k] *= (text[like(column, k)].sum(axis=0) + 0.5) / (corpus * len(found) + 1)
+    page /= page.sum(axis=1, keepdims=True)
+    want = {}
+    for k, row in enumerate(found):
+        prior = corpus
+        for column in ("site", "host"):
+            counts = page[like(column, k)].sum(axis=0)
+            prior = (counts + HOST_WEIGHT * prior) / (counts.sum() + HOST_WEIGHT)
+        fused = page[k] * prior / (page[k] * prior).sum()
+        want[row["page_id"]] = (languages[fused.argmax()], fused.max())
+    got = {r["page_id"]: r for r in identify_languages(pages, texts).collect()}
+    assert {n: r["lang"] for n, r in got.items()} == {n: lang for n, (lang, _) in want.items()}
+    assert {n: r["probability"] for n, r in got.items()} == pytest.approx({n: p for n, (_, p) in want.items()})

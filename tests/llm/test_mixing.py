@@ -1,3 +1,6 @@
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from streamtables.llm.mixing import leaf_budgets, mix_sources, mixing_job, word_tokens
@@ -58,3 +61,37 @@ def test_documents_are_mixed_to_unequal_weights(spark, mid_dir):
     used = mixing_job(spark, mid_dir).join(documents, "doc_id").groupBy("lang").agg(F.sum("tokens").alias("tokens"))
     tokens = {r["lang"]: r["tokens"] for r in used.collect()}
     assert tokens["en"] > 1.5 * tokens["de"] and tokens["en"] > 1.5 * tokens["fr"] and tokens["en"] > 2.5 * tokens["es"]
+
+
+def shared_out(children, budget):
+    """Shares of weighted capacities at the one water level that uses up the budget, found by bisection."""
+    low, high = 0.0, 1e9
+    for _ in range(200):
+        level = (low + high) / 2
+        low, high = (level, high) if sum(min(held, level * weight) for held, weight in children.values()) < budget else (low, level)
+    return {name: min(held, high * weight) for name, (held, weight) in children.items()}
+
+
+def test_budgets_equal_those_of_a_search_for_the_water_level(spark):
+    rng = random.Random(8)
+    names = ["domain", "lang", "source"]
+    for share in (0.0, 0.3, 0.9, 1.5):
+        held = {(rng.choice("abc"), rng.choice("de"), rng.choice("fghi")): rng.choice([0, 5, 50, 50, 700, 20_000]) for _ in range(18)}
+        weights = {name: {value: rng.choice([0.5, 1.0, 3.0]) for value in "adf"} for name in names}
+        total = share * sum(held.values())
+
+        def split(above, budget):
+            if len(above) == 3:
+                return {above: budget}
+            children = {}
+            for leaf, tokens in held.items():
+                if leaf[: len(above)] == above:
+                    value = leaf[len(above)]
+                    weight = weights[names[len(above)]].get(value, 1.0)
+                    children[value] = (children.get(value, (0, 0))[0] + tokens, weight)
+            shares = shared_out(children, budget)
+            return {leaf: part for value in children for leaf, part in split((*above, value), shares[value]).items()}
+
+        leaves = spark.createDataFrame([(*leaf, tokens) for leaf, tokens in held.items()], "domain string, lang string, source string, capacity bigint")
+        found = {(r["domain"], r["lang"], r["source"]): r["budget"] for r in leaf_budgets(leaves, names, weights, total).collect()}
+        assert found == pytest.approx(split((), total), abs=1e-3)

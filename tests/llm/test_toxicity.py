@@ -58,3 +58,24 @@ def test_held_out_accuracy_on_the_tables(spark, mid_dir):
     rows = toxicity_job(spark, mid_dir).where("held_out").join(labels, "doc_id").select("predicted", "toxic").collect()
     assert len(rows) > 30
     assert sum(r["predicted"] == r["toxic"] for r in rows) >= 0.95 * len(rows)
+
+
+def test_matches_equal_those_of_trying_every_place():
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choice("ab") for _ in range(rng.randint(1, 4)))
+    for _ in range(300):
+        weights = {word() + rng.choice(["", "*"]): rng.randint(1, 9) / 2 for _ in range(6)}
+        phrases = frozenset(f"{word()} {word()}" for _ in range(4))
+        text = " ".join(word() for _ in range(rng.randint(0, 12)))
+        starts = [at for at in range(len(text)) if text[at] != " " and (at == 0 or text[at - 1] == " ")]
+        ends = {at: (text + " ").index(" ", at) for at in range(len(text) + 1)}
+        excepted = [(at, at + len(p)) for at in starts for p in phrases if text.startswith(p, at) and ends[at + len(p)] == at + len(p)]
+        want = []
+        for at in starts:
+            whole = text[at : ends[at]]
+            fits = [(len(t.rstrip("*")), t[-1] != "*", w) for t, w in weights.items() if t == whole or (t[-1] == "*" and whole.startswith(t[:-1]))]
+            if fits:
+                length, _, weight = max(fits)
+                if not any(a <= at and at + length <= b for a, b in excepted):
+                    want.append((at, at + length, weight))
+        assert Lexicon(weights, phrases).matches(text) == want
