@@ -255,8 +255,9 @@ def _listed(spans: Column) -> Column:
 def pii_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every document: counts by kind, all spans, and a digest of those found by form."""
     found = find_personal_data(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    # a second parameter of the function would be the span's place in the array
     counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
+        F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
         for k, kind in enumerate(KINDS)
     ]
     return found.select(

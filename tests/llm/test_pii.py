@@ -1,9 +1,10 @@
+import hashlib
 import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from streamtables.llm.pii import KINDS, find_personal_data, redact, spans_by_form
+from streamtables.llm.pii import KINDS, find_personal_data, pii_job, redact, spans_by_form
 
 FORMS = [
     (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
@@ -87,3 +88,17 @@ def test_columns_of_any_name_and_texts_full_of_addresses(spark):
     masked = {r["doc_id"]: r for r in redact(docs, find_personal_data(docs)).collect()}
     assert masked[1]["text"].count("<EMAIL>") == 30_000 and "@" not in masked[1]["text"]
     assert masked[1]["_id"] == "a" and tuple(masked[2]) == rows[1]
+
+
+def test_documents_count_every_span_of_each_kind(spark, tmp_path):
+    # the numbers and addresses are made up for the test
+    email, ip, card, phone = "a.b@c.de", "10.0.0.1", "4111 1111 1111 1111", "+49 (30) 1234-567"
+    texts = [f"{phone}, {phone}, {email}", f"é𝄞 {ip} / {email} / {ip} / {email} / {ip}", f"{card}; {card}", f"{phone} x {card} x {ip} x {email}", "none", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r for r in pii_job(spark, str(tmp_path)).collect()}
+    assert len(rows) == len(texts)
+    for number, text in enumerate(texts):
+        spans = by_plain_patterns(text or "")
+        assert [rows[number][f"n_{kind}"] for kind in KINDS] == [sum(k == s[0] for s in spans) for k in range(4)]
+        listed = ",".join(f"{KINDS[k]}:{start}:{end}" for k, start, end in spans)
+        assert rows[number]["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
