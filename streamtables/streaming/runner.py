@@ -40,14 +40,16 @@ def stream_topic(
     """Records of a topic read as a stream, in the record schema.
 
     ``folder`` is a topic folder (or a glob of landed chunk folders); with
-    ``table`` only the file ``<folder>/<table>.parquet`` is read. A micro-batch
+    ``table`` only ``<folder>/<table>.parquet`` is read, a file or a folder of
+    files. A micro-batch
     takes ``max_files_per_trigger`` new files, or about
     ``DEFAULT_BYTES_PER_TRIGGER`` of them where no number is given.
     """
     ship_package(spark)
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if table:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
+        # as a pattern, since Spark's file stream takes a plain path for a folder
+        folder = f"{folder.rstrip('/')}/{{{table}.parquet}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     else:
