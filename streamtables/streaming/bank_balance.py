@@ -1,12 +1,15 @@
 """Exactly-once running balances over the transaction log read as a stream.
 
-Per account, a ``transformWithStateInPandas`` processor keeps the balance in
-a named value state (default ``aggregated-balance``) in the RocksDB state
-store of the checkpoint, and emits one changelog row per counted transaction.
-The state also holds, for every partition that the account occurs in, the offset
-of the last transaction applied: an account's records of one partition arrive in
-offset order, so a record at or before it is a copy or a replay and is skipped,
-which keeps every transaction counted once without remembering every record id.
+A ``transformWithStateInPandas`` processor keeps the balances in a named value
+state (default ``aggregated-balance``) in the RocksDB state store of the
+checkpoint, and emits one changelog row per counted transaction. Accounts are
+kept in ``ACCOUNT_GROUPS`` groups by a hash of their key, and the processor is
+called once per group, so a micro-batch of millions of accounts costs no more
+calls than one of a thousand. The state also holds, for every partition that an
+account occurs in, the offset of the last transaction applied: an account's
+records of one partition arrive in offset order, so a record at or before it is a
+copy or a replay and is skipped, which keeps every transaction counted once
+without remembering every record id.
 
 The changelog sink commits each micro-batch once. If the job fails while it
 writes a batch, or after that and before recording it, the restart recomputes
@@ -20,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -39,8 +42,25 @@ from streamtables.streaming.runner import Run, batch_sink, last_per_key, run_str
 
 STATE_NAME = "aggregated-balance"
 
+# Fixed once a job has started. A batch rewrites the groups that it touches.
+ACCOUNT_GROUPS = 512
+
+# The state of a group: equally long columns with a row per account and partition,
+# which holds the last offset applied there. An account's balance is the total of its rows.
 STATE_SCHEMA = T.StructType(
     [
+        T.StructField("key", T.ArrayType(T.StringType())),
+        T.StructField("partition", T.ArrayType(T.IntegerType())),
+        T.StructField("offset", T.ArrayType(T.LongType())),
+        T.StructField("count", T.ArrayType(T.LongType())),
+        T.StructField("amount", T.ArrayType(T.LongType())),
+        T.StructField("latest_ms", T.ArrayType(T.LongType())),
+    ]
+)
+
+HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
         T.StructField("count", T.LongType()),
         T.StructField("amount", T.LongType()),
         T.StructField("latest_ms", T.LongType()),
@@ -49,8 +69,6 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
-HISTORY_SCHEMA = T.StructType([T.StructField("key", T.StringType()), *STATE_SCHEMA.fields])
-
 STEP_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -76,7 +94,7 @@ CHANGELOG_SCHEMA = T.StructType(
 
 
 class BalanceProcessor(StatefulProcessor):
-    """Folds an account's transactions into (count, amount, latest time)."""
+    """Folds the transactions of a group of accounts into (count, amount, latest time) per account."""
 
     def __init__(self, state_name: str = STATE_NAME):
         self.state_name = state_name
@@ -84,67 +102,69 @@ class BalanceProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.balance = handle.getValueState(self.state_name, STATE_SCHEMA)
 
+    def _held(self) -> list[np.ndarray]:
+        columns = self.balance.get() or [[] for _ in STATE_SCHEMA]
+        return [np.array(c, dtype=object if name == "key" else "int64") for name, c in zip(STATE_SCHEMA.names, columns)]
+
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        """Start an account from a balance computed by the batch job (one row
-        per account, with the columns of ``STATE_SCHEMA``)."""
-        row = initialState.iloc[-1]
-        self.balance.update(
-            (
-                int(row["count"]),
-                int(row["amount"]),
-                int(row["latest_ms"]),
-                [int(part) for part in row["partitions"]],
-                [int(off) for off in row["offsets"]],
-            )
-        )
+        """Start accounts from balances computed by the batch job, as state rows."""
+        added = [initialState[name].to_numpy() for name in STATE_SCHEMA.names]
+        self.balance.update(tuple(np.concatenate(pair).tolist() for pair in zip(self._held(), added)))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        frames = list(rows)
-        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        part = batch["partition"].to_numpy(dtype="int64")
-        off = batch["offset"].to_numpy(dtype="int64")
-        amt = batch["amount"].to_numpy(dtype="int64")
-        tms = batch["time_ms"].to_numpy(dtype="int64")
-        if len(part) > 1:
-            order = np.lexsort((off, part))
-            part, off, amt, tms = part[order], off[order], amt[order], tms[order]
-            first = np.ones(len(part), dtype=bool)
-            first[1:] = (part[1:] != part[:-1]) | (off[1:] != off[:-1])
-            if not first.all():
-                part, off, amt, tms = part[first], off[first], amt[first], tms[first]
-        state = self.balance.get()
-        if state is None:
-            count, amount, latest, positions = 0, 0, 0, {}
-        else:
-            count, amount, latest, partitions, offsets = state
-            positions = dict(zip(partitions, offsets))
-            known, places = np.unique(part, return_inverse=True)
-            after = off > np.array([positions.get(p, -1) for p in known.tolist()], dtype="int64")[places]
-            if not after.all():
-                part, off, amt, tms = part[after], off[after], amt[after], tms[after]
-        n = len(part)
-        if n == 0:
+        batch = pd.concat(list(rows), ignore_index=True)
+        one, latest = np.ones(len(batch), dtype="int64"), np.maximum(batch["time_ms"], 0)
+        added = [batch["key"], batch["partition"], batch["offset"], one, batch["amount"], latest]
+        held = self._held()
+        names, part, off, count, amount, latest = (np.concatenate(pair) for pair in zip(held, added))
+        account, names = pd.factorize(names)
+        new = np.arange(len(part)) >= len(held[0])
+
+        # in order per account and partition; what is not after the last offset applied there, or repeats one, goes
+        order = np.lexsort((new, off, part, account))
+        account, part, off, new = account[order], part[order], off[order], new[order]
+        first = np.append(True, (account[1:] != account[:-1]) | (part[1:] != part[:-1]))
+        applied = np.full(first.sum(), np.iinfo("int64").min)
+        place = np.cumsum(first) - 1
+        applied[place[~new]] = off[~new]
+        again = np.append(False, ~first[1:] & (off[1:] == off[:-1]))
+        kept = ~new | (off > applied[place]) & ~again
+        if not (kept & new).any():
             return
-        counts = count + np.arange(1, n + 1, dtype="int64")
-        amounts = amount + np.cumsum(amt)
-        latests = np.maximum.accumulate(np.maximum(tms, latest))
-        positions |= dict(zip(part.tolist(), off.tolist()))  # a partition's last row has its highest offset
-        self.balance.update((int(counts[-1]), int(amounts[-1]), int(latests[-1]), [*positions], [*positions.values()]))
-        yield pd.DataFrame(
-            {
-                "key": np.full(n, key[0], dtype=object),
-                "partition": part.astype("int32"),
-                "offset": off,
-                "count": counts,
-                "amount": amounts,
-                "latest_ms": latests,
-            }
-        )
+        account, part, off, new, place = account[kept], part[kept], off[kept], new[kept], place[kept]
+        values = [column[order][kept] for column in (count, amount, latest)]
+
+        # an account's balance so far comes before all of its new rows
+        by_account = np.argsort(2 * account + new, kind="stable")
+        running = pd.DataFrame(dict(zip(("count", "amount", "latest_ms"), values))).iloc[by_account].groupby(account[by_account])
+        steps = running[["count", "amount"]].cumsum().assign(latest_ms=running["latest_ms"].cummax()).sort_index()[new]
+
+        begins = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+        last = np.append(begins[1:], len(place)) - 1
+        totals = [f.reduceat(v, begins) for f, v in zip((np.add, np.add, np.maximum), values)]
+        state = [names[account[last]], part[last], off[last], *totals]
+        self.balance.update(tuple(column.tolist() for column in state))
+        at = {"key": names[account[new]], "partition": part[new].astype("int32"), "offset": off[new]}
+        yield pd.DataFrame(at | {name: steps[name].to_numpy() for name in steps})
 
     def close(self) -> None:
         pass
 
 
+def _account_group() -> Column:
+    return F.pmod(F.xxhash64("key"), F.lit(ACCOUNT_GROUPS)).cast("int").alias("group")
+
+
+def _state_rows(balances: DataFrame) -> DataFrame:
+    """Balances with their positions as state rows; the balance is in the row of the first partition."""
+    places = F.posexplode(F.arrays_zip("partitions", "offsets")).alias("at", "place")
+    rows = balances.select("key", "count", "amount", "latest_ms", places)
+    totals = [F.when(F.col("at") == 0, F.col(name)).otherwise(F.lit(0)).alias(name) for name in ("count", "amount", "latest_ms")]
+    return rows.select(
+        _account_group(), "key", F.col("place.partitions").alias("partition"), F.col("place.offsets").alias("offset"), *totals
+    )
+
+
 def changelog_rows(steps: DataFrame) -> DataFrame:
     """Balance steps with the time text and the JSON value."""
     time = balance_time(F.col("latest_ms"))
@@ -160,8 +180,8 @@ def balance_steps(
     stateful processor; ``initial_balances`` (see ``balances_with_position``)
     seeds the state in the first micro-batch."""
     valid = decode_transactions(records).where(F.col("valid")).select("key", "partition", "offset", "amount", "time_ms")
-    initial = initial_balances.groupBy("key") if initial_balances is not None else None
-    return valid.groupBy("key").transformWithStateInPandas(
+    initial = _state_rows(initial_balances).groupBy("group") if initial_balances is not None else None
+    return valid.select(_account_group(), "*").groupBy("group").transformWithStateInPandas(
         BalanceProcessor(state_name),
         outputStructType=STEP_SCHEMA,
         outputMode="Append",
@@ -278,12 +298,10 @@ def read_balance_state(
     checkpoint keeps state (``spark.sql.streaming.minBatchesToRetain``)."""
     reader = spark.read.format("statestore").option("stateVarName", state_name)
     state = (reader if batch is None else reader.option("batchId", batch)).load(checkpoint)
-    return state.select(
-        F.col("key.key").alias("key"),
-        F.col("value.count").alias("count"),
-        F.col("value.amount").alias("amount"),
-        balance_time(F.col("value.latest_ms")).alias("time"),
-    )
+    rows = state.select(F.inline(F.arrays_zip(*[F.col(f"value.{name}") for name in STATE_SCHEMA.names])))
+    rows = rows.toDF(*STATE_SCHEMA.names).groupBy("key")
+    totals = rows.agg(F.sum("count").alias("count"), F.sum("amount").alias("amount"), F.max("latest_ms").alias("latest_ms"))
+    return totals.select("key", "count", "amount", balance_time(F.col("latest_ms")).alias("time"))
 
 
 # Jobs -----------------------------------------------------------------------
