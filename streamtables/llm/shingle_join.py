@@ -38,7 +38,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.llm.bitmaps import rows_of_keys
+from streamtables.llm.bitmaps import flagged_rows, key_bitmap, rows_of_keys
 from streamtables.llm.components import connected_components
 from streamtables.llm.textarrays import (
     lower_ascii,
@@ -59,6 +59,9 @@ PIVOTS = 16
 # Up to here a token's exact frequency counts; all more frequent ones rank equal.
 _COUNTED = 1_024
 _SALT = np.uint64(0xD6E8FEB86659FD93)
+# Screen and index sort and send tokens by their last 40 bits. Different shingles that
+# agree in these only make texts meet that need not; the overlaps are counted in full tokens.
+_SHORT = (1 << 40) - 1
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,7 +148,7 @@ def _least_hashed(texts: DataFrame, words: int, percent: int, smallest: int) ->
                 ends = np.cumsum(length)
                 at = np.repeat(begins - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)
                 ids = block.column("doc_id").take(pa.array(np.repeat(np.arange(len(sizes)), length)))
-                yield _batch({"token": tokens[at], "doc_id": ids, "size": np.repeat(sizes, length)})
+                yield _batch({"token": tokens[at] & np.uint64(_SHORT), "doc_id": ids, "size": np.repeat(sizes, length)})
 
     return texts.mapInArrow(prefixes, "token bigint, doc_id bigint, size bigint")
 
@@ -323,21 +326,26 @@ def _blocks(sets: DataFrame, block_tokens: int, name: str) -> DataFrame:
     return sets.groupBy("place").agg(needed.alias(name), F.count("*").alias("members"))
 
 
-def _links(placed: DataFrame, percent: int, block_tokens: int, folder: str) -> DataFrame:
-    """Links that connect similar sets of each place (place, doc_id, size, tokens)."""
-    spark = placed.sparkSession
+def _links(sets: DataFrame, places: DataFrame, percent: int, block_tokens: int, folder: str) -> DataFrame:
+    """Links that connect similar sets (doc_id, size, tokens) of each place (doc_id, place).
+
+    Blocks are dealt by size alone, so that the tokens travel once, to their block."""
+    spark = sets.sparkSession
+    placed = read_table(spark, write_table(sets.select("doc_id", "size").join(places, "doc_id"), f"{folder}/placed"))
+    tokens = flagged_rows(sets.select("doc_id", "tokens"), key_bitmap(placed, "doc_id"), "doc_id")
     blocks = _blocks(placed, block_tokens, "blocks")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.col("members")) < PIVOTS)
     everywhere = F.when(pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
     dealt = placed.join(blocks, "place").select("*", F.explode(everywhere).alias("one"), F.lit(0).alias("two"), F.lit(False).alias("joined"))
-    links = read_table(spark, write_table(_verified(dealt, percent), f"{folder}/links"))
+    dealt = read_table(spark, write_table(dealt, f"{folder}/dealt"))
+    links = read_table(spark, write_table(_verified(tokens.join(dealt, "doc_id"), percent), f"{folder}/links"))
     split = blocks.where("blocks > 1").drop("members")
     if split.isEmpty():
         return links
 
     # the largest group of each split place is done; the others meet all blocks
-    large = placed.join(split, "place").withColumn("own", own)
+    large = tokens.join(placed.join(split, "place"), "doc_id").withColumn("own", own)
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     grouped = large.select("place", "doc_id").join(groups, "doc_id", "left")
     grouped = grouped.select("place", "doc_id", F.coalesce("component", "doc_id").alias("component"))
@@ -390,6 +398,7 @@ def near_duplicate_groups(
 
     sets = kept(_full_sets(rows_of_keys(named, candidates, "doc_id"), words).where(F.col("size") >= smallest), "sets")
     members = sets.select(F.explode("tokens").alias("token"), "doc_id", "size")
+    members = members.withColumn("token", F.col("token").bitwiseAND(_SHORT))
     ranked = _shared_tokens(members, _COUNTED).groupBy("doc_id", "size")
     entries = kept(
         _signatures(ranked.agg(F.collect_list(F.struct("n", "token")).alias("shared")), percent, frequent), "entries"
@@ -398,7 +407,7 @@ def near_duplicate_groups(
     met = entries.join(heads, "entry").select(F.col("doc_id").alias("a"), "b").distinct()
     places = connected_components(met).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "place")
 
-    groups = connected_components(_links(sets.join(places, "doc_id"), percent, block_tokens, run))
+    groups = connected_components(_links(sets, places, percent, block_tokens, run))
 
     first = F.coalesce("component", "first_id")
     copies = copies.join(groups, copies["first_id"] == groups["node"], "left").select(*same_set, first.alias("group_id"))

@@ -61,6 +61,14 @@ def test_groups_equal_those_of_all_pairs(spark, seed, options):
     assert [(r["n_shingles"], r["component_id"]) for r in rows] == groups_by_hand(texts, options["words"], options["percent"])
 
 
+def test_shingles_with_equal_short_tokens_lose_and_add_no_link(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "_SHORT", (1 << 9) - 1)
+    texts = made_texts(4)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    rows = sorted(near_duplicate_groups(docs, words=4, percent=85, frequent=4).collect())
+    assert [(r["n_shingles"], r["component_id"]) for r in rows] == groups_by_hand(texts, 4, 85)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(
         [(5, "a b c d e", 1), (5, "a b c d e", 2), (None, "a b c d e", 3), (3, "a b c d e", 4), (9, None, 5)],
