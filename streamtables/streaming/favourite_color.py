favourite_color_stream keeps users' votes in groups

Symptom: The colour stream spent nearly all of its time in Python, and more with every further user.
Evidence: Over 541,625 votes, 88 of the stage seconds were in the state function, which was called once for each of some 66,000 users; Python took 7,874 CPU seconds per input GB.
Fix: Users are kept in 512 groups by a hash of their name, and the state function handles a whole group per call. The state has a new form, so a running job has to start from a new checkpoint.
Effect: at 1 GB of input CPU 2707 -> 520 s, shuffle 0.16 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 173 -> 14 s, peak JVM execution memory of a task 67 -> 84 MB; at 6 GB of input CPU 13370 -> 998 s, shuffle 0.93 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 415 -> 12 s, peak JVM execution memory of a task 101 -> 134 MB; with hot keys, at 1 GB of input CPU 2228 -> 500 s, shuffle 0.16 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 146 -> 12 s, peak JVM execution memory of a task 67 -> 84 MB.

@@ -1,17 +1,21 @@
 """Favourite colours over the vote log read as a stream, with retraction.
 
-A per-user state function (``applyInPandasWithState``, append mode) keeps the
-user's current vote ``(colour, timestamp, partition, offset)`` and emits
+A state function (``applyInPandasWithState``, append mode) keeps every user's
+current vote ``(user, colour, timestamp, partition, offset)`` and emits
 colour deltas per micro-batch: -1 for the old colour and +1 for the new one
-when the user's latest vote changes the colour, 0 for any other colour voted
+when a user's latest vote changes the colour, 0 for any other colour voted
 (so every voted colour appears). A vote earlier than the current one never
-replaces it, even when it arrives later, so copies and replays change nothing. The deltas are summed
+replaces it, even when it arrives later, so copies and replays change nothing. Users
+are kept in ``USER_GROUPS`` groups by a hash of their name, and the function is called
+once per group, so a micro-batch of millions of users costs no more calls than one of
+a thousand. The deltas are summed
 per colour in update mode: each batch emits the new count of every colour it
 touched, and a colour that loses its last voter stays at 0.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,53 +38,66 @@ from streamtables.session import new_run_dir
 from streamtables.sinks.batches import read_batches, write_batch
 from streamtables.streaming.runner import Run, batch_follower, batch_sink, last_per_key, run_streams, stream_topic
 
+# Fixed once a job has started. A batch rewrites the groups that it touches.
+USER_GROUPS = 512
+
+# The state of a group: equally long columns with the current vote of each of its users.
 VOTE_STATE = T.StructType(
     [
-        T.StructField("color", T.StringType()),
-        T.StructField("ts_us", T.LongType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
+        T.StructField("user", T.ArrayType(T.StringType())),
+        T.StructField("color", T.ArrayType(T.StringType())),
+        T.StructField("ts_us", T.ArrayType(T.LongType())),
+        T.StructField("partition", T.ArrayType(T.IntegerType())),
+        T.StructField("offset", T.ArrayType(T.LongType())),
     ]
 )
 DELTA_SCHEMA = T.StructType([T.StructField("color", T.StringType()), T.StructField("delta", T.LongType())])
 COUNT_SCHEMA = T.StructType([T.StructField("color", T.StringType()), T.StructField("count", T.LongType())])
 
 
+def _last_votes(*votes: pd.DataFrame) -> pd.DataFrame:
+    """Each user's last vote; of votes at the same position, that of the last frame."""
+    rows = pd.concat(votes, ignore_index=True)
+    order = np.lexsort([rows[name] for name in ("offset", "partition", "ts_us")])
+    return rows.iloc[order].drop_duplicates("user", keep="last")
+
+
 def _vote_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Colour deltas of one user's votes in one micro-batch.
+    """Colour deltas of the votes of one group of users in one micro-batch.
 
-    Within a batch only the user's latest vote matters for the counts: the
+    Within a batch only a user's latest vote matters for the counts: the
     changes in between cancel out, so the batch nets -1 for the colour the
     user held before and +1 for the colour of the latest vote, when that vote
     is later than the stored one. Every colour voted in the batch is emitted,
     with 0 when its count does not change.
     """
-    current = state.get if state.exists else None
-    held = None if current is None else current[0]
-    latest = None if current is None else tuple(current[1:])
-    deltas: dict[str, int] = {}
+    numbers = dict.fromkeys(("ts_us", "partition", "offset"), "int64")
+    columns = state.get if state.exists else [[] for _ in VOTE_STATE]
+    held = pd.DataFrame(dict(zip(VOTE_STATE.names, columns))).astype({"user": object, "color": object} | numbers)
+    latest, deltas = held.iloc[:0], {}
     for votes in batches:  # one frame at a time: a hot user's batch is never held whole
         deltas |= dict.fromkeys(votes["color"].unique().tolist(), 0)
-        order = [votes[name].to_numpy(dtype="int64") for name in ("offset", "partition", "ts_us")]
-        last = int(np.lexsort(order)[-1])
-        position = tuple(int(values[last]) for values in reversed(order))
-        if latest is None or position > latest:
-            held, latest = votes["color"].iloc[last], position
-    before = None if current is None else current[0]
-    if held != before:
-        deltas[held] += 1
-        if before is not None:
-            deltas[before] = deltas.get(before, 0) - 1
-    state.update((held, *latest))
+        votes = votes[VOTE_STATE.names].assign(**{name: votes[name].to_numpy(dtype="int64") for name in numbers})
+        latest = _last_votes(votes, latest)
+    current = _last_votes(latest, held)
+    changes = Counter(current["color"])
+    changes.subtract(Counter(held["color"]))
+    deltas |= {color: change for color, change in changes.items() if change}
+    state.update(tuple(current[name].tolist() for name in VOTE_STATE.names))
     yield pd.DataFrame({"color": list(deltas), "delta": np.fromiter(deltas.values(), dtype="int64", count=len(deltas))})
 
 
 def colour_count_changes(records: DataFrame) -> DataFrame:
-    """Streaming colour counts from per-user retraction deltas."""
+    """Streaming colour counts from the retraction deltas of groups of users."""
     votes = valid_votes(parse_votes(records), dedupe=False).select(
-        "user", "color", F.unix_micros("timestamp").alias("ts_us"), "partition", "offset"
+        F.pmod(F.xxhash64("user"), F.lit(USER_GROUPS)).cast("int").alias("group"),
+        "user",
+        "color",
+        F.unix_micros("timestamp").alias("ts_us"),
+        "partition",
+        "offset",
     )
-    deltas = votes.groupBy("user").applyInPandasWithState(
+    deltas = votes.groupBy("group").applyInPandasWithState(
         _vote_deltas, DELTA_SCHEMA, VOTE_STATE, "append", GroupStateTimeout.NoTimeout
     )
     return deltas.groupBy("color").agg(F.sum("delta").cast("bigint").alias("count"))
