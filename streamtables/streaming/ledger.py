@@ -78,11 +78,12 @@ def run_ledger(
             sums = counted.groupBy("key").agg(
                 F.count("*").alias("count"), F.sum("amount").alias("amount"), F.max("time_ms").alias("latest_ms")
             )
-            before = ledger_tables(batch.sparkSession, work)["balances"].join(sums.select("key"), "key", "left_semi")
-            balances = before.unionByName(sums).groupBy("key").agg(
-                F.sum("count").alias("count"),
-                F.sum("amount").alias("amount"),
-                F.greatest(F.max("latest_ms"), F.lit(0).cast("bigint")).alias("latest_ms"),
+            before = ledger_tables(batch.sparkSession, work)["balances"].select("key", F.struct("count", "amount", "latest_ms").alias("before"))
+            balances = sums.join(before, "key", "left").select(
+                "key",
+                (F.col("count") + F.coalesce("before.count", F.lit(0))).alias("count"),
+                (F.col("amount") + F.coalesce("before.amount", F.lit(0))).alias("amount"),
+                F.greatest("latest_ms", "before.latest_ms", F.lit(0).cast("bigint")).alias("latest_ms"),
             )
             outputs = {
                 "balances": balances,

@@ -4,6 +4,7 @@ import json
 import pytest
 
 from streamtables.sinks.batches import read_together, write_together
+from streamtables.streaming import ledger
 from streamtables.streaming.ledger import ledger_progress, ledger_tables, run_ledger
 
 DDL = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
@@ -57,3 +58,23 @@ def test_progress_continues_after_a_restart(spark, scratch):
     found = ledger_progress(spark, scratch, spark.createDataFrame(log, DDL)).orderBy("batch").drop("topic", "partition")
     columns = ["records", "counted", "rejected", "skipped", "last_offset", "behind"]
     assert [tuple(row[c] for c in columns) for row in found.collect()] == [(2, 1, 0, 1, 2, 3), (2, 1, 1, 0, 7, 1)]
+
+
+def test_balances_read_a_batch_once_and_continue_from_earlier_ones(spark, scratch, monkeypatch):
+    scans = []
+
+    def write(outputs, *others):
+        plan = outputs["balances"]._jdf.queryExecution().optimizedPlan().toString()
+        scans.append(plan.count("InMemoryRelation"))
+        return write_together(outputs, *others)
+
+    monkeypatch.setattr(ledger, "write_together", write)
+    times = {"past": "1969-12-31T00:00:00Z", "late": "2026-03-02T00:00:00Z"}
+    log = [txn("a", 1, 5, times["late"]), txn("b", 2, "x", times["past"]), txn("c", 3, 1)], [txn("a", 4, -7), txn("b", 5, 2, times["past"]), txn("", 6, 1), txn(None, 7, 1)]
+    for number, rows in enumerate(log):
+        spark.createDataFrame(rows, DDL).coalesce(1).write.parquet(f"{scratch}/landing/{number}")
+        run_ledger(spark, f"{scratch}/landing/*", scratch)
+    found = {r["key"]: (r["count"], r["amount"], r["latest_ms"]) for r in ledger_tables(spark, scratch)["balances"].collect()}
+    march = 1_772_323_200_000
+    assert found == {"a": (2, -2, march + 86_400_000), "b": (2, 2, 0), "c": (1, 1, march), "": (1, 1, march)}
+    assert scans == [1, 1]
