op6_near_duplicates leaves out shingles shared only by texts of other sizes

Symptom: Shuffle grew faster than the documents, since ever more texts without a near duplicate passed the screen.
Evidence: From 51,282 to 256,410 documents the rows that count shared shingles grew from 2.0 MB to 27.5 MB shuffled; 61,812 texts passed, of which fewer than 28,000 found a partner in the index.
Fix: Near duplicates are of similar size, so a shingle no longer counts as shared if only much larger or much smaller texts have it.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 757 -> 765 s, shuffle 1.36 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.41 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 210 -> 206 MB; at 6 GB of input CPU 6654 -> 4720 s, shuffle 27.03 -> 16.50 GB, spill 0.00 -> 0.00 GB, read 52.78 -> 33.39 GB, longest task 23 -> 32 s, peak JVM execution memory of a task 411 -> 403 MB; with hot keys, at 0.6 GB of input CPU 838 -> 870 s, shuffle 0.60 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.29 GB, longest task 76 -> 79 s, peak JVM execution memory of a task 154 -> 153 MB.

@@ -165,13 +165,17 @@ def _full_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(full, "doc_id bigint, size bigint, tokens array<bigint>")
 
 
-def _shared_tokens(tokens: DataFrame, most: int) -> DataFrame:
+def _shared_tokens(tokens: DataFrame, most: int, percent: int = 0) -> DataFrame:
     """Rows (token, doc_id, size) whose token other rows have too, with its frequency ``n``.
 
-    Rows are ordered by token and then by text, so a token of very many texts
+    Similar sets are of similar size, so a row goes if all others of its token have
+    less than ``percent`` of its size, or it of theirs. The rows next to it by size
+    tell that; those at the edge of a batch stay.
+
+    Rows are ordered by token, size and text, so a token of very many texts
     spreads over tasks. ``n`` is at most ``most + 1``, which also stands for the
     first and last token of a task, whose other rows may be in the next one: every
-    row of a token has the same ``n``, and no shared token is missed.
+    row of a token has the same ``n``, and no token of two similar sets is missed.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,9 +199,12 @@ def _shared_tokens(tokens: DataFrame, most: int) -> DataFrame:
             yield from kept(pa.Table.from_batches([held]), np.full(held.num_rows, most + 1))
 
     def kept(table: pa.Table, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield from table.append_column("n", pa.array(n.astype(np.int64))).filter(pa.array(n > 1)).to_batches()
+        token, size = table.column("token").to_numpy(), table.column("size").to_numpy()
+        close = (token[1:] == token[:-1]) & (100 * size[:-1] >= percent * size[1:])
+        near = np.append(True, close) | np.append(close, True)
+        yield from table.append_column("n", pa.array(n.astype(np.int64))).filter(pa.array(near & (n > 1))).to_batches()
 
-    ordered = tokens.repartitionByRange("token", "doc_id").sortWithinPartitions("token", "doc_id")
+    ordered = tokens.repartitionByRange("token", "size", "doc_id").sortWithinPartitions("token", "size")
     return ordered.mapInArrow(counted, "token bigint, doc_id bigint, size bigint, n bigint")
 
 
@@ -389,7 +396,7 @@ def near_duplicate_groups(
 
     # below this size, sets that differ cannot be similar
     smallest = next(n for n in range(1, 101) if 100 * n >= percent * (n + 1))
-    shared = _shared_tokens(_least_hashed(named, words, percent, smallest), 1).groupBy("doc_id").agg(F.count("*").alias("n"))
+    shared = _shared_tokens(_least_hashed(named, words, percent, smallest), 1, percent).groupBy("doc_id").agg(F.count("*").alias("n"))
     firsts = copies.where(F.col("size") >= smallest).groupBy(F.col("first_id").alias("doc_id"))
     firsts = firsts.agg(F.min("size").alias("size"))
     smaller = f"((size * {percent} + 99) div 100)"  # the smallest similar set
@@ -399,7 +406,7 @@ def near_duplicate_groups(
     sets = kept(_full_sets(rows_of_keys(named, candidates, "doc_id"), words).where(F.col("size") >= smallest), "sets")
     members = sets.select(F.explode("tokens").alias("token"), "doc_id", "size")
     members = members.withColumn("token", F.col("token").bitwiseAND(_SHORT))
-    ranked = _shared_tokens(members, _COUNTED).groupBy("doc_id", "size")
+    ranked = _shared_tokens(members, _COUNTED, percent).groupBy("doc_id", "size")
     entries = kept(
         _signatures(ranked.agg(F.collect_list(F.struct("n", "token")).alias("shared")), percent, frequent), "entries"
     )

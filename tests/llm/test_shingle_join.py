@@ -116,3 +116,14 @@ def test_verification_grows_with_a_family_not_with_its_square(spark, monkeypatch
         assert {r["component_id"] for r in groups} == {0}
         per_text.append(sum(sent) / size)
     assert per_text[1] < 1.5 * per_text[0]
+
+
+def test_tokens_shared_only_with_far_larger_or_smaller_sets_are_left_out(spark):
+    # made-up rows: 3,000 tokens in texts of the sizes 50, 60 and 100, and one token in very many texts
+    rows = [(token, 10 * token + k, size) for token in range(3_000) for k, size in enumerate((100, 50, 60)) if k < 2 or token % 2]
+    rows += [(5_000, -n, 10 + n % 90) for n in range(1, 4_001)]
+    tokens = spark.createDataFrame(rows, "token bigint, doc_id bigint, size bigint").repartition(5)
+    kept = {(r["token"], r["size"]) for r in _shared_tokens(tokens, 3, 80).collect() if r["doc_id"] >= 0}
+    similar = {(token, size) for token in range(1, 3_000, 2) for size in (50, 60)}
+    assert similar <= kept and len(kept) < 1.1 * len(similar)
+    assert _shared_tokens(tokens, 3, 80).where("doc_id < 0").count() == 4_000
