op6_near_duplicates reads and hashes all texts once

Symptom: Near duplicates spent much of their time in Python, hashing the same texts again.
Evidence: Every text was cut into shingles for its digest, again to sample the ranges of the screen's shuffle, and a third time for that shuffle.
Fix: The pass that makes the digests also keeps each text's least-hashed shingles, about a fifth of them, and the screen reads these.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 757 -> 765 s, shuffle 1.36 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.41 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 210 -> 206 MB; at 6 GB of input CPU 6654 -> 4720 s, shuffle 27.03 -> 16.50 GB, spill 0.00 -> 0.00 GB, read 52.78 -> 33.39 GB, longest task 23 -> 32 s, peak JVM execution memory of a task 411 -> 403 MB; with hot keys, at 0.6 GB of input CPU 838 -> 870 s, shuffle 0.60 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.29 GB, longest task 76 -> 79 s, peak JVM execution memory of a task 154 -> 153 MB.

@@ -119,38 +119,31 @@ def _batch(columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
     )
 
 
-def _digests(texts: DataFrame, words: int) -> DataFrame:
-    """Size and 128-bit digest of every row's set; equal sets have equal digests."""
+def _digests(texts: DataFrame, words: int, percent: int, smallest: int) -> DataFrame:
+    """Size and 128-bit digest of every row's set, and the set's least-hashed shingles for the screen.
+
+    Equal sets have equal digests. Sets below ``smallest`` are not screened. Everything
+    that is asked of all texts comes from this one pass over them."""
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch):
                 tokens, sizes = shingle_sets(block.column("text"), words)
+                ends = np.cumsum(sizes)
                 sums = []
                 for scrambled in (mix(tokens), mix(tokens ^ _SALT)):
                     total = np.zeros(len(tokens) + 1, dtype=np.uint64)
                     np.cumsum(scrambled, out=total[1:])
-                    ends = np.cumsum(sizes)
                     sums.append(total[ends] - total[ends - sizes])
-                yield _batch({"doc_id": block.column("doc_id"), "size": sizes, "d1": sums[0], "d2": sums[1]})
-
-    return texts.mapInArrow(digests, "doc_id bigint, size bigint, d1 bigint, d2 bigint")
-
-
-def _least_hashed(texts: DataFrame, words: int, percent: int, smallest: int) -> DataFrame:
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch):
-                tokens, sizes = shingle_sets(block.column("text"), words)
                 length = sizes - least_overlap(sizes, percent) + _screened(sizes, percent)
                 length[sizes < smallest] = 0
-                begins = np.cumsum(sizes) - sizes
-                ends = np.cumsum(length)
-                at = np.repeat(begins - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)
-                ids = block.column("doc_id").take(pa.array(np.repeat(np.arange(len(sizes)), length)))
-                yield _batch({"token": tokens[at] & np.uint64(_SHORT), "doc_id": ids, "size": np.repeat(sizes, length)})
+                offsets = np.append(0, np.cumsum(length))
+                at = np.repeat(ends - sizes - offsets[:-1], length) + np.arange(offsets[-1])
+                least = pa.array((tokens[at] & np.uint64(_SHORT)).view(np.int64))
+                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), least)
+                yield _batch({"doc_id": block.column("doc_id"), "size": sizes, "d1": sums[0], "d2": sums[1], "least": lists})
 
-    return texts.mapInArrow(prefixes, "token bigint, doc_id bigint, size bigint")
+    return texts.mapInArrow(digests, "doc_id bigint, size bigint, d1 bigint, d2 bigint, least array<bigint>")
 
 
 def _full_sets(texts: DataFrame, words: int) -> DataFrame:
@@ -389,14 +382,15 @@ def near_duplicate_groups(
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     named = texts.where("doc_id is not null")
-    digests = kept(_digests(texts, words), "digests")
+    # below this size, sets that differ cannot be similar
+    smallest = next(n for n in range(1, 101) if 100 * n >= percent * (n + 1))
+    digests = kept(_digests(texts, words, percent, smallest), "digests")
     same_set = ["size", "d1", "d2"]
     copies = digests.where("size > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
     copies = kept(copies, "copies")
 
-    # below this size, sets that differ cannot be similar
-    smallest = next(n for n in range(1, 101) if 100 * n >= percent * (n + 1))
-    shared = _shared_tokens(_least_hashed(named, words, percent, smallest), 1, percent).groupBy("doc_id").agg(F.count("*").alias("n"))
+    least = digests.where("doc_id is not null").select(F.explode("least").alias("token"), "doc_id", "size")
+    shared = _shared_tokens(least, 1, percent).groupBy("doc_id").agg(F.count("*").alias("n"))
     firsts = copies.where(F.col("size") >= smallest).groupBy(F.col("first_id").alias("doc_id"))
     firsts = firsts.agg(F.min("size").alias("size"))
     smaller = f"((size * {percent} + 99) div 100)"  # the smallest similar set

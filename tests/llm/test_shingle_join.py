@@ -127,3 +127,16 @@ def test_tokens_shared_only_with_far_larger_or_smaller_sets_are_left_out(spark):
     similar = {(token, size) for token in range(1, 3_000, 2) for size in (50, 60)}
     assert similar <= kept and len(kept) < 1.1 * len(similar)
     assert _shared_tokens(tokens, 3, 80).where("doc_id < 0").count() == 4_000
+
+
+def test_texts_are_hashed_once_for_digests_and_screen(spark, monkeypatch):
+    passes = []
+    hashed = shingle_join._digests
+    monkeypatch.setattr(shingle_join, "_digests", lambda *options: passes.append(hashed(*options)) or passes[-1])
+    plans = []
+    shared = shingle_join._shared_tokens
+    monkeypatch.setattr(shingle_join, "_shared_tokens", lambda tokens, *options: plans.append(tokens) or shared(tokens, *options))
+    docs = spark.createDataFrame(list(enumerate(made_texts(5))), "doc_id bigint, text string")
+    near_duplicate_groups(docs, words=4, percent=85).collect()
+    assert len(passes) == 1 and len(plans) == 2
+    assert not any("MapInArrow" in tokens._jdf.queryExecution().optimizedPlan().toString() for tokens in plans)
