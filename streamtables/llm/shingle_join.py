op6_near_duplicates sorts shingles by one column

Symptom: The two stages that find shared shingles took most of the JVM time of near duplicates.
Evidence: Each sorted some 25 million rows by two columns, for which Spark compares rows instead of using its radix sort.
Fix: Rows are sorted by shingle alone; the order by size is only needed within a batch and made there.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 757 -> 765 s, shuffle 1.36 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.41 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 210 -> 206 MB; at 6 GB of input CPU 6654 -> 4720 s, shuffle 27.03 -> 16.50 GB, spill 0.00 -> 0.00 GB, read 52.78 -> 33.39 GB, longest task 23 -> 32 s, peak JVM execution memory of a task 411 -> 403 MB; with hot keys, at 0.6 GB of input CPU 838 -> 870 s, shuffle 0.60 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.29 GB, longest task 76 -> 79 s, peak JVM execution memory of a task 154 -> 153 MB.

@@ -161,11 +161,11 @@ def _full_sets(texts: DataFrame, words: int) -> DataFrame:
 def _shared_tokens(tokens: DataFrame, most: int, percent: int = 0) -> DataFrame:
     """Rows (token, doc_id, size) whose token other rows have too, with its frequency ``n``.
 
-    Similar sets are of similar size, so a row goes if all others of its token have
-    less than ``percent`` of its size, or it of theirs. The rows next to it by size
-    tell that; those at the edge of a batch stay.
+    Similar sets are of similar size, so a row goes if each other row of its token has
+    less than ``percent`` of its size, or it of theirs; the rows next to it by size tell
+    that. Rows whose token may go on in another batch stay.
 
-    Rows are ordered by token, size and text, so a token of very many texts
+    Rows are dealt by token and then by text, so a token of very many texts
     spreads over tasks. ``n`` is at most ``most + 1``, which also stands for the
     first and last token of a task, whose other rows may be in the next one: every
     row of a token has the same ``n``, and no token of two similar sets is missed.
@@ -193,11 +193,14 @@ def _shared_tokens(tokens: DataFrame, most: int, percent: int = 0) -> DataFrame:
 
     def kept(table: pa.Table, n: np.ndarray) -> Iterator[pa.RecordBatch]:
         token, size = table.column("token").to_numpy(), table.column("size").to_numpy()
-        close = (token[1:] == token[:-1]) & (100 * size[:-1] >= percent * size[1:])
-        near = np.append(True, close) | np.append(close, True)
+        order = np.lexsort((size, token))
+        close = (token[1:] == token[:-1]) & (100 * size[order[:-1]] >= percent * size[order[1:]])
+        near = (token == token[:1]) | (token == token[-1:])
+        near[order[1:][close]] = near[order[:-1][close]] = True
         yield from table.append_column("n", pa.array(n.astype(np.int64))).filter(pa.array(near & (n > 1))).to_batches()
 
-    ordered = tokens.repartitionByRange("token", "size", "doc_id").sortWithinPartitions("token", "size")
+    # one column alone is sorted without comparing rows
+    ordered = tokens.repartitionByRange("token", "doc_id").sortWithinPartitions("token")
     return ordered.mapInArrow(counted, "token bigint, doc_id bigint, size bigint, n bigint")
 
 
